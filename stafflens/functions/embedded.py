@@ -1,0 +1,89 @@
+"""Column functions that find and parse a JSON array embedded in page text.
+
+A directory page carries its data in a script such as
+``angular.module("app").value("employees", [ ... ]);``. The array starts at
+the first ``[`` after the first exact ``.value("<name>",`` and ends at its
+matching ``]``. ``from_json`` reads exactly one JSON value from the start of
+its input and ignores what follows, so handing it the text from that ``[`` to
+the end of the page parses the array with brackets inside strings, escapes and
+nesting handled by the JSON parser; an unclosed or invalid array gives null.
+Everything stays in the JVM: no Python runs per page.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Strict JSON, as a standard JSON decoder reads it: single quotes, comments,
+# unquoted names and stray backslash escapes are all errors.
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNumericLeadingZeros": "false",
+}
+
+# The fields of a person record that a listing keeps. Names are
+# case-sensitive; other fields are ignored. A JSON number read into a string
+# field becomes its text.
+PERSON = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("jobTitle", T.StringType()),
+    T.StructField("worksFor", T.StructType([T.StructField("name", T.StringType())])),
+    T.StructField("address", T.StructType([T.StructField("streetAddress", T.StringType())])),
+    T.StructField("telephone", T.StringType()),
+])
+
+OFFICE = T.StructType([T.StructField("name", T.StringType())])
+
+TEXT_ARRAY = T.ArrayType(T.StringType())
+
+
+def marker(value_name: str) -> str:
+    """The exact text that introduces a named embedded value."""
+    return f'.value("{value_name}",'
+
+
+def array_start(html: Column, value_name: str) -> Column:
+    """1-based position of the first ``[`` after the first marker; 0 if absent.
+
+    Null when the marker itself is absent, so callers can tell the cases apart.
+    """
+    at = F.locate(marker(value_name), html)
+    return F.when(at > 0, F.call_function("locate", F.lit("["), html, at))
+
+
+def payload(html: Column, start: Column) -> Column:
+    """Page text from the array's opening bracket to the end."""
+    return F.when(start > 0, F.substr(html, start))
+
+
+def parse_array(text: Column, element: T.DataType) -> Column:
+    """Parse a JSON array of ``element``; null if the text is not a JSON array.
+
+    When some element does not fit ``element`` (a number in an array of
+    objects, say) the array is read again as JSON texts and each element is
+    parsed on its own, so a valid array is never taken for a malformed one.
+    """
+    first = F.from_json(text, T.ArrayType(element), JSON_OPTIONS)
+    if isinstance(element, T.StringType):
+        return first
+    fallback = F.transform(F.from_json(text, TEXT_ARRAY, JSON_OPTIONS),
+                           lambda e: F.from_json(e, element, JSON_OPTIONS))
+    return F.when(first.isNull() & text.isNotNull(), fallback).otherwise(first)
+
+
+def listing_fields(person: Column) -> list[Column]:
+    """A parsed person record as the five raw listing columns."""
+    return [
+        person["name"].alias("name"),
+        person["jobTitle"].alias("title"),
+        person["worksFor"]["name"].alias("office"),
+        person["address"]["streetAddress"].alias("address"),
+        person["telephone"].alias("phone"),
+    ]

@@ -1,0 +1,60 @@
+"""Session helpers: building a session and finding shared scratch storage."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_CONF = "spark.checkpoint.dir"
+
+
+def build_session(master: str | None = None, app_name: str = "stafflens",
+                  shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Adaptive execution stays on so shuffles coalesce and skewed partitions
+    split at run time; the session time zone is UTC because every timestamp
+    in the directory data is UTC.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    builder = (builder
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Shared folder for checkpoints, stream state and written tables.
+
+    Uses the folder the cluster names in ``spark.checkpoint.dir`` (or the one
+    set on the SparkContext). Only a local-mode session without either gets a
+    fresh temporary folder, since a machine-local folder is useless to
+    executors on other hosts.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="stafflens-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_run_dir(spark: SparkSession, label: str) -> str:
+    """A folder under the scratch root that no earlier run has used."""
+    return f"{scratch_root(spark)}/stafflens/{label}-{uuid.uuid4().hex[:12]}"

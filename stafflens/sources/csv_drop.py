@@ -1,0 +1,121 @@
+"""CSV drop files stored one physical line per row: records and quarantine.
+
+The lines of one ``snapshot_id``, by ``line_no``, form one file whose first
+line is the header ``name,title,office,address,phone``. A field that starts
+with a double quote is quoted: it may hold commas, doubled quotes and line
+breaks, and ends at a lone quote. Because a quoted line break carries a
+record onto the next line, whether a line starts a record depends on every
+line before it; ``stafflens.operators.scan`` works that out in parallel from
+two per-line regular expressions, without sorting a file in one task.
+
+Records on a single line, nearly all of them, are parsed where they are.
+Only the lines of records that span lines are grouped, by record.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stafflens.operators.scan import DEFAULT_BLOCK, scan_records
+
+HEADER = "name,title,office,address,phone"
+COLUMNS = ("name", "title", "office", "address", "phone")
+REASONS = ("unclosed_quote", "bad_quote", "field_count")
+
+# Body of a quoted field after its opening quote: non-quotes and doubled
+# quotes. Possessive, so a long line is matched without backtracking.
+_QBODY = r'(?:[^"]|"")*+'
+# One field as the reader sees it, bad quotes included: a closed quoted field
+# and any text after its closing quote, or an unquoted field.
+_FIELD = rf'(?:"{_QBODY}"[^,]*+|[^,"][^,]*+|)'
+# The line ends inside a quoted field, when it starts at a record or field
+# start ...
+_OPEN_FROM_START = rf'^(?:{_FIELD},)*+"{_QBODY}\z'
+# ... or when it starts inside a quoted field carried over from the line before.
+_OPEN_FROM_INSIDE = rf'^{_QBODY}(?:\z|"[^,]*+,(?:{_FIELD},)*+"{_QBODY}\z)'
+# A well-formed field: quoted and closed right before a comma or the end, or
+# unquoted with no quote in it.
+_CLEAN = rf'(?:"{_QBODY}"|[^,"]*+)'
+_WELL_FORMED = rf'^{_CLEAN}(?:,{_CLEAN})*+\z'
+_QUOTED = rf'"{_QBODY}"'
+_FIVE = rf'^({_CLEAN}),({_CLEAN}),({_CLEAN}),({_CLEAN}),({_CLEAN})\z'
+
+
+def _line_text(lines: DataFrame) -> Column:
+    """The line without a final CR, and without a leading BOM on line 1."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    return F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(F.substr(field, F.lit(2), F.length(field) - 2), '""', '"')
+    value = F.when(field.startswith('"'), inner).otherwise(field)
+    return F.nullif(value, F.lit(""))
+
+
+def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every record of every file with its first line, reason and fields.
+
+    Columns: ``snapshot_id``, ``line_no`` (the record's first line), ``line``
+    (that line's text as stored), ``reason`` (null for a good record, else
+    'unclosed_quote', 'bad_quote' or 'field_count') and the five fields,
+    null unless the record is good. Empty lines and header lines between
+    records are skipped; an empty field is null.
+    """
+    text = F.col("_t")
+    staged = lines.select("snapshot_id", "line_no", "line").withColumn("_t", _line_text(lines))
+    scanned = scan_records(
+        staged, "snapshot_id", "line_no",
+        exit_closed=text.rlike(_OPEN_FROM_START),
+        exit_open=text.rlike(_OPEN_FROM_INSIDE),
+        skip=(text == "") | (text == HEADER),
+        block_size=block_size)
+    unclosed = F.col("end_open") & (F.col("rec_start") == F.col("last_start"))
+    kept = scanned.where(F.col("entry_open") | ~F.col("_skip"))
+
+    single = (kept.where(~F.col("entry_open") & ~F.col("exit_open"))
+              .select("snapshot_id", "line_no", "line", F.col("_t").alias("_rec"),
+                      F.lit(False).alias("_unclosed")))
+    open_start = (kept.where(unclosed & (F.col("line_no") == F.col("rec_start")))
+                  .select("snapshot_id", "line_no", "line", F.lit(None).cast("string").alias("_rec"),
+                          F.lit(True).alias("_unclosed")))
+    spanning = (kept.where((F.col("entry_open") | F.col("exit_open")) & ~unclosed)
+                .groupBy("snapshot_id", "rec_start")
+                .agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "_t"))).alias("_ls"))
+                .select("snapshot_id", F.col("rec_start").alias("line_no"),
+                        F.col("_ls")[0]["line"].alias("line"),
+                        F.array_join(F.transform("_ls", lambda x: x["_t"]), "\n").alias("_rec"),
+                        F.lit(False).alias("_unclosed")))
+    records = single.unionByName(open_start).unionByName(spanning)
+
+    rec = F.col("_rec")
+    fields = 1 + F.length(F.regexp_replace(F.regexp_replace(rec, _QUOTED, ""), "[^,]", ""))
+    reason = (F.when(F.col("_unclosed"), "unclosed_quote")
+              .when(~rec.rlike(_WELL_FORMED), "bad_quote")
+              .when(fields != 5, "field_count"))
+    parsed = records.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    values = [F.when(good, _unquote(F.regexp_extract(rec, _FIVE, i + 1))).alias(name)
+              for i, name in enumerate(COLUMNS)]
+    return parsed.select("snapshot_id", "line_no", "line", "reason", *values)
+
+
+def csv_listings(parsed: DataFrame) -> DataFrame:
+    """Good records of ``parse_csv_lines`` as raw listing rows."""
+    return (parsed.where(F.col("reason").isNull())
+            .select("snapshot_id", "line_no", *COLUMNS))
+
+
+def csv_errors(parsed: DataFrame) -> DataFrame:
+    """Malformed records of ``parse_csv_lines`` with their first line and reason."""
+    return (parsed.where(F.col("reason").isNotNull())
+            .select("snapshot_id", "line_no", "line", "reason"))
+
+
+def ingest_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    return csv_listings(parse_csv_lines(lines, block_size))
+
+
+def csv_line_errors(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    return csv_errors(parse_csv_lines(lines, block_size))

@@ -1,0 +1,136 @@
+"""JSON drop files, one row per line: person records, quarantine, schema.
+
+Each line holds one JSON value. An object is one person record; an array
+holds several, and only its object elements are records. Blank lines carry
+nothing; any other line that is not exactly one JSON object or array is
+quarantined. Every line is handled on its own in the JVM, so parsing is a
+narrow plan; only dropping redelivered copies of a line shuffles.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stafflens.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields
+from stafflens.session import scratch_root
+
+# from_json reads the first JSON value of its input and ignores the rest, so a
+# line is wrapped as "[<line>\n,<end mark>]": only a line holding exactly one
+# value parses to a two-element array that ends with the end mark. The line
+# break before the comma keeps an unterminated string from reaching it.
+END_MARK = "\u0001stafflens:end-of-line\u0001"
+_END_MARK_JSON = '"\\u0001stafflens:end-of-line\\u0001"'
+
+LINE_KINDS = ("blank", "invalid", "scalar", "object", "array")
+
+
+def line_kind(body: Column) -> Column:
+    """'blank', 'invalid', 'scalar', 'object' or 'array' for one line."""
+    wrapped = F.concat(F.lit("["), body, F.lit("\n," + _END_MARK_JSON + "]"))
+    check = F.from_json(wrapped, TEXT_ARRAY, JSON_OPTIONS)
+    whole = (F.coalesce(F.size(check), F.lit(0)) == 2) & \
+        (F.try_element_at(check, F.lit(2)) == F.lit(END_MARK))
+    first = F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
+    return (F.when(body.isNull() | body.rlike(r"(?U)^\s*\z"), "blank")
+            .when(~F.coalesce(whole, F.lit(False)), "invalid")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .otherwise("scalar"))
+
+
+def _variant_person(e: Column) -> Column:
+    return F.struct(
+        F.variant_get(e, "$.name", "string").alias("name"),
+        F.variant_get(e, "$.jobTitle", "string").alias("jobTitle"),
+        F.struct(F.variant_get(e, "$.worksFor.name", "string").alias("name")).alias("worksFor"),
+        F.struct(F.variant_get(e, "$.address.streetAddress", "string")
+                 .alias("streetAddress")).alias("address"),
+        F.variant_get(e, "$.telephone", "string").alias("telephone"),
+    )
+
+
+def _items(body: Column, kind: Column) -> Column:
+    """array<struct<pos int, person PERSON>> of the line's person records."""
+    single = F.array(F.struct(F.lit(0).alias("pos"),
+                              F.from_json(body, PERSON, JSON_OPTIONS).alias("person")))
+    objects = F.from_json(body, T.ArrayType(PERSON), JSON_OPTIONS)
+    from_objects = F.transform(objects, lambda p, i: F.struct(i.alias("pos"), p.alias("person")))
+    # Arrays mixing objects with other values are read as variants, so each
+    # element's type is known exactly.
+    variants = F.from_json(body, T.ArrayType(T.VariantType()), JSON_OPTIONS)
+    from_variants = F.transform(variants, lambda e, i: F.struct(
+        i.alias("pos"),
+        F.when(F.schema_of_variant(e).startswith("OBJECT"), _variant_person(e)).alias("person")))
+    listed = F.when(objects.isNotNull(), from_objects).otherwise(from_variants)
+    found = (F.when(kind == "object", single)
+             .when(kind == "array", F.filter(listed, lambda x: x["person"].isNotNull())))
+    return found
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their ``kind`` (see ``line_kind``)."""
+    return (lines.dropDuplicates(["snapshot_id", "line_no"])
+            .withColumn("kind", line_kind(F.col("body"))))
+
+
+def json_listings(classified: DataFrame) -> DataFrame:
+    """Raw listing rows of the object and array lines of ``classify_lines``."""
+    return (classified.where(F.col("kind").isin("object", "array"))
+            .select("snapshot_id", "line_no",
+                    F.explode(_items(F.col("body"), F.col("kind"))).alias("_i"))
+            .select("snapshot_id", "line_no", F.col("_i.pos").cast("int").alias("item_pos"),
+                    *listing_fields(F.col("_i.person"))))
+
+
+def ingest_json_lines(lines: DataFrame) -> DataFrame:
+    """Every person record of the JSON drop lines as a raw listing row."""
+    return json_listings(classify_lines(lines))
+
+
+def json_parse_errors(lines: DataFrame) -> DataFrame:
+    """Lines that are neither blank nor one JSON object or array, unchanged."""
+    return (classify_lines(lines).where(F.col("kind").isin("invalid", "scalar"))
+            .select("snapshot_id", "line_no", "body"))
+
+
+def infer_json_schema(lines: DataFrame, max_depth: int = 16) -> DataFrame:
+    """The nested schema of the person records, inferred from the data.
+
+    One row per field path (``worksFor.name``) with the merged type of its
+    values, how many records carry it, and how many of those are JSON null.
+    Records are the objects of object lines and of array lines. Each level of
+    nesting is one distributed pass: objects are exploded into their fields
+    and ``schema_of_variant_agg`` merges the types of each path, so no record
+    and no path list passes through the driver.
+    """
+    scratch_root(lines.sparkSession)
+    classified = classify_lines(lines).where(F.col("kind").isin("object", "array"))
+    values = classified.select(F.try_parse_json("body").alias("v"), "kind")
+    records = (values.select(F.explode(F.when(F.col("kind") == "array",
+                                              F.variant_get("v", "$", "array<variant>"))
+                                       .otherwise(F.array("v"))).alias("v"))
+               .where(F.schema_of_variant("v").startswith("OBJECT")))
+    frontier = records.select(F.lit("").alias("parent"), "v")
+    levels = []
+    for _ in range(max_depth):
+        fields = (frontier.select("parent", F.explode(
+                      F.variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
+                  .select(F.when(F.col("parent") == "", F.col("key"))
+                          .otherwise(F.concat_ws(".", "parent", "key")).alias("path"),
+                          F.col("value").alias("v"))
+                  .checkpoint())
+        levels.append(fields)
+        frontier = (fields.where(F.schema_of_variant("v").startswith("OBJECT"))
+                    .select(F.col("path").alias("parent"), "v"))
+        if frontier.isEmpty():
+            break
+    every = levels[0]
+    for extra in levels[1:]:
+        every = every.unionByName(extra)
+    return (every.groupBy("path")
+            .agg(F.schema_of_variant_agg("v").alias("json_type"),
+                 F.count("*").alias("records"),
+                 F.count_if(F.is_variant_null("v")).alias("null_values"))
+            .orderBy("path"))

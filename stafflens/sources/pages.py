@@ -1,0 +1,102 @@
+"""Directory pages: extraction status, raw listings and other embedded arrays.
+
+All functions take a DataFrame of pages (``page_id``, ``snapshot_id``,
+``status_code``, ``html``) and work the same on a batch or a streaming one.
+Each page is handled on its own, so these plans are narrow: no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stafflens.functions.embedded import (JSON_OPTIONS, OFFICE, PERSON, TEXT_ARRAY,
+                                          array_start, listing_fields, parse_array,
+                                          payload)
+
+STATUSES = ("ok", "fetch_error", "no_marker", "no_array", "malformed")
+
+
+def fetch_failed(pages: DataFrame) -> Column:
+    return (F.col("html").isNull() | F.col("status_code").isNull()
+            | (F.col("status_code") >= 400))
+
+
+def parse_pages(pages: DataFrame, value_name: str = "employees",
+                element: T.DataType = PERSON) -> DataFrame:
+    """Adds ``status`` and the parsed array ``_items`` (null unless 'ok').
+
+    Status, in order: 'fetch_error' (no html, no status code, or HTTP 400 and
+    above), 'no_marker', 'no_array' (no ``[`` after the marker),
+    'malformed' (the text from that ``[`` is not a complete JSON array),
+    else 'ok'. The html column is dropped once parsed.
+    """
+    failed = fetch_failed(pages)
+    start = array_start(F.col("html"), value_name)
+    staged = (pages
+              .withColumn("_failed", failed)
+              .withColumn("_start", F.when(~F.col("_failed"), start))
+              .withColumn("_items", F.when(
+                  F.col("_start") > 0,
+                  parse_array(payload(F.col("html"), F.col("_start")), element))))
+    status = (F.when(F.col("_failed"), "fetch_error")
+              .when(F.col("_start").isNull(), "no_marker")
+              .when(F.col("_start") == 0, "no_array")
+              .when(F.col("_items").isNull(), "malformed")
+              .otherwise("ok"))
+    return (staged.withColumn("status", status)
+            .drop("html", "_failed", "_start"))
+
+
+def extraction_status(pages: DataFrame, value_name: str = "employees") -> DataFrame:
+    """One row per page: its extraction status and record count (0 unless ok)."""
+    parsed = parse_pages(pages, value_name)
+    return parsed.select(
+        "page_id", "snapshot_id", "status",
+        F.when(F.col("status") == "ok", F.size("_items")).otherwise(0)
+        .cast("long").alias("records"))
+
+
+def page_listings(parsed: DataFrame) -> DataFrame:
+    """Raw listing rows of the 'ok' pages of ``parse_pages``, in array order."""
+    return (parsed.where(F.col("status") == "ok")
+            .select("snapshot_id", "page_id",
+                    F.posexplode("_items").alias("record_pos", "_p"))
+            .select("snapshot_id", "page_id", F.col("record_pos").cast("int"),
+                    *listing_fields(F.col("_p"))))
+
+
+def ingest_pages(pages: DataFrame) -> DataFrame:
+    """Every element of each page's employees array as a raw listing row."""
+    return page_listings(parse_pages(pages))
+
+
+def extract_offices(pages: DataFrame) -> DataFrame:
+    """Every element of each page's offices array: its position and name."""
+    parsed = parse_pages(pages, "offices", OFFICE)
+    return (parsed.where(F.col("status") == "ok")
+            .select("page_id", "snapshot_id",
+                    F.posexplode("_items").alias("office_pos", "_o"))
+            .select("page_id", "snapshot_id", F.col("office_pos").cast("int"),
+                    F.col("_o")["name"].alias("name")))
+
+
+def embedded_value_elements(pages: DataFrame, value_name: str = "employees") -> DataFrame:
+    """Any named embedded array, one row per element as JSON text.
+
+    Elements are read as variants, so strings keep their quotes and objects
+    come back as compact JSON. An array that the variant reader refuses
+    (an object with a repeated key) is read as JSON texts instead.
+    """
+    failed = fetch_failed(pages)
+    start = F.when(~failed, array_start(F.col("html"), value_name))
+    text = payload(F.col("html"), start)
+    as_variant = F.from_json(text, T.ArrayType(T.VariantType()), JSON_OPTIONS)
+    staged = pages.select("page_id", as_variant.alias("_v"), text.alias("_t"))
+    elements = (F.when(F.col("_v").isNotNull(),
+                       F.transform("_v", lambda e: F.coalesce(F.to_json(e), F.lit("null"))))
+                .otherwise(F.from_json(F.col("_t"), TEXT_ARRAY, JSON_OPTIONS)))
+    return (staged.select("page_id", F.posexplode(elements).alias("element_pos", "element"))
+            .select("page_id", F.col("element_pos").cast("int"),
+                    F.coalesce("element", F.lit("null")).alias("element")))
