@@ -1,0 +1,132 @@
+"""The employee models: staging, dimension, headcount marts, KPIs, serving.
+
+Raw listing rows -> ``stage_employees`` (clean, stamp) -> ``dim_employees``
+(required fields, one row per name and phone) -> the headcount marts and the
+KPI row. Serving queries read the marts with a full sort key, so ties at a
+top-k cut are broken the same way every time.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stafflens.functions.text import clean_phone, clean_text
+from stafflens.operators.dedupe import keep_latest
+
+STG_COLUMNS = ("employee_name", "job_title", "office", "address", "phone_digits",
+               "transformed_at")
+DIM_KEYS = ("employee_name", "phone_digits")
+REQUIRED = ("employee_name", "job_title", "office", "phone_digits")
+MIN_PHONE_DIGITS = 10
+
+
+def _ts(run_ts: Column | str | dt.datetime) -> Column:
+    if isinstance(run_ts, Column):
+        return run_ts.cast("timestamp")
+    return F.lit(run_ts).cast("timestamp")
+
+
+def stage_employees(raw: DataFrame, run_ts: Column | str | dt.datetime,
+                    phone_mode: str = "digits", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean raw listings (``name, title, office, address, phone``).
+
+    Text fields are trimmed and blank ones become null; the phone becomes its
+    digits (see ``clean_phone``). ``transformed_at`` is one timestamp for the
+    whole refresh, passed in rather than read from the clock per query, so
+    every mart of one refresh shows the same time. No row is dropped.
+    ``carry`` names extra raw columns to keep (for ordering duplicates).
+    """
+    return raw.select(
+        clean_text(F.col("name")).alias("employee_name"),
+        clean_text(F.col("title")).alias("job_title"),
+        clean_text(F.col("office")).alias("office"),
+        clean_text(F.col("address")).alias("address"),
+        clean_phone(F.col("phone"), phone_mode).alias("phone_digits"),
+        _ts(run_ts).alias("transformed_at"),
+        *carry)
+
+
+def valid_employees(stg: DataFrame, min_digits: int = MIN_PHONE_DIGITS) -> DataFrame:
+    """Staged rows with name, title, office and phone present and at least
+    ``min_digits`` phone characters. Address is optional."""
+    cond = F.length("phone_digits") >= min_digits
+    for c in REQUIRED:
+        cond = cond & F.col(c).isNotNull()
+    return stg.where(cond)
+
+
+def dim_employees(stg: DataFrame, newest_first: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per (employee_name, phone_digits) among the valid rows.
+
+    The filter runs before the dedupe, so an invalid listing never displaces
+    a valid one. The newest ``transformed_at`` wins, then ``newest_first``
+    (for example the time a listing was observed), then job title, office and
+    address ascending with nulls last, so the winner never depends on the
+    order rows arrive in.
+    """
+    order = [F.col("transformed_at").desc(), *newest_first,
+             F.col("job_title").asc_nulls_last(), F.col("office").asc_nulls_last(),
+             F.col("address").asc_nulls_last()]
+    return keep_latest(valid_employees(stg), DIM_KEYS, order).select(*STG_COLUMNS)
+
+
+def headcount_by_office(dim: DataFrame) -> DataFrame:
+    """Per office: employees, distinct job titles, first and last stamp."""
+    return (dim.groupBy("office")
+            .agg(F.count("*").alias("employee_count"),
+                 F.count_distinct("job_title").alias("distinct_job_titles"),
+                 F.min("transformed_at").alias("first_seen_at"),
+                 F.max("transformed_at").alias("last_refreshed_at")))
+
+
+def headcount_by_title(dim: DataFrame) -> DataFrame:
+    """Per job title: employees, distinct offices, first and last stamp."""
+    return (dim.groupBy("job_title")
+            .agg(F.count("*").alias("employee_count"),
+                 F.count_distinct("office").alias("office_count"),
+                 F.min("transformed_at").alias("first_seen_at"),
+                 F.max("transformed_at").alias("last_refreshed_at")))
+
+
+def dashboard_kpis(dim: DataFrame) -> DataFrame:
+    """Exactly one row: totals, distinct counts, mean phone length, refresh
+    time. Empty input gives four zeros and two nulls. Distinct counts are
+    exact and ignore nulls."""
+    return dim.agg(
+        F.count("*").alias("total_employees"),
+        F.count_distinct("office").alias("distinct_offices"),
+        F.count_distinct("job_title").alias("distinct_job_titles"),
+        F.count_distinct("address").alias("distinct_addresses"),
+        F.round(F.avg(F.length("phone_digits")), 1).cast("double").alias("avg_phone_digits_length"),
+        F.max("transformed_at").alias("data_refreshed_at"))
+
+
+def top_offices(by_office: DataFrame, k: int = 25) -> DataFrame:
+    """The ``k`` largest offices; ties broken by office name."""
+    return (by_office.orderBy(F.desc("employee_count"), F.asc("office"))
+            .limit(k).select("office", "employee_count"))
+
+
+def top_titles(by_title: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` commonest job titles; ties broken by title."""
+    return (by_title.orderBy(F.desc("employee_count"), F.asc("job_title"))
+            .limit(k).select("job_title", "employee_count"))
+
+
+def employee_sample(dim: DataFrame, n: int = 200) -> DataFrame:
+    """``n`` employees for a directory preview, in key order."""
+    return (dim.orderBy("employee_name", "phone_digits").limit(n)
+            .select("employee_name", "job_title", "office", "phone_digits"))
+
+
+def kpi_header(kpis: DataFrame) -> DataFrame:
+    """The KPI row as display text: counts with thousands separators, the
+    refresh time to the second."""
+    return kpis.limit(1).select(
+        F.format_number("total_employees", 0).alias("employees"),
+        F.format_number("distinct_offices", 0).alias("offices"),
+        F.format_number("distinct_job_titles", 0).alias("job_titles"),
+        F.date_format("data_refreshed_at", "yyyy-MM-dd HH:mm:ss").alias("refreshed"))

@@ -1,0 +1,128 @@
+"""Composed jobs: a full refresh of the employee models, and ingest-and-publish.
+
+``refresh`` builds every model from one snapshot of raw listings: staging,
+the dimension (written once, then read back so the marts aggregate the
+stored copy instead of recomputing the dedupe), the legacy alias, both
+headcount marts and the KPI row, published together.
+
+``publish_snapshots`` is the tail of every ingest route: quarantine, raw
+rows as a new snapshot version, a gate that refuses snapshots without rows
+or with an all-null required column, and manifests written only after the
+rows they announce.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stafflens.plans import models
+from stafflens.plans.publish import (new_version, point_view, publish_tables, warehouse,
+                                     snapshot_manifest, write_version)
+
+REQUIRED_RAW = ("name", "title", "office", "phone")
+
+
+@dataclass
+class Refresh:
+    """The stored models of one refresh, by name, and where they were written."""
+    tables: dict[str, DataFrame]
+    paths: dict[str, str]
+    version: str
+
+
+def build_models(raw: DataFrame, run_ts: Column | str | dt.datetime,
+                 phone_mode: str = "digits") -> dict[str, DataFrame]:
+    """The models of one snapshot as lazy DataFrames (nothing is written)."""
+    stg = models.stage_employees(raw, run_ts, phone_mode, carry=("listed_at",))
+    dim = models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),))
+    return {
+        "stg_employees": stg.drop("listed_at"),
+        "dim_employees": dim,
+        "employees_deduped": dim,
+        "mart_headcount_by_office": models.headcount_by_office(dim),
+        "mart_headcount_by_title": models.headcount_by_title(dim),
+        "mart_dashboard_kpis": models.dashboard_kpis(dim),
+    }
+
+
+def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str = "digits",
+            version: str | None = None) -> Refresh:
+    """Build and publish all models of one snapshot, all or nothing.
+
+    The dimension is written first and the marts are aggregated from the
+    written copy. Views move only after every table is written.
+    """
+    spark = raw.sparkSession
+    version = version or new_version()
+    built = build_models(raw, run_ts, phone_mode)
+    dim_path = write_version(built["dim_employees"], "mart", "dim_employees", version)
+    dim = spark.read.parquet(dim_path)
+    marts = {
+        "mart_headcount_by_office": ("mart", models.headcount_by_office(dim)),
+        "mart_headcount_by_title": ("mart", models.headcount_by_title(dim)),
+        "mart_dashboard_kpis": ("mart", models.dashboard_kpis(dim)),
+    }
+    paths = publish_tables(marts, version)
+    paths["dim_employees"] = dim_path
+    point_view(spark, "mart", "dim_employees", dim_path)
+    point_view(spark, "mart", "employees_deduped", dim_path)
+    paths["employees_deduped"] = dim_path
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return Refresh(tables, paths, version)
+
+
+@dataclass
+class Ingest:
+    """Outcome of one ingest: every extracted row, and what was published."""
+    rows: DataFrame
+    checks: DataFrame
+    raw_path: str
+    manifest_path: str
+    quarantine_paths: dict[str, str] = field(default_factory=dict)
+
+
+def snapshot_checks(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per input snapshot: row count, non-null counts and whether to publish.
+
+    A snapshot is refused when it has no rows or when any of name, title,
+    office or phone is null on every row: publishing it would empty the
+    marts, which is worse than showing the previous snapshot.
+    """
+    counts = rows.groupBy("snapshot_id").agg(
+        F.count("*").alias("rows"), *[F.count(c).alias(f"{c}_values") for c in REQUIRED_RAW])
+    checked = snapshots.join(counts, "snapshot_id", "left").fillna(0)
+    empty_cols = F.concat_ws(",", *[F.when(F.col(f"{c}_values") == 0, F.lit(c))
+                                    for c in REQUIRED_RAW])
+    reason = (F.when(F.col("rows") == 0, F.lit("no_rows"))
+              .when(empty_cols != "", F.concat(F.lit("all_null:"), empty_cols)))
+    return checked.withColumn("refused", reason).withColumn("publish", reason.isNull())
+
+
+def publish_snapshots(rows: DataFrame, snapshots: DataFrame, source: str,
+                      quarantine: dict[str, DataFrame] | None = None,
+                      version: str | None = None) -> Ingest:
+    """Write quarantine and raw rows as a new version, then the manifests.
+
+    ``rows`` are raw listing rows with ``snapshot_id``; ``snapshots`` lists
+    the input snapshots (with ``run_ts`` when known). Raw rows are written
+    once, partitioned by snapshot; the gate and the returned rows read the
+    written copy, so nothing is computed twice and a lost executor cannot
+    change what was published. Only accepted snapshots get a manifest, and
+    only after their rows are written.
+    """
+    spark = rows.sparkSession
+    version = version or new_version()
+    q_paths = {name: write_version(df, "raw", name, version)
+               for name, df in (quarantine or {}).items()}
+    raw_path = write_version(rows, "raw", f"{source}_listings", version,
+                             partition_by=("snapshot_id",))
+    stored = spark.read.schema(rows.schema).parquet(raw_path).select(*rows.columns)
+    checks = snapshot_checks(stored, snapshots)
+    manifest_path = f"{warehouse(spark)}/raw/snapshot_manifests/version={version}"
+    accepted = checks.where("publish")
+    snapshot_manifest(accepted, source, raw_path).write.mode("errorifexists").parquet(manifest_path)
+    return Ingest(stored, checks, raw_path, manifest_path, q_paths)

@@ -1,0 +1,112 @@
+"""Publishing: versioned table writes behind views that switch only on success.
+
+Overwriting a table in place loses the old rows if the write fails half way.
+Instead every publish writes a new version folder, and the public name is a
+view that is repointed only after every table of the refresh has been
+written. Until then readers keep seeing the previous version whole.
+Catalog schemas (``raw``, ``staging``, ``mart``) are created on first use,
+with their location under the shared scratch folder.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stafflens.session import scratch_root
+
+LAYERS = ("raw", "staging", "mart")
+
+
+def new_version() -> str:
+    """A sortable, unique version label: UTC time then a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def layer_name(layer: str | None, default: str = "default") -> str:
+    """The schema a model lands in: the trimmed custom layer, else the default."""
+    name = (layer or "").strip()
+    return (name or default).lower()
+
+
+def warehouse(spark: SparkSession) -> str:
+    return f"{scratch_root(spark)}/stafflens/warehouse"
+
+
+def ensure_layer(spark: SparkSession, layer: str) -> str:
+    schema = layer_name(layer)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` "
+              f"LOCATION '{warehouse(spark)}/{schema}.db'")
+    return schema
+
+
+def table_version_path(spark: SparkSession, layer: str, name: str, version: str) -> str:
+    return f"{warehouse(spark)}/{layer_name(layer)}/{name}/version={version}"
+
+
+def write_version(df: DataFrame, layer: str, name: str, version: str,
+                  partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of ``layer.name``; fails if it exists."""
+    path = table_version_path(df.sparkSession, layer, name, version)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def point_view(spark: SparkSession, layer: str, name: str, path: str) -> str:
+    """(Re)point the view ``layer.name`` at a written version."""
+    schema = ensure_layer(spark, layer)
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    return f"{schema}.{name}"
+
+
+def publish_tables(tables: Mapping[str, tuple[str, DataFrame]], version: str | None = None
+                   ) -> dict[str, str]:
+    """Write every ``name -> (layer, df)`` as a version, then switch views.
+
+    Returns ``name -> written path``. A failed write raises before any view
+    moves, so a refresh is all or nothing for its readers.
+    """
+    if not tables:
+        return {}
+    version = version or new_version()
+    paths = {}
+    spark = None
+    for name, (layer, df) in tables.items():
+        spark = df.sparkSession
+        paths[name] = write_version(df, layer, name, version)
+    for name, (layer, _) in tables.items():
+        point_view(spark, layer, name, paths[name])
+    return paths
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing rows (evaluated on every read)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def snapshot_manifest(snapshot_ids: DataFrame, source: str, path: str) -> DataFrame:
+    """Manifest rows for snapshots whose raw rows are written at ``path``.
+
+    ``snapshot_ids`` has ``snapshot_id`` and, optionally, ``run_ts``; a
+    missing run time becomes the publish time.
+    """
+    now = F.current_timestamp()
+    has_ts = "run_ts" in snapshot_ids.columns
+    return snapshot_ids.select(
+        F.col("snapshot_id").cast("long"),
+        F.lit(source).alias("source"),
+        F.concat(F.lit(path + "/snapshot_id="), F.col("snapshot_id").cast("string")).alias("path"),
+        (F.coalesce(F.col("run_ts"), now) if has_ts else now).alias("run_ts"),
+        now.alias("arrived_at"))

@@ -1,0 +1,75 @@
+"""Raw listing rows of a snapshot, whichever route it landed through.
+
+The manifest's ``source`` names the landing table: ``records`` rows are
+listings already; ``pages``, ``json`` and ``csv`` are parsed by their
+sources. Every route yields the same raw columns plus ``listed_at``, the time
+the listing was seen when the route records one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stafflens.plans.snapshots import current_snapshot
+from stafflens.sources.csv_drop import ingest_csv_lines
+from stafflens.sources.json_drop import ingest_json_lines
+from stafflens.sources.pages import ingest_pages
+from stafflens.sources.tables import read_table
+
+RAW_COLUMNS = ("snapshot_id", "name", "title", "office", "address", "phone", "listed_at")
+
+
+def _listings(spark: SparkSession, base_dir: str, source: str,
+              snapshot_id: int | None) -> DataFrame:
+    def table(name: str) -> DataFrame:
+        df = read_table(spark, base_dir, name)
+        # A literal filter reaches the Parquet scan, so only the snapshot's
+        # row groups are read.
+        return df if snapshot_id is None else df.where(F.col("snapshot_id") == F.lit(snapshot_id))
+
+    if source == "records":
+        out = table("staff_records").withColumn("listed_at", F.col("observed_at"))
+    elif source == "pages":
+        out = (ingest_pages(table("directory_pages"), carry=("fetched_at",))
+               .withColumnRenamed("fetched_at", "listed_at"))
+    elif source == "json":
+        out = ingest_json_lines(table("record_json")).withColumn(
+            "listed_at", F.lit(None).cast("timestamp"))
+    elif source == "csv":
+        out = ingest_csv_lines(table("csv_lines")).withColumn(
+            "listed_at", F.lit(None).cast("timestamp"))
+    else:
+        raise ValueError(f"unknown snapshot source {source!r}")
+    return out.select(*RAW_COLUMNS)
+
+
+def snapshot_listings(spark: SparkSession, base_dir: str, snapshot_id: int,
+                      source: str) -> DataFrame:
+    """Raw listings of one snapshot from the landing table its source names."""
+    return _listings(spark, base_dir, source, snapshot_id)
+
+
+def all_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw listings of every snapshot of every route."""
+    parts = [_listings(spark, base_dir, s, None) for s in ("records", "pages", "json", "csv")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def current_listings(spark: SparkSession, base_dir: str):
+    """(current manifest row or None, raw listings of the current snapshot).
+
+    The current snapshot is one row, so reading it on the driver costs one
+    tiny action and turns the snapshot into a literal that prunes the scan.
+    """
+    manifests = read_table(spark, base_dir, "snapshot_manifests")
+    current = current_snapshot(manifests).first()
+    if current is None:
+        empty = spark.createDataFrame(
+            [], "snapshot_id bigint, name string, title string, office string, "
+                "address string, phone string, listed_at timestamp")
+        return None, empty
+    return current, snapshot_listings(spark, base_dir, current["snapshot_id"], current["source"])

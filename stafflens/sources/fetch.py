@@ -1,0 +1,64 @@
+"""Fetching pages from a table of URLs.
+
+Each executor task fetches the URLs of its partition with a per-request
+timeout and returns one row per URL: the page text, the HTTP status, or the
+error that stopped the fetch. A failed fetch is a row, not a failed job, so
+one bad URL cannot stop the others. Spark may run a task twice, so store the
+result before parsing it rather than fetching again per action.
+
+The transport is a plain function ``(url, timeout_s) -> (status, text)``
+that raises on network errors; tests pass one that reads local files.
+"""
+
+from __future__ import annotations
+
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+FETCH_SCHEMA = ("url_id bigint, url string, status_code int, html string, error string, "
+                "fetched_at timestamp")
+
+Transport = Callable[[str, float], tuple[int, str]]
+
+
+def http_get(url: str, timeout_s: float) -> tuple[int, str]:
+    """GET ``url``; HTTP errors come back as their status and body."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
+            charset = resp.headers.get_content_charset() or "utf-8"
+            return resp.status, resp.read().decode(charset, errors="replace")
+    except urllib.error.HTTPError as err:
+        body = err.read().decode("utf-8", errors="replace") if err.fp else ""
+        return err.code, body
+
+
+def fetch_pages(urls: DataFrame, timeout_s: float = 60.0,
+                transport: Transport | None = None) -> DataFrame:
+    """Fetch every ``url`` of ``urls`` (columns ``url_id``, ``url``).
+
+    Returns ``url_id, url, status_code, html, error, fetched_at``: html and
+    status for a response (an HTTP error status keeps its body in html and
+    its reason in error), null html and status with the error text when the
+    request failed or timed out.
+    """
+    get = transport or http_get
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for url_id, url in zip(batch["url_id"], batch["url"]):
+                at = pd.Timestamp.now(tz="UTC")
+                try:
+                    status, text = get(url, timeout_s)
+                    error = None if status < 400 else f"HTTP {status}"
+                    out.append((url_id, url, status, text, error, at))
+                except Exception as exc:
+                    out.append((url_id, url, None, None, f"{type(exc).__name__}: {exc}", at))
+            yield pd.DataFrame(out, columns=["url_id", "url", "status_code", "html", "error",
+                                             "fetched_at"]).astype({"status_code": "Int32"})
+
+    return urls.select("url_id", "url").mapInPandas(fetch, FETCH_SCHEMA)

@@ -1,0 +1,45 @@
+"""Readers for records dropped as plain files (JSON and CSV)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stafflens.functions.embedded import JSON_OPTIONS, PERSON, listing_fields
+
+RAW_CSV = T.StructType([T.StructField(c, T.StringType())
+                        for c in ("name", "title", "office", "address", "phone")])
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = PERSON,
+                      multi_line: bool = False) -> DataFrame:
+    """Person records from JSON files as raw listing rows.
+
+    JSON Lines files split across tasks; ``multi_line=True`` reads files that
+    each hold one JSON array (one task per file). ``schema=None`` infers the
+    nested schema instead of declaring it.
+    """
+    reader = spark.read.options(**JSON_OPTIONS).option("multiLine", multi_line)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.json(path)
+    return df.select(*listing_fields(_person(df)))
+
+
+def _person(df: DataFrame):
+    return F.struct(*[F.col(c) if c in df.columns else F.lit(None).alias(c)
+                      for c in ("name", "jobTitle", "worksFor", "address", "telephone")])
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Raw listing rows from CSV files with the five-column header.
+
+    Spark's CSV reader with quoted line breaks (``multiLine``); malformed
+    records are dropped. For the drop files' own rules and a quarantine, use
+    ``stafflens.sources.csv_drop`` on the files' lines instead.
+    """
+    return (spark.read.schema(RAW_CSV)
+            .options(header=True, multiLine=True, quote='"', escape='"', mode="DROPMALFORMED",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path))

@@ -58,18 +58,19 @@ def extraction_status(pages: DataFrame, value_name: str = "employees") -> DataFr
         .cast("long").alias("records"))
 
 
-def page_listings(parsed: DataFrame) -> DataFrame:
-    """Raw listing rows of the 'ok' pages of ``parse_pages``, in array order."""
+def page_listings(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw listing rows of the 'ok' pages of ``parse_pages``, in array order.
+    ``carry`` names page columns to keep on every row."""
     return (parsed.where(F.col("status") == "ok")
-            .select("snapshot_id", "page_id",
+            .select("snapshot_id", "page_id", *carry,
                     F.posexplode("_items").alias("record_pos", "_p"))
             .select("snapshot_id", "page_id", F.col("record_pos").cast("int"),
-                    *listing_fields(F.col("_p"))))
+                    *listing_fields(F.col("_p")), *carry))
 
 
-def ingest_pages(pages: DataFrame) -> DataFrame:
+def ingest_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every element of each page's employees array as a raw listing row."""
-    return page_listings(parse_pages(pages))
+    return page_listings(parse_pages(pages), carry)
 
 
 def extract_offices(pages: DataFrame) -> DataFrame:
