@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space characters that SQL trim strips in the directory's original
-# pipeline: U+0020, U+00A0, U+1680, U+2000-U+200A, U+202F, U+205F, U+3000.
+# The space characters that SQL TRIM strips: U+0020, U+00A0, U+1680, U+2000-U+200A, U+202F, U+205F, U+3000.
 # Tabs, carriage returns and newlines are not among them and stay.
 SPACES = ("\u0020\u00a0\u1680"
           "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -29,9 +28,9 @@ def clean_phone(col: Column, mode: str = "digits") -> Column:
     """Phone text to its digits; null when nothing is left.
 
     ``digits`` removes every non-digit, which is what the directory documents.
-    ``first_only`` removes only the first non-digit, which is what its SQL
-    actually did (a regex replace without the global flag); it is kept so
-    results can be compared with the old tables.
+    ``first_only`` removes only the first non-digit, as a SQL regex replace
+    without the global flag does; it is kept so results can be compared with
+    tables built that way.
     """
     base = trim_spaces(F.coalesce(col, F.lit("")))
     if mode == "digits":

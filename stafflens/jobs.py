@@ -1,0 +1,216 @@
+"""Runnable jobs over a folder of landing tables.
+
+Each job takes a session and the folder holding the landing tables
+(``staff_records``, ``directory_pages``, ``record_json``, ``csv_lines``,
+``snapshot_manifests``, ``offices``, one Parquet dataset each), runs one
+plan over the whole of its tables and returns the result as a DataFrame.
+Jobs that publish (the three ingest routes, the streams) write under the
+shared scratch folder of the session and return what they wrote, read back
+from storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stafflens.operators.quality import quality_report
+from stafflens.plans import models
+from stafflens.plans.load import build_models, publish_snapshots
+from stafflens.plans.raw import all_listings
+from stafflens.plans.snapshots import current_snapshot as pick_current
+from stafflens.plans.snapshots import late_manifests as find_late
+from stafflens.plans.snapshots import snapshot_run_times
+from stafflens.session import new_run_dir
+from stafflens.sources import csv_drop, json_drop, pages
+from stafflens.sources.tables import read_table, table_path
+from stafflens.streaming import pages as page_stream
+
+PAGE_LISTING_COLUMNS = ("snapshot_id", "page_id", "record_pos", "name", "title", "office",
+                        "address", "phone")
+JSON_LISTING_COLUMNS = ("snapshot_id", "line_no", "item_pos", "name", "title", "office",
+                        "address", "phone")
+CSV_LISTING_COLUMNS = ("snapshot_id", "line_no", "name", "title", "office", "address", "phone")
+
+
+def _snapshots(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """The snapshots an input covers, with their run time when announced."""
+    runs = snapshot_run_times(read_table(spark, base_dir, "snapshot_manifests"))
+    return rows.select("snapshot_id").distinct().join(runs, "snapshot_id", "left")
+
+
+# ---- ingest routes -------------------------------------------------------
+
+def ingest_directory_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw listing rows of every page's employees array, published.
+
+    Pages that are not 'ok' are written to a quarantine table with their
+    status; the rows are written as a new version partitioned by snapshot;
+    snapshots without rows or with an all-null required column get no
+    manifest. Returns the written rows.
+    """
+    landed = read_table(spark, base_dir, "directory_pages")
+    parsed = pages.parse_pages(landed)
+    rows = pages.page_listings(parsed)
+    quarantine = (parsed.where(F.col("status") != "ok")
+                  .select("page_id", "snapshot_id", "status"))
+    done = publish_snapshots(rows, _snapshots(spark, base_dir, landed), "pages",
+                             {"page_quarantine": quarantine})
+    return done.rows.select(*PAGE_LISTING_COLUMNS)
+
+
+def ingest_json_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw listing rows of every person record of the JSON drops, published
+    with the unreadable lines as quarantine."""
+    lines = read_table(spark, base_dir, "record_json")
+    rows = json_drop.ingest_json_lines(lines)
+    done = publish_snapshots(rows, _snapshots(spark, base_dir, lines), "json",
+                             {"json_quarantine": json_drop.json_parse_errors(lines)})
+    return done.rows.select(*JSON_LISTING_COLUMNS)
+
+
+def ingest_csv_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw listing rows of every good CSV record, published with the
+    malformed records as quarantine.
+
+    Records are parsed once; the written parse feeds both the rows and the
+    quarantine, so the line-state scan is not run twice.
+    """
+    lines = read_table(spark, base_dir, "csv_lines")
+    parsed_dir = new_run_dir(spark, "csv-parse")
+    csv_drop.parse_csv_lines(lines).write.parquet(parsed_dir)
+    parsed = spark.read.parquet(parsed_dir)
+    done = publish_snapshots(csv_drop.csv_listings(parsed), _snapshots(spark, base_dir, lines),
+                             "csv", {"csv_quarantine": csv_drop.csv_errors(parsed)})
+    return done.rows.select(*CSV_LISTING_COLUMNS)
+
+
+# ---- page inspection -----------------------------------------------------
+
+def extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: whether its employees array can be extracted, and how many
+    records it holds."""
+    return pages.extraction_status(read_table(spark, base_dir, "directory_pages"))
+
+
+def extract_offices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every office listed in each page's offices array."""
+    return pages.extract_offices(read_table(spark, base_dir, "directory_pages"))
+
+
+def embedded_value_elements(spark: SparkSession, base_dir: str,
+                            value_name: str = "employees") -> DataFrame:
+    """Every element of a named embedded array, as JSON text."""
+    return pages.embedded_value_elements(read_table(spark, base_dir, "directory_pages"),
+                                         value_name)
+
+
+# ---- quarantines and schema ----------------------------------------------
+
+def json_parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON drop lines that hold no readable person record."""
+    return json_drop.json_parse_errors(read_table(spark, base_dir, "record_json"))
+
+
+def csv_line_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed CSV records with their first line and the reason."""
+    return csv_drop.csv_line_errors(read_table(spark, base_dir, "csv_lines"))
+
+
+def json_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Field paths and merged types of the JSON drop records."""
+    return json_drop.infer_json_schema(read_table(spark, base_dir, "record_json"))
+
+
+# ---- manifests -----------------------------------------------------------
+
+def late_manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest rows a refresh must ignore: replays and stale arrivals."""
+    return find_late(read_table(spark, base_dir, "snapshot_manifests"))
+
+
+def current_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot the public tables should show now."""
+    return pick_current(read_table(spark, base_dir, "snapshot_manifests"))
+
+
+# ---- streams -------------------------------------------------------------
+
+def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the directory pages as a stream, then return the raw history.
+
+    The stream runs until every landed page is processed
+    (``availableNow``); its checkpoint and output live in a fresh folder
+    under the shared scratch folder.
+    """
+    run = new_run_dir(spark, "stream-pages")
+    source = page_stream.read_pages_stream(spark, table_path(base_dir, "directory_pages"))
+    page_stream.start_page_ingest(source, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return page_stream.read_raw_history(spark, f"{run}/out")
+
+
+def stream_extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the per-page status table with a stream, then return it."""
+    run = new_run_dir(spark, "stream-status")
+    source = page_stream.read_pages_stream(spark, table_path(base_dir, "directory_pages"))
+    page_stream.start_status_table(source, f"{run}/status", f"{run}/checkpoint"
+                                   ).awaitTermination()
+    return page_stream.read_status_table(spark, f"{run}/status")
+
+
+# ---- employee models, per snapshot ---------------------------------------
+
+def _snapshot_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The employee models of every snapshot of every route.
+
+    Each snapshot is stamped with its run time, so the dimension keeps one
+    row per (snapshot, name, phone) and the marts carry one row per snapshot
+    and group: the history the public tables would have shown.
+    """
+    listings = all_listings(spark, base_dir)
+    runs = snapshot_run_times(read_table(spark, base_dir, "snapshot_manifests"))
+    stamped = listings.join(runs, "snapshot_id", "left")
+    return build_models(stamped, F.col("run_ts"), by=("snapshot_id",))
+
+
+def stg_employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned listings of every snapshot."""
+    return _snapshot_models(spark, base_dir)["stg_employees"]
+
+
+def dim_employees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One valid row per snapshot, employee name and phone."""
+    return _snapshot_models(spark, base_dir)["dim_employees"]
+
+
+def mart_headcount_by_office(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees and distinct titles per snapshot and office."""
+    return _snapshot_models(spark, base_dir)["mart_headcount_by_office"]
+
+
+def mart_headcount_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees and distinct offices per snapshot and job title."""
+    return _snapshot_models(spark, base_dir)["mart_headcount_by_title"]
+
+
+def mart_dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One KPI row per snapshot."""
+    return _snapshot_models(spark, base_dir)["mart_dashboard_kpis"]
+
+
+def top_offices(spark: SparkSession, base_dir: str, k: int = 25) -> DataFrame:
+    """The ``k`` largest offices of each snapshot."""
+    return models.top_offices(_snapshot_models(spark, base_dir)["mart_headcount_by_office"],
+                              k, by=("snapshot_id",))
+
+
+def top_titles(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` commonest job titles of each snapshot."""
+    return models.top_titles(_snapshot_models(spark, base_dir)["mart_headcount_by_title"],
+                             k, by=("snapshot_id",))
+
+
+def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The data-quality checks of the models, one row per check."""
+    built = _snapshot_models(spark, base_dir)
+    return quality_report(built, by=("snapshot_id",))

@@ -17,10 +17,10 @@ def null_violations(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
-def unique_violations(df: DataFrame, col: str) -> DataFrame:
-    """Values of ``col`` found more than once, with ``occurrences``. Nulls are
-    not values, so repeated nulls are not reported."""
-    return (df.where(F.col(col).isNotNull()).groupBy(col)
+def unique_violations(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Values of ``col`` found more than once (within each ``by`` group), with
+    ``occurrences``. Nulls are not values, so repeated nulls are not reported."""
+    return (df.where(F.col(col).isNotNull()).groupBy(*by, col)
             .agg(F.count("*").alias("occurrences"))
             .where(F.col("occurrences") > 1))
 
@@ -44,11 +44,13 @@ STANDARD_CHECKS = {
 
 
 def quality_report(tables: Mapping[str, DataFrame],
-                   checks: Mapping[str, tuple] = STANDARD_CHECKS) -> DataFrame:
+                   checks: Mapping[str, tuple] = STANDARD_CHECKS,
+                   by: Sequence[str] = ()) -> DataFrame:
     """One row per assertion: relation, check name, columns, failures, passed.
 
     The not-null checks of a table share one scan (``count_if`` per column);
-    each uniqueness or grain check is one aggregation.
+    each uniqueness or grain check is one aggregation. ``by`` names columns
+    (a snapshot id, say) within which keys must be unique.
     """
     parts = []
     for relation, (not_null, unique, grains) in checks.items():
@@ -60,11 +62,11 @@ def quality_report(tables: Mapping[str, DataFrame],
                          F.lit(c).alias("key_columns"), F.col(c).alias("failures"))
                 for c in not_null])).alias("r")).select("r.*"))
         for c in unique:
-            parts.append(unique_violations(df, c).agg(F.count("*").alias("failures")).select(
+            parts.append(unique_violations(df, c, by).agg(F.count("*").alias("failures")).select(
                 F.lit(relation).alias("relation"), F.lit("unique").alias("check_name"),
                 F.lit(c).alias("key_columns"), "failures"))
         for keys in grains:
-            parts.append(grain_violations(df, keys).agg(F.count("*").alias("failures")).select(
+            parts.append(grain_violations(df, (*by, *keys)).agg(F.count("*").alias("failures")).select(
                 F.lit(relation).alias("relation"), F.lit("unique_grain").alias("check_name"),
                 F.lit(",".join(keys)).alias("key_columns"), "failures"))
     report = parts[0]

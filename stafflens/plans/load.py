@@ -35,17 +35,21 @@ class Refresh:
 
 
 def build_models(raw: DataFrame, run_ts: Column | str | dt.datetime,
-                 phone_mode: str = "digits") -> dict[str, DataFrame]:
-    """The models of one snapshot as lazy DataFrames (nothing is written)."""
-    stg = models.stage_employees(raw, run_ts, phone_mode, carry=("listed_at",))
-    dim = models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),))
+                 phone_mode: str = "digits", by: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The models as lazy DataFrames (nothing is written).
+
+    ``raw`` is one snapshot, or several with ``by=("snapshot_id",)`` to build
+    every snapshot's models side by side in one plan.
+    """
+    stg = models.stage_employees(raw, run_ts, phone_mode, carry=(*by, "listed_at"))
+    dim = models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),), by=by)
     return {
         "stg_employees": stg.drop("listed_at"),
         "dim_employees": dim,
         "employees_deduped": dim,
-        "mart_headcount_by_office": models.headcount_by_office(dim),
-        "mart_headcount_by_title": models.headcount_by_title(dim),
-        "mart_dashboard_kpis": models.dashboard_kpis(dim),
+        "mart_headcount_by_office": models.headcount_by_office(dim, by),
+        "mart_headcount_by_title": models.headcount_by_title(dim, by),
+        "mart_dashboard_kpis": models.dashboard_kpis(dim, by),
     }
 
 

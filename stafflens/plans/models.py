@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stafflens.functions.text import clean_phone, clean_text
@@ -58,8 +60,10 @@ def valid_employees(stg: DataFrame, min_digits: int = MIN_PHONE_DIGITS) -> DataF
     return stg.where(cond)
 
 
-def dim_employees(stg: DataFrame, newest_first: tuple[Column, ...] = ()) -> DataFrame:
-    """One row per (employee_name, phone_digits) among the valid rows.
+def dim_employees(stg: DataFrame, newest_first: tuple[Column, ...] = (),
+                  by: Sequence[str] = ()) -> DataFrame:
+    """One row per (employee_name, phone_digits) among the valid rows, within
+    each group of the ``by`` columns (none: the whole input).
 
     The filter runs before the dedupe, so an invalid listing never displaces
     a valid one. The newest ``transformed_at`` wins, then ``newest_first``
@@ -70,32 +74,38 @@ def dim_employees(stg: DataFrame, newest_first: tuple[Column, ...] = ()) -> Data
     order = [F.col("transformed_at").desc(), *newest_first,
              F.col("job_title").asc_nulls_last(), F.col("office").asc_nulls_last(),
              F.col("address").asc_nulls_last()]
-    return keep_latest(valid_employees(stg), DIM_KEYS, order).select(*STG_COLUMNS)
+    return (keep_latest(valid_employees(stg), (*by, *DIM_KEYS), order)
+            .select(*by, *STG_COLUMNS))
+
 
+def headcount_by_office(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per office: employees, distinct job titles, first and last stamp.
 
-def headcount_by_office(dim: DataFrame) -> DataFrame:
-    """Per office: employees, distinct job titles, first and last stamp."""
-    return (dim.groupBy("office")
+    Counting distinct titles per office groups by (office, title) first, and
+    both levels aggregate partially before their shuffle, so an office with a
+    large share of all rows still sends one row per title from each task.
+    """
+    return (dim.groupBy(*by, "office")
             .agg(F.count("*").alias("employee_count"),
                  F.count_distinct("job_title").alias("distinct_job_titles"),
                  F.min("transformed_at").alias("first_seen_at"),
                  F.max("transformed_at").alias("last_refreshed_at")))
 
 
-def headcount_by_title(dim: DataFrame) -> DataFrame:
+def headcount_by_title(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per job title: employees, distinct offices, first and last stamp."""
-    return (dim.groupBy("job_title")
+    return (dim.groupBy(*by, "job_title")
             .agg(F.count("*").alias("employee_count"),
                  F.count_distinct("office").alias("office_count"),
                  F.min("transformed_at").alias("first_seen_at"),
                  F.max("transformed_at").alias("last_refreshed_at")))
 
 
-def dashboard_kpis(dim: DataFrame) -> DataFrame:
-    """Exactly one row: totals, distinct counts, mean phone length, refresh
-    time. Empty input gives four zeros and two nulls. Distinct counts are
-    exact and ignore nulls."""
-    return dim.agg(
+def dashboard_kpis(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exactly one row (per ``by`` group): totals, distinct counts, mean phone
+    length, refresh time. Without ``by``, empty input gives four zeros and two
+    nulls. Distinct counts are exact and ignore nulls."""
+    return dim.groupBy(*by).agg(
         F.count("*").alias("total_employees"),
         F.count_distinct("office").alias("distinct_offices"),
         F.count_distinct("job_title").alias("distinct_job_titles"),
@@ -104,16 +114,31 @@ def dashboard_kpis(dim: DataFrame) -> DataFrame:
         F.max("transformed_at").alias("data_refreshed_at"))
 
 
-def top_offices(by_office: DataFrame, k: int = 25) -> DataFrame:
+def top_k(df: DataFrame, key: str, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` rows of largest ``employee_count`` (per ``by`` group); ties
+    broken by ``key`` ascending, nulls last, so the cut is deterministic.
+
+    Without ``by`` this is a global top-k (``TakeOrderedAndProject``: each
+    task keeps its own k, one task merges them). With ``by`` a rank filter
+    keeps k rows per group, and Spark limits each group before the shuffle.
+    """
+    order = [F.desc("employee_count"), F.col(key).asc_nulls_last()]
+    if not by:
+        return df.orderBy(*order).limit(k).select(key, "employee_count")
+    ranked = df.withColumn("rank", F.row_number().over(
+        Window.partitionBy(*by).orderBy(*order)))
+    return (ranked.where(F.col("rank") <= k)
+            .select(*by, F.col("rank").cast("int"), key, "employee_count"))
+
+
+def top_offices(by_office: DataFrame, k: int = 25, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` largest offices; ties broken by office name."""
-    return (by_office.orderBy(F.desc("employee_count"), F.asc("office"))
-            .limit(k).select("office", "employee_count"))
+    return top_k(by_office, "office", k, by)
 
 
-def top_titles(by_title: DataFrame, k: int = 15) -> DataFrame:
+def top_titles(by_title: DataFrame, k: int = 15, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` commonest job titles; ties broken by title."""
-    return (by_title.orderBy(F.desc("employee_count"), F.asc("job_title"))
-            .limit(k).select("job_title", "employee_count"))
+    return top_k(by_title, "job_title", k, by)
 
 
 def employee_sample(dim: DataFrame, n: int = 200) -> DataFrame:

@@ -24,6 +24,11 @@ def _per_snapshot(manifests: DataFrame) -> DataFrame:
                  F.min("arrived_at").alias("first_arrived_at")))
 
 
+def snapshot_run_times(manifests: DataFrame) -> DataFrame:
+    """``snapshot_id, run_ts``: one row per announced snapshot."""
+    return manifests.groupBy("snapshot_id").agg(F.min("run_ts").alias("run_ts"))
+
+
 def current_snapshot(manifests: DataFrame) -> DataFrame:
     """At most one row: the snapshot with the latest ``run_ts``, ties to the
     larger ``snapshot_id``, with its source, path and number of manifest rows.
@@ -69,3 +74,37 @@ def late_manifests(manifests: DataFrame) -> DataFrame:
              .where(F.col("newest_before") > F.struct("run_ts", "snapshot_id"))
              .select("snapshot_id", "source", "run_ts", "arrived_at", F.lit("stale").alias("kind")))
     return replays.unionByName(stale)
+
+
+# DuckDB SQL stating the same results over a view named snapshot_manifests,
+# for tests.
+# The current snapshot: latest run time, ties to the larger id.
+CURRENT_SNAPSHOT_SQL = """
+SELECT snapshot_id, min(source) AS source, min(path) AS path, min(run_ts) AS run_ts,
+       count(*) AS received
+FROM snapshot_manifests
+GROUP BY snapshot_id
+ORDER BY run_ts DESC, snapshot_id DESC
+LIMIT 1
+"""
+
+# Replays and stale manifests, in arrival order; copies sharing an arrival
+# time are one row followed by replays.
+LATE_MANIFESTS_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER (ORDER BY arrived_at, snapshot_id) AS seq
+  FROM snapshot_manifests
+), marked AS (
+  SELECT o.*,
+         EXISTS (SELECT 1 FROM ordered p WHERE p.seq < o.seq
+                 AND p.snapshot_id = o.snapshot_id) AS is_replay,
+         EXISTS (SELECT 1 FROM ordered p WHERE p.seq < o.seq
+                 AND (p.run_ts > o.run_ts
+                      OR (p.run_ts = o.run_ts AND p.snapshot_id > o.snapshot_id))) AS is_stale
+  FROM ordered o
+)
+SELECT snapshot_id, source, run_ts, arrived_at,
+       CASE WHEN is_replay THEN 'replay' ELSE 'stale' END AS kind
+FROM marked
+WHERE is_replay OR is_stale
+"""

@@ -6,15 +6,17 @@ error that stopped the fetch. A failed fetch is a row, not a failed job, so
 one bad URL cannot stop the others. Spark may run a task twice, so store the
 result before parsing it rather than fetching again per action.
 
-The transport is a plain function ``(url, timeout_s) -> (status, text)``
-that raises on network errors; tests pass one that reads local files.
+The transport is a plain function ``(url, timeout_s, options) -> (status,
+text)`` that raises on network errors. ``options`` maps the other columns of
+the URL's row (request headers, a cached copy, ...) to their values, so a
+transport can vary per URL without any lookup table on the driver.
 """
 
 from __future__ import annotations
 
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,13 +24,22 @@ from pyspark.sql import DataFrame
 FETCH_SCHEMA = ("url_id bigint, url string, status_code int, html string, error string, "
                 "fetched_at timestamp")
 
-Transport = Callable[[str, float], tuple[int, str]]
+Transport = Callable[[str, float, Mapping[str, object]], tuple[int, str]]
 
 
-def http_get(url: str, timeout_s: float) -> tuple[int, str]:
-    """GET ``url``; HTTP errors come back as their status and body."""
+def http_get(url: str, timeout_s: float, options: Mapping[str, object] | None = None
+             ) -> tuple[int, str]:
+    """GET ``url``; HTTP errors come back as their status and body.
+
+    A string-valued ``headers`` option is sent as ``Name: value`` lines.
+    """
+    request = urllib.request.Request(url)
+    for line in str((options or {}).get("headers") or "").splitlines():
+        name, _, value = line.partition(":")
+        if name.strip():
+            request.add_header(name.strip(), value.strip())
     try:
-        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
+        with urllib.request.urlopen(request, timeout=timeout_s) as resp:
             charset = resp.headers.get_content_charset() or "utf-8"
             return resp.status, resp.read().decode(charset, errors="replace")
     except urllib.error.HTTPError as err:
@@ -38,7 +49,8 @@ def http_get(url: str, timeout_s: float) -> tuple[int, str]:
 
 def fetch_pages(urls: DataFrame, timeout_s: float = 60.0,
                 transport: Transport | None = None) -> DataFrame:
-    """Fetch every ``url`` of ``urls`` (columns ``url_id``, ``url``).
+    """Fetch every ``url`` of ``urls`` (columns ``url_id``, ``url`` and any
+    request options the transport reads).
 
     Returns ``url_id, url, status_code, html, error, fetched_at``: html and
     status for a response (an HTTP error status keeps its body in html and
@@ -47,13 +59,16 @@ def fetch_pages(urls: DataFrame, timeout_s: float = 60.0,
     """
     get = transport or http_get
 
+    extra = [c for c in urls.columns if c not in ("url_id", "url")]
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for url_id, url in zip(batch["url_id"], batch["url"]):
+            for row in batch.to_dict("records"):
+                url_id, url = row.pop("url_id"), row.pop("url")
                 at = pd.Timestamp.now(tz="UTC")
                 try:
-                    status, text = get(url, timeout_s)
+                    status, text = get(url, timeout_s, row)
                     error = None if status < 400 else f"HTTP {status}"
                     out.append((url_id, url, status, text, error, at))
                 except Exception as exc:
@@ -61,4 +76,4 @@ def fetch_pages(urls: DataFrame, timeout_s: float = 60.0,
             yield pd.DataFrame(out, columns=["url_id", "url", "status_code", "html", "error",
                                              "fetched_at"]).astype({"status_code": "Int32"})
 
-    return urls.select("url_id", "url").mapInPandas(fetch, FETCH_SCHEMA)
+    return urls.select("url_id", "url", *extra).mapInPandas(fetch, FETCH_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stafflens.plans.pipeline import refresh
+from stafflens.plans.load import refresh
 from stafflens.plans.raw import snapshot_listings
 from stafflens.plans.snapshots import current_snapshot
 from stafflens.sources.tables import SNAPSHOT_MANIFESTS, table_path
