@@ -211,6 +211,20 @@ def top_titles(spark: SparkSession, base_dir: str, k: int = 15) -> DataFrame:
 
 
 def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The data-quality checks of the models, one row per check."""
+    """The data-quality checks of the models, one row per check.
+
+    The dimension is written once and every check and mart reads the stored
+    copy: the report runs about ten scans, and without the write each would
+    parse every landing table and redo the dedupe shuffle.
+    """
     built = _snapshot_models(spark, base_dir)
-    return quality_report(built, by=("snapshot_id",))
+    stored_dir = new_run_dir(spark, "quality-dim")
+    built["dim_employees"].write.parquet(stored_dir)
+    dim = spark.read.parquet(stored_dir)
+    stored = {
+        "dim_employees": dim,
+        "employees_deduped": dim,
+        "mart_headcount_by_office": models.headcount_by_office(dim, ("snapshot_id",)),
+        "mart_headcount_by_title": models.headcount_by_title(dim, ("snapshot_id",)),
+    }
+    return quality_report(stored, by=("snapshot_id",))
