@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stafflens.operators.quality import quality_report
 from stafflens.plans import models
 from stafflens.plans.load import build_models, publish_snapshots
-from stafflens.plans.raw import all_listings
+from stafflens.plans.raw import stored_listings
 from stafflens.plans.snapshots import current_snapshot as pick_current
 from stafflens.plans.snapshots import late_manifests as find_late
 from stafflens.plans.snapshots import snapshot_run_times
@@ -167,7 +167,7 @@ def _snapshot_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
     row per (snapshot, name, phone) and the marts carry one row per snapshot
     and group: the history the public tables would have shown.
     """
-    listings = all_listings(spark, base_dir)
+    listings = stored_listings(spark, base_dir)
     runs = snapshot_run_times(read_table(spark, base_dir, "snapshot_manifests"))
     stamped = listings.join(runs, "snapshot_id", "left")
     return build_models(stamped, F.col("run_ts"), by=("snapshot_id",))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafflens.plans.snapshots import current_snapshot
+from stafflens.session import new_run_dir
 from stafflens.sources.csv_drop import ingest_csv_lines
 from stafflens.sources.json_drop import ingest_json_lines
 from stafflens.sources.pages import ingest_pages
@@ -59,6 +60,20 @@ def all_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def stored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``all_listings`` written once under the shared scratch folder, read back.
+
+    The models filter listings on cleaned fields; left lazy, Spark pushes that
+    filter into every route and evaluates the page, JSON and CSV extraction
+    once for the filter and again for the projection. Writing the parsed rows
+    first runs each extraction exactly once, and cuts the lineage so a lost
+    executor re-reads stored rows instead of re-parsing landing tables.
+    """
+    path = new_run_dir(spark, "listings")
+    all_listings(spark, base_dir).write.partitionBy("snapshot_id").parquet(path)
+    return spark.read.parquet(path).select(*RAW_COLUMNS)
+
+
 def current_listings(spark: SparkSession, base_dir: str):
     """(current manifest row or None, raw listings of the current snapshot).
 

@@ -39,7 +39,12 @@ _OPEN_FROM_INSIDE = rf'^{_QBODY}(?:\z|"[^,]*+,(?:{_FIELD},)*+"{_QBODY}\z)'
 _CLEAN = rf'(?:"{_QBODY}"|[^,"]*+)'
 _WELL_FORMED = rf'^{_CLEAN}(?:,{_CLEAN})*+\z'
 _QUOTED = rf'"{_QBODY}"'
-_FIVE = rf'^({_CLEAN}),({_CLEAN}),({_CLEAN}),({_CLEAN}),({_CLEAN})\z'
+
+RECORD_SCHEMA = "name string, title string, office string, address string, phone string"
+# Doubled quotes escape a quote; spaces around fields are data.
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "maxCharsPerColumn": "-1"}
 
 
 def _line_text(lines: DataFrame) -> Column:
@@ -48,12 +53,6 @@ def _line_text(lines: DataFrame) -> Column:
     return F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substr(field, F.lit(2), F.length(field) - 2), '""', '"')
-    value = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.nullif(value, F.lit(""))
-
-
 def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Every record of every file with its first line, reason and fields.
 
@@ -95,10 +94,13 @@ def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
               .when(~rec.rlike(_WELL_FORMED), "bad_quote")
               .when(fields != 5, "field_count"))
     parsed = records.withColumn("reason", reason)
-    good = F.col("reason").isNull()
-    values = [F.when(good, _unquote(F.regexp_extract(rec, _FIVE, i + 1))).alias(name)
-              for i, name in enumerate(COLUMNS)]
-    return parsed.select("snapshot_id", "line_no", "line", "reason", *values)
+    # A good record is split by Spark's own CSV record reader, one pass per
+    # record; the checks above already rejected everything it would read
+    # leniently.
+    fields = F.from_csv(F.when(F.col("reason").isNull(), rec), RECORD_SCHEMA, CSV_OPTIONS)
+    return (parsed.withColumn("_f", fields)
+            .select("snapshot_id", "line_no", "line", "reason",
+                    *[F.nullif(F.col("_f")[c], F.lit("")).alias(c) for c in COLUMNS]))
 
 
 def csv_listings(parsed: DataFrame) -> DataFrame:

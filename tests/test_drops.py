@@ -92,6 +92,8 @@ CSV_FILES = {
         "Hal,Aide,West,x,1",
         '"Ivy,Aide,West,x,1',
         "Jo,Aide,West,x,1"],
+    3: ["name,title,office,address,phone",
+        ' Kim ,"",West,"a\\b",\\1'],
 }
 
 
@@ -108,3 +110,4 @@ def test_odd_csv_files(spark):
                        (1, 11): "field_count", (2, 3): "unclosed_quote"}
     assert (1, 3, 'Bob "B"', "Aide", "East", "2 Line\nTwo", "555") in good
     assert (1, 7, "Cy", "Aide", "East", None, None) in good
+    assert (3, 2, " Kim ", None, "West", "a\\b", "\\1") in good
