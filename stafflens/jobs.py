@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stafflens.operators.quality import quality_report
 from stafflens.plans import models
 from stafflens.plans.load import build_models, publish_snapshots
-from stafflens.plans.raw import stored_listings
+from stafflens.plans.raw import current_listings, stored_listings
 from stafflens.plans.snapshots import current_snapshot as pick_current
 from stafflens.plans.snapshots import late_manifests as find_late
 from stafflens.plans.snapshots import snapshot_run_times
@@ -25,6 +25,7 @@ from stafflens.session import new_run_dir
 from stafflens.sources import csv_drop, json_drop, pages
 from stafflens.sources.tables import read_table, table_path
 from stafflens.streaming import pages as page_stream
+from stafflens.streaming import refresh as refresh_stream
 
 PAGE_LISTING_COLUMNS = ("snapshot_id", "page_id", "record_pos", "name", "title", "office",
                         "address", "phone")
@@ -228,3 +229,37 @@ def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "mart_headcount_by_title": models.headcount_by_title(dim, ("snapshot_id",)),
     }
     return quality_report(stored, by=("snapshot_id",))
+
+
+# ---- what the dashboard shows now -----------------------------------------
+
+def _current_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The models of the current snapshot alone, stamped with its run time."""
+    current, raw = current_listings(spark, base_dir)
+    run_ts = current["run_ts"] if current is not None else None
+    return build_models(raw, F.lit(run_ts).cast("timestamp"))
+
+
+def employee_sample(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
+    """A preview of ``n`` employees of the current snapshot, in key order."""
+    return models.employee_sample(_current_models(spark, base_dir)["dim_employees"], n)
+
+
+def kpi_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current snapshot's KPI row as display text."""
+    return models.kpi_header(_current_models(spark, base_dir)["mart_dashboard_kpis"])
+
+
+def refresh_on_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the manifest stream over every landed manifest, then return the
+    refreshes it published (one row per refresh, with where the models are).
+
+    Each micro-batch rebuilds and publishes the models only when the current
+    snapshot moved forward, so replayed or late manifests publish nothing.
+    """
+    run = new_run_dir(spark, "refresh")
+    manifests = refresh_stream.read_manifest_stream(
+        spark, refresh_stream.manifests_path(base_dir))
+    refresh_stream.start_refresh_on_arrival(manifests, base_dir, f"{run}/state",
+                                            f"{run}/checkpoint").awaitTermination()
+    return refresh_stream.read_published(spark, f"{run}/state")

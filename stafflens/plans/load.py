@@ -44,7 +44,7 @@ def build_models(raw: DataFrame, run_ts: Column | str | dt.datetime,
     stg = models.stage_employees(raw, run_ts, phone_mode, carry=(*by, "listed_at"))
     dim = models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),), by=by)
     return {
-        "stg_employees": stg.drop("listed_at"),
+        "stg_employees": stg.select(*by, *models.STG_COLUMNS),
         "dim_employees": dim,
         "employees_deduped": dim,
         "mart_headcount_by_office": models.headcount_by_office(dim, by),

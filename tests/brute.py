@@ -216,3 +216,110 @@ def csv_records(lines):
                 good.append((snapshot_id, line_no) + values)
             i = consumed + 1
     return good, bad
+
+
+# ---- employee models -----------------------------------------------------
+
+# The characters SQL TRIM strips; tabs and line breaks are not among them.
+SPACES = "              " \
+         "  　"
+
+
+def clean_text(value):
+    if value is None:
+        return None
+    value = value.strip(SPACES)
+    return value or None
+
+
+def clean_phone(value):
+    digits = "".join(ch for ch in (value or "").strip(SPACES) if "0" <= ch <= "9")
+    return digits or None
+
+
+def run_times(manifests):
+    out = {}
+    for m in manifests:
+        s = m["snapshot_id"]
+        out[s] = m["run_ts"] if s not in out else min(out[s], m["run_ts"])
+    return out
+
+
+def all_listings(tables):
+    """(snapshot_id, name, title, office, address, phone, listed_at) of every route."""
+    out = [(r["snapshot_id"], r["name"], r["title"], r["office"], r["address"], r["phone"],
+            r["observed_at"]) for r in tables["staff_records"]]
+    fetched = {p["page_id"]: p["fetched_at"] for p in tables["directory_pages"]}
+    out += [(s, *fields, fetched[page]) for s, page, _, *fields in
+            page_listings(tables["directory_pages"])]
+    out += [(s, *fields, None) for s, _, _, *fields in json_listings(tables["record_json"])]
+    lines = [(r["snapshot_id"], r["line_no"], r["line"]) for r in tables["csv_lines"]]
+    out += [(s, *fields, None) for s, _, *fields in csv_records(lines)[0]]
+    return out
+
+
+def staged(listings, runs):
+    """(snapshot_id, employee_name, job_title, office, address, phone_digits,
+    transformed_at, listed_at) of every listing."""
+    return [(s, clean_text(n), clean_text(t), clean_text(o), clean_text(a), clean_phone(p),
+             runs.get(s), seen) for s, n, t, o, a, p, seen in listings]
+
+
+def _nulls_last(value):
+    return (value is None, "" if value is None else value)
+
+
+def dimension(stg):
+    """One row per (snapshot, name, phone) of the valid rows: latest listing,
+    then title, office and address ascending with nulls last."""
+    best = {}
+    for row in stg:
+        s, name, title, office, address, phone, ts, seen = row
+        if None in (name, title, office, phone) or len(phone) < 10:
+            continue
+        rank = ((seen is None, -(seen.timestamp() if seen else 0)),
+                _nulls_last(title), _nulls_last(office), _nulls_last(address))
+        k = (s, name, phone)
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, row[:7])
+    return [v[1] for v in best.values()]
+
+
+def _groups(rows, key):
+    out = {}
+    for r in rows:
+        out.setdefault(key(r), []).append(r)
+    return out
+
+
+def by_office(dim):
+    return [(s, o, len(rs), len({r[2] for r in rs if r[2] is not None}),
+             min(r[6] for r in rs), max(r[6] for r in rs))
+            for (s, o), rs in _groups(dim, lambda r: (r[0], r[3])).items()]
+
+
+def by_title(dim):
+    return [(s, t, len(rs), len({r[3] for r in rs if r[3] is not None}),
+             min(r[6] for r in rs), max(r[6] for r in rs))
+            for (s, t), rs in _groups(dim, lambda r: (r[0], r[2])).items()]
+
+
+def kpis(dim):
+    from decimal import ROUND_HALF_UP, Decimal
+    out = []
+    for s, rs in _groups(dim, lambda r: r[0]).items():
+        mean = sum(len(r[5]) for r in rs) / len(rs)
+        out.append((s, len(rs), len({r[3] for r in rs}), len({r[2] for r in rs}),
+                    len({r[4] for r in rs if r[4] is not None}),
+                    float(Decimal(repr(mean)).quantize(Decimal("0.1"), ROUND_HALF_UP)),
+                    max(r[6] for r in rs)))
+    return out
+
+
+def top(mart, k):
+    """(snapshot_id, rank, key, employee_count) of the k largest groups."""
+    out = []
+    for s, rs in _groups(mart, lambda r: r[0]).items():
+        ranked = sorted(rs, key=lambda r: (-r[2], _nulls_last(r[1])))[:k]
+        out += [(s, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
+    return out
