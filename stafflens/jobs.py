@@ -161,7 +161,8 @@ def stream_extraction_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- employee models, per snapshot ---------------------------------------
 
-def _snapshot_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def _snapshot_models(spark: SparkSession, base_dir: str,
+                     phone_mode: str = "digits") -> dict[str, DataFrame]:
     """The employee models of every snapshot of every route.
 
     Each snapshot is stamped with its run time, so the dimension keeps one
@@ -171,7 +172,7 @@ def _snapshot_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
     listings = stored_listings(spark, base_dir)
     runs = snapshot_run_times(read_table(spark, base_dir, "snapshot_manifests"))
     stamped = listings.join(runs, "snapshot_id", "left")
-    return build_models(stamped, F.col("run_ts"), by=("snapshot_id",))
+    return build_models(stamped, F.col("run_ts"), phone_mode, by=("snapshot_id",))
 
 
 def stg_employees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,6 +232,27 @@ def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_report(stored, by=("snapshot_id",))
 
 
+# ---- the phone rule as the models were first written ---------------------
+# Removing only the first non-digit of a phone (a regex replace without the
+# global flag) changes which listings are valid and how they dedupe; these
+# jobs build the models that way so tables built under that rule can be
+# compared with the documented one.
+
+def stg_employees_first_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned listings of every snapshot, removing only the first non-digit."""
+    return _snapshot_models(spark, base_dir, "first_only")["stg_employees"]
+
+
+def dim_employees_first_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dimension of every snapshot under the first-non-digit phone rule."""
+    return _snapshot_models(spark, base_dir, "first_only")["dim_employees"]
+
+
+def mart_dashboard_kpis_first_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The KPI row of every snapshot under the first-non-digit phone rule."""
+    return _snapshot_models(spark, base_dir, "first_only")["mart_dashboard_kpis"]
+
+
 # ---- what the dashboard shows now -----------------------------------------
 
 def _current_models(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -232,9 +232,15 @@ def clean_text(value):
     return value or None
 
 
-def clean_phone(value):
-    digits = "".join(ch for ch in (value or "").strip(SPACES) if "0" <= ch <= "9")
-    return digits or None
+def clean_phone(value, mode="digits"):
+    text = (value or "").strip(SPACES)
+    if mode == "digits":
+        text = "".join(ch for ch in text if "0" <= ch <= "9")
+    else:
+        first = next((i for i, ch in enumerate(text) if not "0" <= ch <= "9"), None)
+        if first is not None:
+            text = text[:first] + text[first + 1:]
+    return text or None
 
 
 def run_times(manifests):
@@ -258,10 +264,10 @@ def all_listings(tables):
     return out
 
 
-def staged(listings, runs):
+def staged(listings, runs, mode="digits"):
     """(snapshot_id, employee_name, job_title, office, address, phone_digits,
     transformed_at, listed_at) of every listing."""
-    return [(s, clean_text(n), clean_text(t), clean_text(o), clean_text(a), clean_phone(p),
+    return [(s, clean_text(n), clean_text(t), clean_text(o), clean_text(a), clean_phone(p, mode),
              runs.get(s), seen) for s, n, t, o, a, p, seen in listings]
 
 

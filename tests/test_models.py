@@ -34,10 +34,13 @@ def expected(table_dir):
     tables = {t: pq.read_table(os.path.join(table_dir, f"{t}.parquet")).to_pylist()
               for t in TABLES}
     runs = brute.run_times(tables["snapshot_manifests"])
-    stg = brute.staged(brute.all_listings(tables), runs)
+    listings = brute.all_listings(tables)
+    stg = brute.staged(listings, runs)
     dim = brute.dimension(stg)
+    first_only = brute.dimension(brute.staged(listings, runs, "first_only"))
     return {"stg": stg, "dim": dim, "office": brute.by_office(dim),
-            "title": brute.by_title(dim), "kpis": brute.kpis(dim)}
+            "title": brute.by_title(dim), "kpis": brute.kpis(dim),
+            "dim_first_only": first_only, "kpis_first_only": brute.kpis(first_only)}
 
 
 def test_stg_employees(spark, table_dir, expected):
@@ -65,6 +68,13 @@ def test_marts(spark, table_dir, expected):
     assert same(kpis.collect(), expected["kpis"])
 
 
+def test_first_only_phone_rule(spark, table_dir, expected):
+    got = jobs.dim_employees_first_only(spark, table_dir)
+    assert same(got.collect(), expected["dim_first_only"])
+    kpis = jobs.mart_dashboard_kpis_first_only(spark, table_dir)
+    assert same(kpis.collect(), expected["kpis_first_only"])
+
+
 def test_top_k(spark, table_dir, expected):
     got = jobs.top_offices(spark, table_dir)
     assert got.columns == ["snapshot_id", "rank", "office", "employee_count"]
