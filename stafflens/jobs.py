@@ -51,7 +51,11 @@ def ingest_directory_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     manifest. Returns the written rows.
     """
     landed = read_table(spark, base_dir, "directory_pages")
-    parsed = pages.parse_pages(landed)
+    # Parsing the html is the costly step; it runs once, and the rows and the
+    # quarantine both read the stored parse.
+    parsed_dir = new_run_dir(spark, "page-parse")
+    pages.parse_pages(landed).drop("url").write.parquet(parsed_dir)
+    parsed = spark.read.parquet(parsed_dir)
     rows = pages.page_listings(parsed)
     quarantine = (parsed.where(F.col("status") != "ok")
                   .select("page_id", "snapshot_id", "status"))
@@ -62,11 +66,18 @@ def ingest_directory_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_json_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw listing rows of every person record of the JSON drops, published
-    with the unreadable lines as quarantine."""
+    with the unreadable lines as quarantine.
+
+    Lines are deduplicated and classified once; the written classification
+    feeds both the rows and the quarantine.
+    """
     lines = read_table(spark, base_dir, "record_json")
-    rows = json_drop.ingest_json_lines(lines)
-    done = publish_snapshots(rows, _snapshots(spark, base_dir, lines), "json",
-                             {"json_quarantine": json_drop.json_parse_errors(lines)})
+    classified_dir = new_run_dir(spark, "json-classify")
+    json_drop.classify_lines(lines).write.parquet(classified_dir)
+    classified = spark.read.parquet(classified_dir)
+    done = publish_snapshots(json_drop.json_listings(classified),
+                             _snapshots(spark, base_dir, lines), "json",
+                             {"json_quarantine": json_drop.json_errors(classified)})
     return done.rows.select(*JSON_LISTING_COLUMNS)
 
 

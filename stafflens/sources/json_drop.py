@@ -89,10 +89,15 @@ def ingest_json_lines(lines: DataFrame) -> DataFrame:
     return json_listings(classify_lines(lines))
 
 
+def json_errors(classified: DataFrame) -> DataFrame:
+    """The invalid and scalar lines of ``classify_lines``, unchanged."""
+    return (classified.where(F.col("kind").isin("invalid", "scalar"))
+            .select("snapshot_id", "line_no", "body"))
+
+
 def json_parse_errors(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank nor one JSON object or array, unchanged."""
-    return (classify_lines(lines).where(F.col("kind").isin("invalid", "scalar"))
-            .select("snapshot_id", "line_no", "body"))
+    return json_errors(classify_lines(lines))
 
 
 def infer_json_schema(lines: DataFrame, max_depth: int = 16) -> DataFrame:
