@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stafflens.operators.quality import quality_report
 from stafflens.plans import models
-from stafflens.plans.load import build_models, publish_snapshots
+from stafflens.plans.load import build_models, publish_snapshots, refresh
 from stafflens.plans.raw import current_listings, stored_listings
 from stafflens.plans.snapshots import current_snapshot as pick_current
 from stafflens.plans.snapshots import late_manifests as find_late
@@ -283,6 +283,26 @@ def kpi_header(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.kpi_header(_current_models(spark, base_dir)["mart_dashboard_kpis"])
 
 
+def refresh_current_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every model of the current snapshot, then list what was written.
+
+    One row per published model: its name, version, path and row count,
+    counted from the written copy. All tables are written before any view
+    moves, so readers see either the previous refresh or this one.
+    """
+    current, raw = current_listings(spark, base_dir)
+    run_ts = current["run_ts"] if current is not None else None
+    done = refresh(raw, F.lit(run_ts).cast("timestamp"))
+    parts = [done.tables[name].agg(F.count("*").alias("rows")).select(
+                 F.lit(name).alias("model"), F.lit(done.version).alias("version"),
+                 F.lit(path).alias("path"), "rows")
+             for name, path in sorted(done.paths.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def refresh_on_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the manifest stream over every landed manifest, then return the
     refreshes it published (one row per refresh, with where the models are).

@@ -118,6 +118,21 @@ def test_refresh_on_arrival_publishes_current(spark, table_dir, expected):
     assert same(dim.collect(), [r[1:7] for r in expected["dim"] if r[0] == current])
 
 
+def test_refresh_current_models_publishes_every_model(spark, table_dir, expected):
+    manifests = pq.read_table(os.path.join(table_dir, "snapshot_manifests.parquet")).to_pylist()
+    runs = brute.run_times(manifests)
+    current = max(runs, key=lambda s: (runs[s], s))
+    written = {r["model"]: r for r in jobs.refresh_current_models(spark, table_dir).collect()}
+    assert set(written) == {"dim_employees", "employees_deduped", "mart_headcount_by_office",
+                            "mart_headcount_by_title", "mart_dashboard_kpis"}
+    dim = [r[1:7] for r in expected["dim"] if r[0] == current]
+    assert written["dim_employees"]["rows"] == len(dim)
+    assert same(spark.table("mart.dim_employees").collect(), dim)
+    offices = [r[1:] for r in expected["office"] if r[0] == current]
+    assert same(spark.table("mart.mart_headcount_by_office").collect(), offices)
+    assert spark.table("mart.mart_dashboard_kpis").count() == 1
+
+
 def test_quality_report_finds_violations(spark):
     # Made-up model rows for the test: a null name, a repeated grain (with a
     # null phone colliding with another null phone) and a repeated office.
