@@ -72,13 +72,16 @@ def scan_records(lines: DataFrame, group_col: str, pos_col: str,
     """
     w_line = Window.partitionBy(group_col, "_block").orderBy(pos_col)
     upto = w_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The per-line states are computed before the shuffle: the lines feed both
+    # the block table and the final join, which reuse this one exchange, so
+    # the (possibly costly) state expressions run once per line.
     staged = (lines
               .withColumn("_block", F.floor((F.col(pos_col) - 1) / block_size))
-              .repartition(group_col, "_block")
-              .dropDuplicates([group_col, "_block", pos_col])
               .withColumn("_fc", exit_closed)
               .withColumn("_fo", exit_open)
-              .withColumn("_skip", skip))
+              .withColumn("_skip", skip)
+              .repartition(group_col, "_block")
+              .dropDuplicates([group_col, "_block", pos_col]))
     staged = compose_entries(staged, [group_col, "_block"], pos_col, "_fc", "_fo", "_e")
     for h in ("c", "o"):
         entry = F.col(f"_e{h}")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stafflens.operators.scan import DEFAULT_BLOCK, scan_records
+from stafflens.session import new_run_dir
 
 HEADER = "name,title,office,address,phone"
 COLUMNS = ("name", "title", "office", "address", "phone")
@@ -71,7 +72,17 @@ def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
         skip=(text == "") | (text == HEADER),
         block_size=block_size)
     unclosed = F.col("end_open") & (F.col("rec_start") == F.col("last_start"))
-    kept = scanned.where(F.col("entry_open") | ~F.col("_skip"))
+    # The scanned lines feed three kinds of record below; they are written
+    # once under the shared scratch folder so the scan is not rerun for each,
+    # and a lost executor re-reads them instead of rescanning the files.
+    spark = lines.sparkSession
+    scanned_dir = new_run_dir(spark, "csv-scan")
+    (scanned.where(F.col("entry_open") | ~F.col("_skip"))
+     .select("snapshot_id", "line_no", "line", "entry_open", "exit_open",
+             "rec_start", "end_open", "last_start")
+     .write.parquet(scanned_dir))
+    stored = spark.read.parquet(scanned_dir)
+    kept = stored.withColumn("_t", _line_text(stored))
 
     single = (kept.where(~F.col("entry_open") & ~F.col("exit_open"))
               .select("snapshot_id", "line_no", "line", F.col("_t").alias("_rec"),
