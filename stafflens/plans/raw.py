@@ -70,7 +70,9 @@ def stored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     executor re-reads stored rows instead of re-parsing landing tables.
     """
     path = new_run_dir(spark, "listings")
-    all_listings(spark, base_dir).write.partitionBy("snapshot_id").parquet(path)
+    # Not partitioned by snapshot: the models read every snapshot, and one
+    # file per task keeps the file count independent of the snapshot count.
+    all_listings(spark, base_dir).write.parquet(path)
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
