@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stafflens import jobs
 from stafflens.operators.quality import quality_report
@@ -155,3 +156,23 @@ def test_quality_report_finds_violations(spark):
     assert report[("mart_headcount_by_office", "unique", "office")] == 1
     assert report[("mart_headcount_by_office", "not_null", "office")] == 2
     assert report[("mart_headcount_by_title", "unique", "job_title")] == 0
+
+
+def test_hot_key_and_hot_office(spark):
+    # Made-up listings for the test: a third of all rows are copies of one
+    # employee in one office, the rest spread over other names and offices.
+    hot = [(1, "Hot Name", "T", "Big Office", None, "2025550100", None)] * 300
+    rest = [(1, f"N{i}", f"T{i % 7}", "Big Office" if i % 3 == 0 else f"O{i % 11}",
+             f"{i} St", f"20255{i:05d}", None) for i in range(600)]
+    listings = hot + rest
+    raw = spark.createDataFrame(
+        listings, "snapshot_id long, name string, title string, office string, address string, "
+                  "phone string, listed_at timestamp")
+    run = dt.datetime(2025, 1, 1)
+    built = models.dim_employees(
+        models.stage_employees(raw, run, carry=("snapshot_id", "listed_at")),
+        newest_first=(F.col("listed_at").desc_nulls_last(),), by=("snapshot_id",))
+    want = brute.dimension(brute.staged(listings, {1: run}))
+    assert same(built.collect(), want)
+    assert same(models.headcount_by_office(built, ("snapshot_id",)).collect(),
+                brute.by_office(want))
