@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stafflens.plans.load import publish_snapshots
 from stafflens.plans.publish import publish_tables
 from stafflens.sources.files import read_csv_records, read_json_records
 from stafflens.sources.tables import read_table
@@ -90,3 +91,23 @@ def test_failed_publish_keeps_the_old_version(spark):
     assert sorted(tuple(r) for r in spark.table("mart.publish_probe").collect()) == before
     publish_tables({"publish_probe": ("mart", newer), "publish_probe_b": ("mart", newer)})
     assert [tuple(r) for r in spark.table("mart.publish_probe").collect()] == [(3, "c")]
+
+
+def test_publish_gate_refuses_empty_and_all_null_snapshots(spark):
+    # Made-up raw rows for the test: snapshot 1 is good, snapshot 2 has no
+    # phone on any row, snapshot 3 was announced but produced no rows.
+    rows_df = spark.createDataFrame(
+        [(1, "A", "T", "O", None, "2025550101"), (1, "B", "T", "O", "x", None),
+         (2, "C", "T", "O", "y", None)],
+        "snapshot_id long, name string, title string, office string, address string, "
+        "phone string")
+    snapshots = spark.createDataFrame([(1,), (2,), (3,)], "snapshot_id long")
+    done = publish_snapshots(rows_df, snapshots, "probe")
+    checks = {r["snapshot_id"]: r for r in done.checks.collect()}
+    assert checks[1]["publish"] and checks[1]["refused"] is None
+    assert not checks[2]["publish"] and checks[2]["refused"] == "all_null:phone"
+    assert not checks[3]["publish"] and checks[3]["refused"] == "no_rows"
+    manifests = spark.read.parquet(done.manifest_path).collect()
+    assert [(m["snapshot_id"], m["source"]) for m in manifests] == [(1, "probe")]
+    assert manifests[0]["path"] == f"{done.raw_path}/snapshot_id=1"
+    assert sorted(r["name"] for r in spark.read.parquet(manifests[0]["path"]).collect()) == ["A", "B"]
