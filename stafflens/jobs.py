@@ -42,13 +42,17 @@ def _snapshots(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame
 
 # ---- ingest routes -------------------------------------------------------
 
-def ingest_directory_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_directory_pages(spark: SparkSession, base_dir: str,
+                           strict: bool = False) -> DataFrame:
     """Raw listing rows of every page's employees array, published.
 
     Pages that are not 'ok' are written to a quarantine table with their
     status; the rows are written as a new version partitioned by snapshot;
     snapshots without rows or with an all-null required column get no
     manifest. Returns the written rows.
+
+    With ``strict``, any page that is not 'ok' stops the ingest before
+    anything is published, naming up to five such pages.
     """
     landed = read_table(spark, base_dir, "directory_pages")
     # Parsing the html is the costly step; it runs once, and the rows and the
@@ -56,6 +60,12 @@ def ingest_directory_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed_dir = new_run_dir(spark, "page-parse")
     pages.parse_pages(landed).drop("url").write.parquet(parsed_dir)
     parsed = spark.read.parquet(parsed_dir)
+    if strict:
+        bad = (parsed.where(F.col("status") != "ok").select("page_id", "status")
+               .limit(5).collect())
+        if bad:
+            listed = ", ".join(f"{r['page_id']} ({r['status']})" for r in bad)
+            raise ValueError(f"pages that cannot be extracted: {listed}")
     rows = pages.page_listings(parsed)
     quarantine = (parsed.where(F.col("status") != "ok")
                   .select("page_id", "snapshot_id", "status"))

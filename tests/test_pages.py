@@ -1,5 +1,6 @@
 import json
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,3 +104,17 @@ def test_odd_pages_offices(odd_pages):
     got = sorted(map(key, page_ops.extract_offices(odd_pages).collect()))
     assert got == sorted(map(key, brute.offices(pages)))
     assert ("7", "100", "0", "E") in got
+
+
+def test_strict_ingest_refuses_bad_pages(spark, odd_pages):
+    # The made-up pages above, landed in a fresh folder with no manifests.
+    landing = tempfile.mkdtemp(prefix="stafflens-pages-", dir=os.environ.get("TMPDIR", "/tmp"))
+    odd_pages.write.parquet(f"{landing}/directory_pages.parquet")
+    spark.createDataFrame([], "snapshot_id bigint, source string, path string, "
+                              "run_ts timestamp, arrived_at timestamp"
+                          ).write.parquet(f"{landing}/snapshot_manifests.parquet")
+    with pytest.raises(ValueError, match="cannot be extracted"):
+        jobs.ingest_directory_pages(spark, landing, strict=True)
+    lenient = jobs.ingest_directory_pages(spark, landing)
+    pages = [dict(page_id=p, snapshot_id=100, status_code=c, html=h) for p, c, h in ODD_PAGES]
+    assert sorted(map(key, lenient.collect())) == sorted(map(key, brute.page_listings(pages)))
