@@ -114,6 +114,12 @@ def dashboard_kpis(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max("transformed_at").alias("data_refreshed_at"))
 
 
+def by_headcount(mart: DataFrame, key: str) -> DataFrame:
+    """A headcount mart read largest group first, ties by ``key`` ascending
+    with nulls last, so the order is the same on every read."""
+    return mart.orderBy(F.desc("employee_count"), F.col(key).asc_nulls_last())
+
+
 def top_k(df: DataFrame, key: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows of largest ``employee_count`` (per ``by`` group); ties
     broken by ``key`` ascending, nulls last, so the cut is deterministic.

@@ -176,3 +176,13 @@ def test_hot_key_and_hot_office(spark):
     assert same(built.collect(), want)
     assert same(models.headcount_by_office(built, ("snapshot_id",)).collect(),
                 brute.by_office(want))
+
+
+def test_marts_read_in_headcount_order(spark):
+    # Made-up mart rows for the test, with ties and a null office.
+    mart = spark.createDataFrame([("B", 2), ("A", 2), (None, 2), ("C", 5), ("D", 1)],
+                                 "office string, employee_count long")
+    got = [tuple(r) for r in models.by_headcount(mart, "office").collect()]
+    assert got == [("C", 5), ("A", 2), ("B", 2), (None, 2), ("D", 1)]
+    top = [tuple(r) for r in models.top_offices(mart, 3).collect()]
+    assert top == [("C", 5), ("A", 2), ("B", 2)]
