@@ -329,3 +329,27 @@ def top(mart, k):
         ranked = sorted(rs, key=lambda r: (-r[2], _nulls_last(r[1])))[:k]
         out += [(s, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
     return out
+
+
+def schema_paths(lines):
+    """{field path: [records carrying it, JSON null values]} of the person
+    records (objects of object lines and of array lines), nested objects
+    walked with dotted paths."""
+    counts = {}
+
+    def walk(obj, parent):
+        for k, v in obj.items():
+            path = f"{parent}.{k}" if parent else k
+            seen = counts.setdefault(path, [0, 0])
+            seen[0] += 1
+            seen[1] += v is None
+            if isinstance(v, dict):
+                walk(v, path)
+
+    for line in {(r["snapshot_id"], r["line_no"]): r for r in lines}.values():
+        kind, value = json_line(line["body"])
+        records = [value] if kind == "object" else \
+            [v for v in value if isinstance(v, dict)] if kind == "array" else []
+        for record in records:
+            walk(record, "")
+    return counts

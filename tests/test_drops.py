@@ -111,3 +111,13 @@ def test_odd_csv_files(spark):
     assert (1, 3, 'Bob "B"', "Aide", "East", "2 Line\nTwo", "555") in good
     assert (1, 7, "Cy", "Aide", "East", None, None) in good
     assert (3, 2, " Kim ", None, "West", "a\\b", "\\1") in good
+
+
+def test_json_schema_inference(spark, table_dir):
+    want = brute.schema_paths(rows(table_dir, "record_json"))
+    got = jobs.json_schema_inference(spark, table_dir)
+    assert got.columns == ["path", "json_type", "records", "null_values"]
+    found = {r["path"]: r for r in got.collect()}
+    assert {p: [r["records"], r["null_values"]] for p, r in found.items()} == want
+    assert "STRING" in found["name"]["json_type"]
+    assert found["worksFor"]["json_type"].startswith("OBJECT")
