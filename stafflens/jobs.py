@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafflens.operators.quality import quality_report
-from stafflens.plans import models
+from stafflens.plans import catalog, models
 from stafflens.plans.load import build_models, publish_snapshots, refresh
 from stafflens.plans.raw import current_listings, stored_listings
 from stafflens.plans.snapshots import current_snapshot as pick_current
@@ -253,6 +253,22 @@ def model_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_report(stored, by=("snapshot_id",))
 
 
+def headcount_by_office_kind(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offices and employees per snapshot and catalog office kind; offices
+    missing from the catalog count under a null kind."""
+    offices = catalog.current_catalog(read_table(spark, base_dir, "offices"))
+    by_office = _snapshot_models(spark, base_dir)["mart_headcount_by_office"]
+    return catalog.headcount_by_office_kind(by_office, offices, by=("snapshot_id",))
+
+
+def unmatched_offices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot, the listing offices the catalog does not name, with
+    their employee counts: the spellings a catalog update should cover."""
+    offices = catalog.current_catalog(read_table(spark, base_dir, "offices"))
+    by_office = _snapshot_models(spark, base_dir)["mart_headcount_by_office"]
+    return catalog.unmatched_offices(by_office, offices, by=("snapshot_id",))
+
+
 # ---- the phone rule as the models were first written ---------------------
 # Removing only the first non-digit of a phone (a regex replace without the
 # global flag) changes which listings are valid and how they dedupe; these

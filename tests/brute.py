@@ -353,3 +353,25 @@ def schema_paths(lines):
         for record in records:
             walk(record, "")
     return counts
+
+
+def catalog(offices):
+    """{name: catalog row} keeping the latest update, then the larger id."""
+    best = {}
+    for o in offices:
+        if o["name"] is None:
+            continue
+        rank = (o["updated_at"] is not None, o["updated_at"] or 0, o["office_id"])
+        if o["name"] not in best or rank > best[o["name"]][0]:
+            best[o["name"]] = (rank, o)
+    return {name: v[1] for name, v in best.items()}
+
+
+def by_office_kind(office_mart, names):
+    out = {}
+    for s, office, count, *_ in office_mart:
+        kind = names[office]["kind"] if office in names else None
+        seen = out.setdefault((s, kind), [0, 0])
+        seen[0] += 1
+        seen[1] += count
+    return [(s, k, n, c) for (s, k), (n, c) in out.items()]

@@ -186,3 +186,14 @@ def test_marts_read_in_headcount_order(spark):
     assert got == [("C", 5), ("A", 2), ("B", 2), (None, 2), ("D", 1)]
     top = [tuple(r) for r in models.top_offices(mart, 3).collect()]
     assert top == [("C", 5), ("A", 2), ("B", 2)]
+
+
+def test_office_catalog_reports(spark, table_dir, expected):
+    names = brute.catalog(pq.read_table(os.path.join(table_dir, "offices.parquet")).to_pylist())
+    kinds = jobs.headcount_by_office_kind(spark, table_dir)
+    assert kinds.columns == ["snapshot_id", "kind", "offices", "employee_count"]
+    assert same(kinds.collect(), brute.by_office_kind(expected["office"], names))
+    unmatched = jobs.unmatched_offices(spark, table_dir)
+    assert unmatched.columns == ["snapshot_id", "office", "employee_count"]
+    assert same(unmatched.collect(),
+                [(s, o, n) for s, o, n, *_ in expected["office"] if o not in names])
