@@ -25,6 +25,41 @@ _END_MARK_JSON = '"\\u0001stafflens:end-of-line\\u0001"'
 
 LINE_KINDS = ("blank", "invalid", "scalar", "object", "array")
 
+# The same two results stated in DuckDB SQL over a ``record_json`` view, as an
+# independent statement of the rules: blank lines give nothing, a line that is
+# one JSON object is record 0, the object elements of an array line are
+# records numbered by position, and every other line is quarantined.
+JSON_LISTINGS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT snapshot_id, line_no, body FROM record_json
+  WHERE NOT regexp_matches(body, '^[\s\p{Z}]*$') AND json_valid(body)
+), items AS (
+  SELECT snapshot_id, line_no, 0 AS item_pos, body::JSON AS item
+  FROM lines WHERE json_type(body::JSON) = 'OBJECT'
+  UNION ALL
+  SELECT snapshot_id, line_no, i AS item_pos, json_extract(body, '$[' || i || ']') AS item
+  FROM (SELECT snapshot_id, line_no, body,
+               unnest(range(json_array_length(body::JSON)::BIGINT)) AS i
+        FROM lines WHERE json_type(body::JSON) = 'ARRAY')
+)
+SELECT snapshot_id, line_no, CAST(item_pos AS INTEGER) AS item_pos,
+       json_extract_string(item, '$.name') AS name,
+       json_extract_string(item, '$.jobTitle') AS title,
+       json_extract_string(item, '$.worksFor.name') AS office,
+       json_extract_string(item, '$.address.streetAddress') AS address,
+       json_extract_string(item, '$.telephone') AS phone
+FROM items WHERE json_type(item) = 'OBJECT'
+"""
+
+JSON_ERRORS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT snapshot_id, line_no, body FROM record_json
+  WHERE NOT regexp_matches(body, '^[\s\p{Z}]*$')
+)
+SELECT snapshot_id, line_no, body FROM lines
+WHERE NOT json_valid(body) OR json_type(body::JSON) NOT IN ('OBJECT', 'ARRAY')
+"""
+
 
 def line_kind(body: Column) -> Column:
     """'blank', 'invalid', 'scalar', 'object' or 'array' for one line."""

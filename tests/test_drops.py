@@ -1,5 +1,6 @@
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 
 from stafflens import jobs
@@ -29,6 +30,19 @@ def test_json_parse_errors(spark, table_dir):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def duck(table_dir, sql):
+    con = duckdb.connect()
+    con.register("record_json", pq.read_table(os.path.join(table_dir, "record_json.parquet")))
+    return con.execute(sql).fetchall()
+
+
+def test_json_drop_matches_duckdb(spark, table_dir):
+    got = jobs.ingest_json_drop(spark, table_dir).collect()
+    assert sorted(map(key, got)) == sorted(map(key, duck(table_dir, json_drop.JSON_LISTINGS_SQL)))
+    errors = jobs.json_parse_errors(spark, table_dir).collect()
+    assert sorted(tuple(r) for r in errors) == sorted(duck(table_dir, json_drop.JSON_ERRORS_SQL))
+
+
 def test_ingest_csv_drop(spark, table_dir):
     lines = [(r["snapshot_id"], r["line_no"], r["line"]) for r in rows(table_dir, "csv_lines")]
     good, _ = brute.csv_records(lines)
