@@ -14,18 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafflens.operators.quality import quality_report
-from stafflens.plans import catalog, models
-from stafflens.plans.load import build_models, publish_snapshots, refresh
-from stafflens.plans.raw import current_listings, stored_listings
-from stafflens.plans.snapshots import current_snapshot as pick_current
-from stafflens.plans.snapshots import late_manifests as find_late
-from stafflens.plans.snapshots import snapshot_run_times
-from stafflens.session import new_run_dir
-from stafflens.sources import csv_drop, json_drop, pages
-from stafflens.sources.tables import read_table, table_path
-from stafflens.streaming import pages as page_stream
-from stafflens.streaming import refresh as refresh_stream
+from rollbook.operators.quality import quality_report
+from rollbook.plans import catalog, models
+from rollbook.plans.load import build_models, publish_snapshots, refresh
+from rollbook.plans.raw import current_listings, stored_listings
+from rollbook.plans.snapshots import current_snapshot as pick_current
+from rollbook.plans.snapshots import late_manifests as find_late
+from rollbook.plans.snapshots import snapshot_run_times
+from rollbook.session import new_run_dir
+from rollbook.sources import csv_drop, json_drop, pages
+from rollbook.sources.tables import read_table, table_path
+from rollbook.streaming import pages as page_stream
+from rollbook.streaming import refresh as refresh_stream
 
 PAGE_LISTING_COLUMNS = ("snapshot_id", "page_id", "record_pos", "name", "title", "office",
                         "address", "phone")

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stafflens.operators.dedupe import keep_latest
+from rollbook.operators.dedupe import keep_latest
 
 CATALOG_COLUMNS = ("name", "office_id", "kind", "building", "room", "phone")
 

@@ -19,8 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafflens.plans import models
-from stafflens.plans.publish import (new_version, point_view, publish_tables, warehouse,
+from rollbook.plans import models
+from rollbook.plans.publish import (new_version, point_view, publish_tables, warehouse,
                                      snapshot_manifest, write_version)
 
 REQUIRED_RAW = ("name", "title", "office", "phone")

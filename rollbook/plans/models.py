@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stafflens.functions.text import clean_phone, clean_text
-from stafflens.operators.dedupe import keep_latest
+from rollbook.functions.text import clean_phone, clean_text
+from rollbook.operators.dedupe import keep_latest
 
 STG_COLUMNS = ("employee_name", "job_title", "office", "address", "phone_digits",
                "transformed_at")

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafflens.session import scratch_root
+from rollbook.session import scratch_root
 
 LAYERS = ("raw", "staging", "mart")
 
@@ -34,7 +34,7 @@ def layer_name(layer: str | None, default: str = "default") -> str:
 
 
 def warehouse(spark: SparkSession) -> str:
-    return f"{scratch_root(spark)}/stafflens/warehouse"
+    return f"{scratch_root(spark)}/rollbook/warehouse"
 
 
 def ensure_layer(spark: SparkSession, layer: str) -> str:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafflens.plans.snapshots import current_snapshot
-from stafflens.session import new_run_dir
-from stafflens.sources.csv_drop import ingest_csv_lines
-from stafflens.sources.json_drop import ingest_json_lines
-from stafflens.sources.pages import ingest_pages
-from stafflens.sources.tables import read_table
+from rollbook.plans.snapshots import current_snapshot
+from rollbook.session import new_run_dir
+from rollbook.sources.csv_drop import ingest_csv_lines
+from rollbook.sources.json_drop import ingest_json_lines
+from rollbook.sources.pages import ingest_pages
+from rollbook.sources.tables import read_table
 
 RAW_COLUMNS = ("snapshot_id", "name", "title", "office", "address", "phone", "listed_at")
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "stafflens",
+def build_session(master: str | None = None, app_name: str = "rollbook",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
@@ -48,7 +48,7 @@ def scratch_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="stafflens-")
+        root = tempfile.mkdtemp(prefix="rollbook-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -57,4 +57,4 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder under the scratch root that no earlier run has used."""
-    return f"{scratch_root(spark)}/stafflens/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{scratch_root(spark)}/rollbook/{label}-{uuid.uuid4().hex[:12]}"

@@ -5,7 +5,7 @@ line is the header ``name,title,office,address,phone``. A field that starts
 with a double quote is quoted: it may hold commas, doubled quotes and line
 breaks, and ends at a lone quote. Because a quoted line break carries a
 record onto the next line, whether a line starts a record depends on every
-line before it; ``stafflens.operators.scan`` works that out in parallel from
+line before it; ``rollbook.operators.scan`` works that out in parallel from
 two per-line regular expressions, without sorting a file in one task.
 
 Records on a single line, nearly all of them, are parsed where they are.
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafflens.operators.scan import DEFAULT_BLOCK, scan_records
-from stafflens.session import new_run_dir
+from rollbook.operators.scan import DEFAULT_BLOCK, scan_records
+from rollbook.session import new_run_dir
 
 HEADER = "name,title,office,address,phone"
 COLUMNS = ("name", "title", "office", "address", "phone")

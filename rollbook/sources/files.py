@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stafflens.functions.embedded import JSON_OPTIONS, PERSON, listing_fields
+from rollbook.functions.embedded import JSON_OPTIONS, PERSON, listing_fields
 
 RAW_CSV = T.StructType([T.StructField(c, T.StringType())
                         for c in ("name", "title", "office", "address", "phone")])
@@ -37,7 +37,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's CSV reader with quoted line breaks (``multiLine``); malformed
     records are dropped. For the drop files' own rules and a quarantine, use
-    ``stafflens.sources.csv_drop`` on the files' lines instead.
+    ``rollbook.sources.csv_drop`` on the files' lines instead.
     """
     return (spark.read.schema(RAW_CSV)
             .options(header=True, multiLine=True, quote='"', escape='"', mode="DROPMALFORMED",

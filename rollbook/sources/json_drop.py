@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stafflens.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields
-from stafflens.session import scratch_root
+from rollbook.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields
+from rollbook.session import scratch_root
 
 # from_json reads the first JSON value of its input and ignores the rest, so a
 # line is wrapped as "[<line>\n,<end mark>]": only a line holding exactly one
 # value parses to a two-element array that ends with the end mark. The line
 # break before the comma keeps an unterminated string from reaching it.
-END_MARK = "\u0001stafflens:end-of-line\u0001"
-_END_MARK_JSON = '"\\u0001stafflens:end-of-line\\u0001"'
+END_MARK = "\u0001rollbook:end-of-line\u0001"
+_END_MARK_JSON = '"\\u0001rollbook:end-of-line\\u0001"'
 
 LINE_KINDS = ("blank", "invalid", "scalar", "object", "array")
 

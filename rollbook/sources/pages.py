@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stafflens.functions.embedded import (JSON_OPTIONS, OFFICE, PERSON, TEXT_ARRAY,
+from rollbook.functions.embedded import (JSON_OPTIONS, OFFICE, PERSON, TEXT_ARRAY,
                                           array_start, listing_fields, parse_array,
                                           payload)
 

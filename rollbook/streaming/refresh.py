@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stafflens.plans.load import refresh
-from stafflens.plans.raw import snapshot_listings
-from stafflens.plans.snapshots import current_snapshot
-from stafflens.sources.tables import SNAPSHOT_MANIFESTS, table_path
-from stafflens.streaming.pages import stream_path
+from rollbook.plans.load import refresh
+from rollbook.plans.raw import snapshot_listings
+from rollbook.plans.snapshots import current_snapshot
+from rollbook.sources.tables import SNAPSHOT_MANIFESTS, table_path
+from rollbook.streaming.pages import stream_path
 
 PUBLISHED_SCHEMA = ("snapshot_id bigint, source string, run_ts timestamp, version string, "
                     "dim_path string, kpis_path string, batch_id bigint")

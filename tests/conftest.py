@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="stafflens-tests-")
-    session = (SparkSession.builder.master("local[*]").appName("stafflens-tests")
+    scratch = tempfile.mkdtemp(prefix="rollbook-tests-")
+    session = (SparkSession.builder.master("local[*]").appName("rollbook-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

@@ -3,8 +3,8 @@ import os
 import duckdb
 import pyarrow.parquet as pq
 
-from stafflens import jobs
-from stafflens.sources import csv_drop, json_drop
+from rollbook import jobs
+from rollbook.sources import csv_drop, json_drop
 from tests import brute
 
 

@@ -7,16 +7,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stafflens.plans.load import publish_snapshots
-from stafflens.plans.publish import publish_tables
-from stafflens.sources.files import read_csv_records, read_json_records
-from stafflens.sources.tables import read_table
+from rollbook.plans.load import publish_snapshots
+from rollbook.plans.publish import publish_tables
+from rollbook.sources.files import read_csv_records, read_json_records
+from rollbook.sources.tables import read_table
 
 FIELDS = ["name", "title", "office", "address", "phone"]
 
 
 def fresh_dir():
-    return tempfile.mkdtemp(prefix="stafflens-files-", dir=os.environ.get("TMPDIR", "/tmp"))
+    return tempfile.mkdtemp(prefix="rollbook-files-", dir=os.environ.get("TMPDIR", "/tmp"))
 
 
 def rows(df):

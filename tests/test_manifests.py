@@ -4,8 +4,8 @@ import os
 import duckdb
 import pyarrow.parquet as pq
 
-from stafflens import jobs
-from stafflens.plans import snapshots
+from rollbook import jobs
+from rollbook.plans import snapshots
 
 
 def duck(table_dir, sql):

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stafflens import jobs
-from stafflens.operators.quality import quality_report
-from stafflens.plans import models
+from rollbook import jobs
+from rollbook.operators.quality import quality_report
+from rollbook.plans import models
 from tests import brute
 
 TABLES = ("staff_records", "directory_pages", "record_json", "csv_lines", "snapshot_manifests")

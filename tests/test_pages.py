@@ -5,8 +5,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from stafflens import jobs
-from stafflens.sources import pages as page_ops
+from rollbook import jobs
+from rollbook.sources import pages as page_ops
 from tests import brute
 
 
@@ -108,7 +108,7 @@ def test_odd_pages_offices(odd_pages):
 
 def test_strict_ingest_refuses_bad_pages(spark, odd_pages):
     # The made-up pages above, landed in a fresh folder with no manifests.
-    landing = tempfile.mkdtemp(prefix="stafflens-pages-", dir=os.environ.get("TMPDIR", "/tmp"))
+    landing = tempfile.mkdtemp(prefix="rollbook-pages-", dir=os.environ.get("TMPDIR", "/tmp"))
     odd_pages.write.parquet(f"{landing}/directory_pages.parquet")
     spark.createDataFrame([], "snapshot_id bigint, source string, path string, "
                               "run_ts timestamp, arrived_at timestamp"

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from stafflens import jobs
-from stafflens.sources.tables import read_table
-from stafflens.streaming import pages as page_stream
-from stafflens.streaming import refresh as refresh_stream
+from rollbook import jobs
+from rollbook.sources.tables import read_table
+from rollbook.streaming import pages as page_stream
+from rollbook.streaming import refresh as refresh_stream
 
 
 def land(pages, folder, parity):
