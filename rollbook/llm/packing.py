@@ -19,6 +19,7 @@ repeated or null ids are packed row by row; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from zlib import crc32
 
@@ -29,27 +30,28 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.memo import BARE_UNITS, UnitMemo, in_groups
 from rollbook.llm.store import read_corpus, stored
+from rollbook.llm.word_bpe import WordBpe
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 DIMENSIONS = 4
+UNUSUAL = re.compile("[\x1c-\x1f\u0250-\U0010ffff]|<\\|")
 BITS = 8  # of each dimension; the key has DIMENSIONS * BITS
 
 
 @lru_cache(maxsize=2)
 def _memo(path: str) -> UnitMemo:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-    from tokenizers import Tokenizer
+    return UnitMemo(WordBpe(path).encode)
 
-    tokenizer = Tokenizer.from_file(path)
 
-    def encode(units: list[str]):
-        for at in range(0, len(units), 2000):
-            for encoding in tokenizer.encode_batch_fast(units[at:at + 2000], add_special_tokens=False):
-                yield np.array(encoding.ids, dtype="<u4").tobytes()
+def _words(text: str) -> list[str]:
+    """The text's units. Lower case is all the tokenizer sees, and fewer units are new in it.
 
-    return UnitMemo(encode)
+    Not every text may be lowered first: combining characters compose differently then, and
+    special strings are told by their case. A few control characters split texts in Python only.
+    """
+    return BARE_UNITS.findall(text) if UNUSUAL.search(text) else text.lower().split()
 
 
 @lru_cache(maxsize=1)
@@ -106,7 +108,7 @@ def _tokenized(path: str):
         keys, lengths, ids = [], [], []
         for group in in_groups(texts):
             encoded = [b"".join(v) + end for v in _memo(path).values(
-                [BARE_UNITS.findall(t) for t in group])]
+                [_words(t) for t in group])]
             sizes = np.array([len(e) // 4 for e in encoded], dtype=np.int64)
             keys.append(curve_keys(np.frombuffer(b"".join(encoded), dtype="<u4"), sizes))
             lengths.append(sizes)

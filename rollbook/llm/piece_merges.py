@@ -1,14 +1,8 @@
 """SentencePiece BPE encoding by vectorised merge rounds.
 
-All words to encode are laid end to end in one flat numpy array of symbols. In
-each round every word finds its best-ranked neighbouring pair (a segmented
-minimum), all words merge their leftmost such pairs at once, and the array is
-compacted. Rounds go on until no word has a pair left.
-
-The library merges one pair at a time. Merging every occurrence of a pair in
-one round gives the same pieces only if the new piece cannot form a
-better-ranked pair with a neighbour; for pieces where the vocabulary allows
-that, only the leftmost occurrence in the word is merged per round.
+A text is cut into words that no piece spans. Words not met before are merged
+together in flat arrays (see ``merge_rounds``); the ids of a text are those of
+its words in order.
 
 Characters that no piece covers become byte pieces, as the library writes them.
 
@@ -29,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.memo import UnitMemo, in_groups
+from rollbook.llm.merge_rounds import MergeTable
 from rollbook.llm.store import read_corpus
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
-NO_RANK = np.iinfo(np.int32).max
 
 
 class PieceEncoder:
@@ -63,72 +57,17 @@ class PieceEncoder:
         for symbol, i in symbols.items():
             if len(symbol) == 1:
                 self.of_char[ord(symbol)] = i
-        self.width = max(symbols.values()) + 1
-
         order = sorted(pieces, key=lambda p: (-sp.get_score(pieces[p]), pieces[p]))
-        self.piece_of_rank = np.array([pieces[p] for p in order], dtype=np.int32)
-        pairs = [(symbols[p[:cut]] * self.width + symbols[p[cut:]], rank)
-                 for rank, p in enumerate(order) for cut in range(1, len(p))
-                 if p[:cut] in symbols and p[cut:] in symbols]
-        pairs.sort()
-        self.pair_keys = np.array([k for k, _ in pairs], dtype=np.int64)
-        self.pair_ranks = np.array([r for _, r in pairs], dtype=np.int32)
-        # The best rank a pair with this piece can have, by the piece's own rank.
-        best = np.full(self.width, NO_RANK, dtype=np.int32)
-        np.minimum.at(best, self.pair_keys // self.width, self.pair_ranks)
-        np.minimum.at(best, self.pair_keys % self.width, self.pair_ranks)
-        self.all_at_once = best[self.piece_of_rank] > np.arange(len(order))
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) * self.width + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        known = (self.pair_keys[at] == keys) & (left >= 0) & (right >= 0)
-        return np.where(known, self.pair_ranks[at], NO_RANK)
+        self.table = MergeTable(
+            ((symbols[p[:cut]], symbols[p[cut:]], rank) for rank, p in enumerate(order)
+             for cut in range(1, len(p)) if p[:cut] in symbols and p[cut:] in symbols),
+            [pieces[p] for p in order], max(symbols.values()) + 1)
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each (non-empty) word."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")
-        symbol = self.of_char[chars]
-        word = np.repeat(np.arange(len(words)), lengths)
-        at = np.arange(len(chars))  # first character of each symbol
-        done = []  # (word, position, symbol) of finished words
-        same = word[1:] == word[:-1]
-        rank = np.full(len(symbol), NO_RANK, dtype=np.int32)  # of the pair (i, i + 1)
-        rank[:-1][same] = self._ranks(symbol[:-1][same], symbol[1:][same])
-        while len(symbol):
-            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            sizes = np.diff(np.r_[starts, len(word)])
-            best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
-            finished = best == NO_RANK
-            if finished.any():
-                done.append((word[finished], at[finished], symbol[finished]))
-                live = ~finished
-                word, at, symbol, rank, best = (a[live] for a in (word, at, symbol, rank, best))
-                if not len(symbol):
-                    break
-            hits = np.flatnonzero(rank == best)
-            # Overlapping hits are neighbours; every second one of a run can merge.
-            run = np.r_[True, np.diff(hits) != 1]
-            first_of_run = np.maximum.accumulate(np.where(run, np.arange(len(hits)), 0))
-            take = (np.arange(len(hits)) - first_of_run) % 2 == 0
-            leftmost = np.r_[True, word[hits[1:]] != word[hits[:-1]]]
-            hits = hits[leftmost | (take & self.all_at_once[rank[hits]])]
-            symbol[hits] = self.piece_of_rank[rank[hits]]
-            stay = np.ones(len(symbol), dtype=bool)
-            stay[hits + 1] = False
-            moved = np.cumsum(stay) - 1
-            word, at, symbol, rank = word[stay], at[stay], symbol[stay], rank[stay]
-            # Only pairs beside a merged symbol have changed.
-            hits = moved[hits]
-            changed = np.unique(np.r_[hits, hits[hits > 0] - 1])
-            rank[changed] = NO_RANK
-            changed = changed[changed < len(word) - 1]
-            changed = changed[word[changed] == word[changed + 1]]
-            rank[changed] = self._ranks(symbol[changed], symbol[changed + 1])
-        word, at, symbol = (np.concatenate(parts) for parts in zip(*done, strict=True))
-        order = np.argsort(at, kind="stable")
-        word, at, symbol = word[order], at[order], symbol[order]
+        word, at, symbol = self.table.merge(self.of_char[chars], lengths)
         plain = (symbol >= 0) & (symbol < self.n_pieces)
         if not plain.all():
             word, symbol = self._with_bytes(word, symbol, chars[at], plain)

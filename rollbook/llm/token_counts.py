@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.memo import SPACED_UNITS, UnitMemo, in_groups
 from rollbook.llm.store import read_corpus, stored
+from rollbook.llm.word_bpe import WordBpe
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 512
@@ -38,17 +39,8 @@ OVERLAP_CHARS = 512
 
 @lru_cache(maxsize=2)
 def _memo(path: str) -> UnitMemo:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-
-    def counts(units: list[str]):
-        for at in range(0, len(units), 2000):
-            for encoding in tokenizer.encode_batch_fast(units[at:at + 2000], add_special_tokens=False):
-                yield len(encoding)
-
-    return UnitMemo(counts)
+    bpe = WordBpe(path)
+    return UnitMemo(lambda units: (len(ids) // 4 for ids in bpe.encode(units)))
 
 
 def _text_counter(path: str):
