@@ -165,7 +165,8 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS)
                     _tokenized(tokenizer_path)(F.coalesce("text", F.lit(""))).alias("t"))
         .select("doc_id", "row", "t.*"), "tokens")
     starts = _stream_starts(tokens.select("row", "curve", "doc_tokens"))
-    return (tokens.join(starts, "row")
+    # Both sides grow with the corpus, so neither is broadcast.
+    return (tokens.join(starts.hint("merge"), "row")
             .select("doc_id", "doc_tokens", F.explode(_cut(length)("ids", "position")).alias("p"))
             .select("doc_id", "p.start", "p.length", "p.ids_crc32", "doc_tokens",
                     "p.sequence_id", "p.offset"))
