@@ -26,6 +26,10 @@ JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
+    # A standard decoder sets no limits; the parser's own would refuse valid input.
+    "maxNestingDepth": "2147483647",
+    "maxNumLen": "2147483647",
 }
 
 # The fields of a person record that a listing keeps. Names are
@@ -66,16 +70,31 @@ def payload(html: Column, start: Column) -> Column:
 def parse_array(text: Column, element: T.DataType) -> Column:
     """Parse a JSON array of ``element``; null if the text is not a JSON array.
 
+    Only JSON objects become records; any other element is a null record.
     When some element does not fit ``element`` (a number in an array of
-    objects, say) the array is read again as JSON texts and each element is
-    parsed on its own, so a valid array is never taken for a malformed one.
+    objects, say) each one is parsed on its own, so a valid array is never
+    taken for a malformed one.
     """
     first = F.from_json(text, T.ArrayType(element), JSON_OPTIONS)
-    if isinstance(element, T.StringType):
-        return first
-    fallback = F.transform(F.from_json(text, TEXT_ARRAY, JSON_OPTIONS),
-                           lambda e: F.from_json(e, element, JSON_OPTIONS))
-    return F.when(first.isNull() & text.isNotNull(), fallback).otherwise(first)
+    return F.when(first.isNull() & text.isNotNull(), parse_objects(text, element)).otherwise(first)
+
+
+def parse_objects(text: Column, element: T.DataType) -> Column:
+    """The array's elements, each parsed on its own; null for those that are not objects.
+
+    Variants tell an object from a string that holds one. They refuse a whole
+    array in which an object repeats a key; there the element's text decides.
+    """
+    kinds = F.transform(F.from_json(text, T.ArrayType(T.VariantType()), JSON_OPTIONS),
+                        lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    return F.transform(F.from_json(text, TEXT_ARRAY, JSON_OPTIONS), lambda e, i: F.when(
+        F.coalesce(F.get(kinds, i), e.startswith("{")), F.from_json(e, element, JSON_OPTIONS)))
+
+
+def plain_digits(value: Column) -> Column:
+    """A JSON number that was read in scientific notation, written out in full."""
+    full = F.rtrim(F.rtrim(value.try_cast("decimal(38,10)").cast("string"), F.lit("0")), F.lit("."))
+    return F.when(value.rlike(r"^-?[0-9]\.[0-9]+E[0-9]+$"), F.coalesce(full, value)).otherwise(value)
 
 
 def listing_fields(person: Column) -> list[Column]:
@@ -85,5 +104,5 @@ def listing_fields(person: Column) -> list[Column]:
         person["jobTitle"].alias("title"),
         person["worksFor"]["name"].alias("office"),
         person["address"]["streetAddress"].alias("address"),
-        person["telephone"].alias("phone"),
+        plain_digits(person["telephone"]).alias("phone"),
     ]

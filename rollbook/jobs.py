@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.quality import quality_report
 from rollbook.plans import catalog, models
-from rollbook.plans.load import build_models, publish_snapshots, refresh
+from rollbook.plans.load import SnapshotRefused, build_models, publish_snapshots, refresh
 from rollbook.plans.raw import current_listings, stored_listings
 from rollbook.plans.snapshots import current_snapshot as pick_current
 from rollbook.plans.snapshots import late_manifests as find_late
@@ -314,11 +314,15 @@ def refresh_current_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
     One row per published model: its name, version, path and row count,
     counted from the written copy. All tables are written before any view
-    moves, so readers see either the previous refresh or this one.
+    moves. A snapshot that would empty the marts publishes nothing, and the
+    result has no rows.
     """
     current, raw = current_listings(spark, base_dir)
     run_ts = current["run_ts"] if current is not None else None
-    done = refresh(raw, F.lit(run_ts).cast("timestamp"))
+    try:
+        done = refresh(raw, F.lit(run_ts).cast("timestamp"))
+    except SnapshotRefused:
+        return spark.createDataFrame([], "model string, version string, path string, rows bigint")
     parts = [done.tables[name].agg(F.count("*").alias("rows")).select(
                  F.lit(name).alias("model"), F.lit(done.version).alias("version"),
                  F.lit(path).alias("path"), "rows")

@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_violations(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose ``col`` is null."""
-    return df.where(F.col(col).isNull())
-
-
 def unique_violations(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Values of ``col`` found more than once (within each ``by`` group), with
     ``occurrences``. Nulls are not values, so repeated nulls are not reported."""

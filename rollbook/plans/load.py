@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.plans import models
-from rollbook.plans.publish import (new_version, point_view, publish_tables, warehouse,
+from rollbook.plans.publish import (new_version, point_view, warehouse,
                                      snapshot_manifest, write_version)
 
 REQUIRED_RAW = ("name", "title", "office", "phone")
 
 
+class SnapshotRefused(ValueError):
+    """The snapshot would empty the marts, so nothing was published."""
+
+
 @dataclass
 class Refresh:
     """The stored models of one refresh, by name, and where they were written."""
@@ -55,26 +59,28 @@ def build_models(raw: DataFrame, run_ts: Column | str | dt.datetime,
 
 def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str = "digits",
             version: str | None = None) -> Refresh:
-    """Build and publish all models of one snapshot, all or nothing.
+    """Build and publish all models of one snapshot, or nothing.
 
     The dimension is written first and the marts are aggregated from the
-    written copy. Views move only after every table is written.
+    written copy. A snapshot without a single valid employee (no rows, or a
+    required column that is null throughout) raises ``SnapshotRefused`` and
+    the published models stay. Views move only after every table is written,
+    the dimension's first; each view switches on its own.
     """
     spark = raw.sparkSession
     version = version or new_version()
     built = build_models(raw, run_ts, phone_mode)
     dim_path = write_version(built["dim_employees"], "mart", "dim_employees", version)
-    dim = spark.read.parquet(dim_path)
-    marts = {
-        "mart_headcount_by_office": ("mart", models.headcount_by_office(dim)),
-        "mart_headcount_by_title": ("mart", models.headcount_by_title(dim)),
-        "mart_dashboard_kpis": ("mart", models.dashboard_kpis(dim)),
-    }
-    paths = publish_tables(marts, version)
-    paths["dim_employees"] = dim_path
-    point_view(spark, "mart", "dim_employees", dim_path)
-    point_view(spark, "mart", "employees_deduped", dim_path)
-    paths["employees_deduped"] = dim_path
+    dim = spark.read.schema(built["dim_employees"].schema).parquet(dim_path)
+    if dim.isEmpty():
+        raise SnapshotRefused("the snapshot has no valid employee")
+    paths = {"dim_employees": dim_path, "employees_deduped": dim_path}
+    for name, mart in (("mart_headcount_by_office", models.headcount_by_office(dim)),
+                       ("mart_headcount_by_title", models.headcount_by_title(dim)),
+                       ("mart_dashboard_kpis", models.dashboard_kpis(dim))):
+        paths[name] = write_version(mart, "mart", name, version)
+    for name, path in paths.items():
+        point_view(spark, "mart", name, path)
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     return Refresh(tables, paths, version)
 

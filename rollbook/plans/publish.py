@@ -86,16 +86,6 @@ def publish_tables(tables: Mapping[str, tuple[str, DataFrame]], version: str | N
     return paths
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query without storing rows (evaluated on every read)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
-def read_version(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def snapshot_manifest(snapshot_ids: DataFrame, source: str, path: str) -> DataFrame:
     """Manifest rows for snapshots whose raw rows are written at ``path``.
 

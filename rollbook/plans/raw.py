@@ -8,11 +8,12 @@ the listing was seen when the route records one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.plans.snapshots import current_snapshot
-from rollbook.session import new_run_dir
+from rollbook.session import new_run_dir, scratch_root
 from rollbook.sources.csv_drop import ingest_csv_lines
 from rollbook.sources.json_drop import ingest_json_lines
 from rollbook.sources.pages import ingest_pages
@@ -60,19 +61,37 @@ def all_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def _landed_files(spark: SparkSession, base_dir: str) -> str:
+    """A fingerprint of the landing tables' files: it changes when any file does."""
+    found = None
+    for name in ("staff_records", "directory_pages", "record_json", "csv_lines"):
+        files = read_table(spark, base_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found = files if found is None else found.union(files)
+    total = F.sum(F.xxhash64(*found.columns).cast("decimal(38,0)"))
+    return found.agg(F.sha2(F.concat_ws(":", F.count("*"), total), 256)).first()[0]
+
+
 def stored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``all_listings`` written once under the shared scratch folder, read back.
+    """``all_listings``, parsed and written once for each state of the landing tables.
 
-    The models filter listings on cleaned fields; left lazy, Spark pushes that
-    filter into every route and evaluates the page, JSON and CSV extraction
-    once for the filter and again for the projection. Writing the parsed rows
-    first runs each extraction exactly once, and cuts the lineage so a lost
-    executor re-reads stored rows instead of re-parsing landing tables.
+    All models and reports read the same copy under the shared scratch folder
+    until a landing file is added or changed. Stored rows also run each
+    extraction exactly once (left lazy, the models' filters would repeat it)
+    and cut the lineage, so a lost executor re-reads rows instead of parsing.
     """
+    index = f"{scratch_root(spark)}/rollbook/listings-index/{_landed_files(spark, base_dir)}"
+    try:
+        path = spark.read.parquet(index).first()["path"]
+        return spark.read.parquet(path).select(*RAW_COLUMNS)
+    except AnalysisException:
+        pass  # not stored yet, or cleaned away
     path = new_run_dir(spark, "listings")
     # Not partitioned by snapshot: the models read every snapshot, and one
     # file per task keeps the file count independent of the snapshot count.
     all_listings(spark, base_dir).write.parquet(path)
+    # Named only now, so an interrupted write is never read.
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(index)
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 

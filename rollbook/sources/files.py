@@ -18,9 +18,10 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | Non
 
     JSON Lines files split across tasks; ``multi_line=True`` reads files that
     each hold one JSON array (one task per file). ``schema=None`` infers the
-    nested schema instead of declaring it.
+    nested schema instead of declaring it. Text that is not JSON stops the read;
+    to set such lines aside instead, use ``rollbook.sources.json_drop`` on them.
     """
-    reader = spark.read.options(**JSON_OPTIONS).option("multiLine", multi_line)
+    reader = spark.read.options(**{**JSON_OPTIONS, "mode": "FAILFAST"}).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(path)
@@ -35,11 +36,11 @@ def _person(df: DataFrame):
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw listing rows from CSV files with the five-column header.
 
-    Spark's CSV reader with quoted line breaks (``multiLine``); malformed
-    records are dropped. For the drop files' own rules and a quarantine, use
+    Spark's CSV reader with quoted line breaks (``multiLine``). A malformed
+    record stops the read. For the drop files' own rules and a quarantine, use
     ``rollbook.sources.csv_drop`` on the files' lines instead.
     """
     return (spark.read.schema(RAW_CSV)
-            .options(header=True, multiLine=True, quote='"', escape='"', mode="DROPMALFORMED",
+            .options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST",
                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
             .csv(path))

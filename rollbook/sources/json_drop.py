@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rollbook.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields
+from rollbook.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields, parse_array
 from rollbook.session import scratch_root
 
 # from_json reads the first JSON value of its input and ignores the rest, so a
@@ -75,30 +74,12 @@ def line_kind(body: Column) -> Column:
             .otherwise("scalar"))
 
 
-def _variant_person(e: Column) -> Column:
-    return F.struct(
-        F.variant_get(e, "$.name", "string").alias("name"),
-        F.variant_get(e, "$.jobTitle", "string").alias("jobTitle"),
-        F.struct(F.variant_get(e, "$.worksFor.name", "string").alias("name")).alias("worksFor"),
-        F.struct(F.variant_get(e, "$.address.streetAddress", "string")
-                 .alias("streetAddress")).alias("address"),
-        F.variant_get(e, "$.telephone", "string").alias("telephone"),
-    )
-
-
 def _items(body: Column, kind: Column) -> Column:
     """array<struct<pos int, person PERSON>> of the line's person records."""
     single = F.array(F.struct(F.lit(0).alias("pos"),
                               F.from_json(body, PERSON, JSON_OPTIONS).alias("person")))
-    objects = F.from_json(body, T.ArrayType(PERSON), JSON_OPTIONS)
-    from_objects = F.transform(objects, lambda p, i: F.struct(i.alias("pos"), p.alias("person")))
-    # Arrays mixing objects with other values are read as variants, so each
-    # element's type is known exactly.
-    variants = F.from_json(body, T.ArrayType(T.VariantType()), JSON_OPTIONS)
-    from_variants = F.transform(variants, lambda e, i: F.struct(
-        i.alias("pos"),
-        F.when(F.schema_of_variant(e).startswith("OBJECT"), _variant_person(e)).alias("person")))
-    listed = F.when(objects.isNotNull(), from_objects).otherwise(from_variants)
+    listed = F.transform(parse_array(body, PERSON),
+                         lambda p, i: F.struct(i.alias("pos"), p.alias("person")))
     found = (F.when(kind == "object", single)
              .when(kind == "array", F.filter(listed, lambda x: x["person"].isNotNull())))
     return found
@@ -135,7 +116,7 @@ def json_parse_errors(lines: DataFrame) -> DataFrame:
     return json_errors(classify_lines(lines))
 
 
-def infer_json_schema(lines: DataFrame, max_depth: int = 16) -> DataFrame:
+def infer_json_schema(lines: DataFrame) -> DataFrame:
     """The nested schema of the person records, inferred from the data.
 
     One row per field path (``worksFor.name``) with the merged type of its
@@ -154,7 +135,7 @@ def infer_json_schema(lines: DataFrame, max_depth: int = 16) -> DataFrame:
                .where(F.schema_of_variant("v").startswith("OBJECT")))
     frontier = records.select(F.lit("").alias("parent"), "v")
     levels = []
-    for _ in range(max_depth):
+    while True:
         fields = (frontier.select("parent", F.explode(
                       F.variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
                   .select(F.when(F.col("parent") == "", F.col("key"))

@@ -60,10 +60,14 @@ def extraction_status(pages: DataFrame, value_name: str = "employees") -> DataFr
 
 def page_listings(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw listing rows of the 'ok' pages of ``parse_pages``, in array order.
-    ``carry`` names page columns to keep on every row."""
+    ``carry`` names page columns to keep on every row.
+
+    The outer explode stops Spark from parsing each page again just to find
+    out whether its array is empty."""
     return (parsed.where(F.col("status") == "ok")
             .select("snapshot_id", "page_id", *carry,
-                    F.posexplode("_items").alias("record_pos", "_p"))
+                    F.posexplode_outer("_items").alias("record_pos", "_p"))
+            .where(F.col("record_pos").isNotNull())  # pages with an empty array
             .select("snapshot_id", "page_id", F.col("record_pos").cast("int"),
                     *listing_fields(F.col("_p")), *carry))
 
@@ -78,7 +82,8 @@ def extract_offices(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages, "offices", OFFICE)
     return (parsed.where(F.col("status") == "ok")
             .select("page_id", "snapshot_id",
-                    F.posexplode("_items").alias("office_pos", "_o"))
+                    F.posexplode_outer("_items").alias("office_pos", "_o"))
+            .where(F.col("office_pos").isNotNull())
             .select("page_id", "snapshot_id", F.col("office_pos").cast("int"),
                     F.col("_o")["name"].alias("name")))
 

@@ -69,15 +69,6 @@ SCHEMAS = {
     "offices": OFFICES,
 }
 
-# Which landing table holds a snapshot's rows, by the manifest's source.
-ROUTE_TABLES = {
-    "records": "staff_records",
-    "pages": "directory_pages",
-    "json": "record_json",
-    "csv": "csv_lines",
-}
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.plans.load import refresh
+from rollbook.plans.load import SnapshotRefused, refresh
 from rollbook.plans.raw import snapshot_listings
 from rollbook.plans.snapshots import current_snapshot
 from rollbook.sources.tables import SNAPSHOT_MANIFESTS, table_path
@@ -61,7 +61,10 @@ def _batch_handler(base_dir: str, state_dir: str, phone_mode: str):
                 current["run_ts"], current["snapshot_id"]):
             return
         raw = snapshot_listings(spark, base_dir, current["snapshot_id"], current["source"])
-        result = refresh(raw, F.lit(current["run_ts"]), phone_mode)
+        try:
+            result = refresh(raw, F.lit(current["run_ts"]), phone_mode)
+        except SnapshotRefused:
+            return  # the published models stay; a later snapshot is judged anew
         (spark.createDataFrame(
             [(current["snapshot_id"], current["source"], current["run_ts"], result.version,
               result.paths["dim_employees"], result.paths["mart_dashboard_kpis"], batch_id)],
