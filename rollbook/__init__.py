@@ -1,6 +1,6 @@
 """rollbook: an employee-directory analytics engine on Apache Spark.
 
-Snapshots of a employee directory land as raw listing rows, web pages with an
+Snapshots of an employee directory land as raw listing rows, web pages with an
 embedded JSON array, JSON record lines or CSV lines. The package turns each
 route into raw listing rows, quarantines what cannot be read, tracks which
 snapshot is current from the manifests, cleans and deduplicates listings into
