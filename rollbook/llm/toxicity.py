@@ -40,7 +40,7 @@ MIN_LIFT = 2.0       # how much commoner a term must be in toxic examples
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5   # of the toxic share of the sample, in similarities
 BLOCK = 64           # examples per block of the index
-BEGINNINGS = (4,)
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 EDGE = re.compile(r"^\W+|\W+$")
 
