@@ -78,8 +78,7 @@ def ingest_json_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw listing rows of every person record of the JSON drops, published
     with the unreadable lines as quarantine.
 
-    Lines are deduplicated and classified once; the written classification
-    feeds both the rows and the quarantine.
+    Lines are classified once; the written classification feeds both the rows and the quarantine.
     """
     lines = read_table(spark, base_dir, "record_json")
     classified_dir = new_run_dir(spark, "json-classify")

@@ -63,8 +63,8 @@ def scan_records(lines: DataFrame, group_col: str, pos_col: str,
                  block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Entry/exit state and record start of every line of every group.
 
-    ``lines`` has one row per (group, position); positions are dense from 1
-    within a group. A record starts at a line entered closed that ``skip``
+    ``lines`` has exactly one row per (group, position); positions are dense
+    from 1 within a group. A record starts at a line entered closed that ``skip``
     does not drop; lines entered open continue the latest record start.
     Adds ``entry_open``, ``exit_open``, ``rec_start`` and, per group,
     ``end_open`` (the group's last line ends open) and ``last_start`` (the
@@ -80,8 +80,7 @@ def scan_records(lines: DataFrame, group_col: str, pos_col: str,
               .withColumn("_fc", exit_closed)
               .withColumn("_fo", exit_open)
               .withColumn("_skip", skip)
-              .repartition(group_col, "_block")
-              .dropDuplicates([group_col, "_block", pos_col]))
+              .repartition(group_col, "_block"))
     staged = compose_entries(staged, [group_col, "_block"], pos_col, "_fc", "_fo", "_e")
     for h in ("c", "o"):
         entry = F.col(f"_e{h}")

@@ -1,8 +1,8 @@
 """Composed jobs: a full refresh of the employee models, and ingest-and-publish.
 
-``refresh`` builds every model from one snapshot of raw listings: staging,
-the dimension (written once, then read back so the marts aggregate the
-stored copy instead of recomputing the dedupe), the legacy alias, both
+``refresh`` builds every model from one snapshot of raw listings: staging and
+the dimension (each written once, then read back so that later models neither
+parse the listings again nor repeat the dedupe), the legacy alias, both
 headcount marts and the KPI row, published together.
 
 ``publish_snapshots`` is the tail of every ingest route: quarantine, raw
@@ -61,17 +61,20 @@ def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str
             version: str | None = None) -> Refresh:
     """Build and publish all models of one snapshot, or nothing.
 
-    The dimension is written first and the marts are aggregated from the
-    written copy. A snapshot without a single valid employee (no rows, or a
-    required column that is null throughout) raises ``SnapshotRefused`` and
+    Each model is computed from the written copy of the one before. A snapshot
+    without a single valid employee (no rows, or a required column that is
+    null throughout) raises ``SnapshotRefused`` and
     the published models stay. Views move only after every table is written,
-    the dimension's first; each view switches on its own.
+    staging first, then the dimension; each view switches on its own.
     """
     spark = raw.sparkSession
     version = version or new_version()
-    built = build_models(raw, run_ts, phone_mode)
-    dim_path = write_version(built["dim_employees"], "mart", "dim_employees", version)
-    dim = spark.read.schema(built["dim_employees"].schema).parquet(dim_path)
+    stg = models.stage_employees(raw, run_ts, phone_mode, carry=("listed_at",))
+    stg_path = write_version(stg, "staging", "stg_employees", version)
+    stg = spark.read.schema(stg.schema).parquet(stg_path)
+    dim = models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),))
+    dim_path = write_version(dim, "mart", "dim_employees", version)
+    dim = spark.read.schema(dim.schema).parquet(dim_path)
     if dim.isEmpty():
         raise SnapshotRefused("the snapshot has no valid employee")
     paths = {"dim_employees": dim_path, "employees_deduped": dim_path}
@@ -79,9 +82,12 @@ def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str
                        ("mart_headcount_by_title", models.headcount_by_title(dim)),
                        ("mart_dashboard_kpis", models.dashboard_kpis(dim))):
         paths[name] = write_version(mart, "mart", name, version)
+    point_view(spark, "staging", "stg_employees", stg_path, models.STG_COLUMNS)
     for name, path in paths.items():
         point_view(spark, "mart", name, path)
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    tables["stg_employees"] = stg.select(*models.STG_COLUMNS)
+    paths["stg_employees"] = stg_path
     return Refresh(tables, paths, version)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +50,25 @@ def table_version_path(spark: SparkSession, layer: str, name: str, version: str)
 
 def write_version(df: DataFrame, layer: str, name: str, version: str,
                   partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of ``layer.name``; fails if it exists."""
+    """Write ``df`` as a new version of ``layer.name``; fails if it exists.
+
+    With ``partition_by``, rows are first gathered by those columns, so the
+    number of files follows the size of the data and not the number of tasks.
+    Adaptive execution splits a large group over several tasks.
+    """
     path = table_version_path(df.sparkSession, layer, name, version)
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
-def point_view(spark: SparkSession, layer: str, name: str, path: str) -> str:
-    """(Re)point the view ``layer.name`` at a written version."""
+def point_view(spark: SparkSession, layer: str, name: str, path: str,
+               columns: Sequence[str] = ("*",)) -> str:
+    """(Re)point the view ``layer.name`` at ``columns`` of a written version."""
     schema = ensure_layer(spark, layer)
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS "
+              f"SELECT {', '.join(columns)} FROM parquet.`{path}`")
     return f"{schema}.{name}"
 
 

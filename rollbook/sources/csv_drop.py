@@ -9,7 +9,10 @@ line before it; ``rollbook.operators.scan`` works that out in parallel from
 two per-line regular expressions, without sorting a file in one task.
 
 Records on a single line, nearly all of them, are parsed where they are.
-Only the lines of records that span lines are grouped, by record.
+A record that spans lines is judged line by line: with a quote added where it
+enters or leaves the line inside a quoted field, each line must be well formed
+by itself, and the separators of all lines add up. The text of such a record is
+joined only when it is good.
 """
 
 from __future__ import annotations
@@ -84,31 +87,40 @@ def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
     stored = spark.read.parquet(scanned_dir)
     kept = stored.withColumn("_t", _line_text(stored))
 
-    single = (kept.where(~F.col("entry_open") & ~F.col("exit_open"))
+    closed = F.concat(F.when(F.col("entry_open"), '"').otherwise(""), F.col("_t"),
+                      F.when(F.col("exit_open"), '"').otherwise(""))
+    judged = kept.select(
+        "*", closed.rlike(_WELL_FORMED).alias("_clean"),
+        F.length(F.regexp_replace(F.regexp_replace(closed, _QUOTED, ""), "[^,]", "")).alias("_commas"))
+
+    def reason(clean: Column, commas: Column) -> Column:
+        return F.when(~clean, "bad_quote").when(commas != len(COLUMNS) - 1, "field_count")
+
+    single = (judged.where(~F.col("entry_open") & ~F.col("exit_open"))
               .select("snapshot_id", "line_no", "line", F.col("_t").alias("_rec"),
-                      F.lit(False).alias("_unclosed")))
+                      reason(F.col("_clean"), F.col("_commas")).alias("reason")))
     open_start = (kept.where(unclosed & (F.col("line_no") == F.col("rec_start")))
                   .select("snapshot_id", "line_no", "line", F.lit(None).cast("string").alias("_rec"),
-                          F.lit(True).alias("_unclosed")))
-    spanning = (kept.where((F.col("entry_open") | F.col("exit_open")) & ~unclosed)
-                .groupBy("snapshot_id", "rec_start")
-                .agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "_t"))).alias("_ls"))
-                .select("snapshot_id", F.col("rec_start").alias("line_no"),
-                        F.col("_ls")[0]["line"].alias("line"),
-                        F.array_join(F.transform("_ls", lambda x: x["_t"]), "\n").alias("_rec"),
-                        F.lit(False).alias("_unclosed")))
-    records = single.unionByName(open_start).unionByName(spanning)
-
-    rec = F.col("_rec")
-    fields = 1 + F.length(F.regexp_replace(F.regexp_replace(rec, _QUOTED, ""), "[^,]", ""))
-    reason = (F.when(F.col("_unclosed"), "unclosed_quote")
-              .when(~rec.rlike(_WELL_FORMED), "bad_quote")
-              .when(fields != 5, "field_count"))
-    parsed = records.withColumn("reason", reason)
+                          F.lit("unclosed_quote").alias("reason")))
+    # A lost quote can join millions of lines into one bad record, so records
+    # are judged by sums over their lines; only good ones have their text joined.
+    record = ["snapshot_id", "rec_start"]
+    parts = judged.where((F.col("entry_open") | F.col("exit_open")) & ~unclosed)
+    spanning = (parts.groupBy(*record)
+                .agg(F.max(F.when(F.col("line_no") == F.col("rec_start"), F.col("line"))).alias("line"),
+                     reason(F.min("_clean"), F.sum("_commas")).alias("reason")))
+    texts = (parts.join(spanning.where(F.col("reason").isNull()).select(*record), record)
+             .groupBy(*record)
+             .agg(F.sort_array(F.collect_list(F.struct("line_no", "_t"))).alias("_ls"))
+             .select(*record, F.array_join("_ls._t", "\n").alias("_rec")))
+    spanning = (spanning.join(texts, record, "left")
+                .select("snapshot_id", F.col("rec_start").alias("line_no"), "line", "_rec", "reason"))
+    parsed = single.unionByName(open_start).unionByName(spanning)
+
     # A good record is split by Spark's own CSV record reader, one pass per
     # record; the checks above already rejected everything it would read
     # leniently.
-    fields = F.from_csv(F.when(F.col("reason").isNull(), rec), RECORD_SCHEMA, CSV_OPTIONS)
+    fields = F.from_csv(F.when(F.col("reason").isNull(), F.col("_rec")), RECORD_SCHEMA, CSV_OPTIONS)
     return (parsed.withColumn("_f", fields)
             .select("snapshot_id", "line_no", "line", "reason",
                     *[F.nullif(F.col("_f")[c], F.lit("")).alias(c) for c in COLUMNS]))

@@ -1,7 +1,7 @@
 """Fetching pages from a table of URLs.
 
-Each executor task fetches the URLs of its partition with a per-request
-timeout and returns one row per URL: the page text, the HTTP status, or the
+URLs are spread over many tasks, whatever files they came from. Each task keeps
+a few requests open at a time, with a timeout each, and returns one row per URL: the page text, the HTTP status, or the
 error that stopped the fetch. A failed fetch is a row, not a failed job, so
 one bad URL cannot stop the others. Spark may run a task twice, so store the
 result before parsing it rather than fetching again per action.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,11 +48,16 @@ def http_get(url: str, timeout_s: float, options: Mapping[str, object] | None =
         return err.code, body
 
 
-def fetch_pages(urls: DataFrame, timeout_s: float = 60.0,
-                transport: Transport | None = None) -> DataFrame:
+def fetch_pages(urls: DataFrame, timeout_s: float = 60.0, transport: Transport | None = None,
+                tasks: int = 64, connections: int = 8) -> DataFrame:
     """Fetch every ``url`` of ``urls`` (columns ``url_id``, ``url`` and any
     request options the transport reads).
 
+    ``tasks`` is how many tasks share the URLs and ``connections`` how many
+    requests each keeps open, so at most their product run at once. A task
+    holds the pages of ``connections`` requests and hands them on before it
+    sends the next ones.
+
     Returns ``url_id, url, status_code, html, error, fetched_at``: html and
     status for a response (an HTTP error status keeps its body in html and
     its reason in error), null html and status with the error text when the
@@ -61,19 +67,23 @@ def fetch_pages(urls: DataFrame, timeout_s: float = 60.0,
 
     extra = [c for c in urls.columns if c not in ("url_id", "url")]
 
+    def fetch_one(row: dict) -> tuple:
+        url_id, url = row.pop("url_id"), row.pop("url")
+        at = pd.Timestamp.now(tz="UTC")
+        try:
+            status, text = get(url, timeout_s, row)
+            return url_id, url, status, text, None if status < 400 else f"HTTP {status}", at
+        except Exception as exc:
+            return url_id, url, None, None, f"{type(exc).__name__}: {exc}", at
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                url_id, url = row.pop("url_id"), row.pop("url")
-                at = pd.Timestamp.now(tz="UTC")
-                try:
-                    status, text = get(url, timeout_s, row)
-                    error = None if status < 400 else f"HTTP {status}"
-                    out.append((url_id, url, status, text, error, at))
-                except Exception as exc:
-                    out.append((url_id, url, None, None, f"{type(exc).__name__}: {exc}", at))
-            yield pd.DataFrame(out, columns=["url_id", "url", "status_code", "html", "error",
-                                             "fetched_at"]).astype({"status_code": "Int32"})
-
-    return urls.select("url_id", "url", *extra).mapInPandas(fetch, FETCH_SCHEMA)
+        with ThreadPoolExecutor(connections) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), connections):
+                    rows = batch.iloc[start:start + connections].to_dict("records")
+                    yield pd.DataFrame(list(pool.map(fetch_one, rows)), columns=[
+                        "url_id", "url", "status_code", "html", "error", "fetched_at",
+                    ]).astype({"status_code": "Int32"})
+
+    return (urls.select("url_id", "url", *extra).repartition(tasks)
+            .mapInPandas(fetch, FETCH_SCHEMA))

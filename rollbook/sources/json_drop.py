@@ -4,7 +4,7 @@ Each line holds one JSON value. An object is one person record; an array
 holds several, and only its object elements are records. Blank lines carry
 nothing; any other line that is not exactly one JSON object or array is
 quarantined. Every line is handled on its own in the JVM, so parsing is a
-narrow plan; only dropping redelivered copies of a line shuffles.
+narrow plan without a shuffle. A line number occurs once per file.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ LINE_KINDS = ("blank", "invalid", "scalar", "object", "array")
 # records numbered by position, and every other line is quarantined.
 JSON_LISTINGS_SQL = r"""
 WITH lines AS (
-  SELECT DISTINCT snapshot_id, line_no, body FROM record_json
+  SELECT snapshot_id, line_no, body FROM record_json
   WHERE NOT regexp_matches(body, '^[\s\p{Z}]*$') AND json_valid(body)
 ), items AS (
   SELECT snapshot_id, line_no, 0 AS item_pos, body::JSON AS item
@@ -52,7 +52,7 @@ FROM items WHERE json_type(item) = 'OBJECT'
 
 JSON_ERRORS_SQL = r"""
 WITH lines AS (
-  SELECT DISTINCT snapshot_id, line_no, body FROM record_json
+  SELECT snapshot_id, line_no, body FROM record_json
   WHERE NOT regexp_matches(body, '^[\s\p{Z}]*$')
 )
 SELECT snapshot_id, line_no, body FROM lines
@@ -86,9 +86,8 @@ def _items(body: Column, kind: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their ``kind`` (see ``line_kind``)."""
-    return (lines.dropDuplicates(["snapshot_id", "line_no"])
-            .withColumn("kind", line_kind(F.col("body"))))
+    """The lines with their ``kind`` (see ``line_kind``)."""
+    return lines.withColumn("kind", line_kind(F.col("body")))
 
 
 def json_listings(classified: DataFrame) -> DataFrame:

@@ -127,6 +127,20 @@ def test_odd_csv_files(spark):
     assert (3, 2, " Kim ", None, "West", "a\\b", "\\1") in good
 
 
+def test_a_lost_quote_is_judged_without_joining_its_lines(spark):
+    # Made-up file for the test: a quote left open over many lines that then
+    # closes in the wrong place, and a good record with many quoted lines.
+    lines = ["name,title,office,address,phone", '"Ann,Aide,West,x,1', *["Bo,Aide,West,x,1"] * 500,
+             'Cy"x,Aide,West,x,1', 'Di,Aide,West,"1 Main', *["", 'say ""hi"", all'] * 3, '",5', "Ed,Aide,West,x,1"]
+    data = [(9, i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(data, "snapshot_id bigint, line_no bigint, line string")
+    good, bad = brute.csv_records(data)
+    parsed = csv_drop.parse_csv_lines(df, block_size=64)
+    assert [r["reason"] for r in csv_drop.csv_errors(parsed).collect()] == ["bad_quote"] == [b[3] for b in bad]
+    assert sorted(map(key, csv_drop.csv_listings(parsed).collect())) == sorted(map(key, good))
+    assert len(good) == 2
+
+
 def test_json_schema_inference(spark, table_dir):
     want = brute.schema_paths(rows(table_dir, "record_json"))
     got = jobs.json_schema_inference(spark, table_dir)

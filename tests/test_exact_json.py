@@ -59,3 +59,4 @@ def test_a_snapshot_without_employees_keeps_the_marts(spark):
         refresh(raw.limit(0), "2025-01-07 00:00:00")
     assert spark.table("mart.dim_employees").count() == 1
     assert spark.table("mart.mart_headcount_by_office").count() == 1
+    assert [r["employee_name"] for r in spark.table("staging.stg_employees").collect()] == ["Ann Lee"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.plans.load import publish_snapshots
-from rollbook.plans.publish import publish_tables
+from rollbook.plans.publish import new_version, publish_tables, write_version
 from rollbook.sources.files import read_csv_records, read_json_records
 from rollbook.sources.tables import read_table
 
@@ -111,3 +111,24 @@ def test_publish_gate_refuses_empty_and_all_null_snapshots(spark):
     assert [(m["snapshot_id"], m["source"]) for m in manifests] == [(1, "probe")]
     assert manifests[0]["path"] == f"{done.raw_path}/snapshot_id=1"
     assert sorted(r["name"] for r in spark.read.parquet(manifests[0]["path"]).collect()) == ["A", "B"]
+
+
+def test_files_follow_the_size_of_each_snapshot(spark):
+    names = "snapshot_id long, name string, title string, office string, address string, phone string"
+    text = F.sha2(F.col("id").cast("string"), 256)
+    # One snapshot holds half of the rows; 40 others share the rest.
+    rows_df = (spark.range(0, 40_000, 1, 16)
+               .select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 80).alias("snapshot_id"),
+                       *[text.alias(c) for c in FIELDS]).to(spark.createDataFrame([], names).schema))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1MB")
+    try:
+        path = write_version(rows_df, "raw", "file_probe", new_version(), ("snapshot_id",))
+    finally:
+        spark.conf.set(setting, before)
+    files = {d: len([f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet")])
+             for d in os.listdir(path) if d.startswith("snapshot_id=")}
+    assert len(files) == 41 and files.pop("snapshot_id=0") > 1
+    assert sum(files.values()) < 3 * len(files)
+    assert spark.read.parquet(path).count() == 40_000
