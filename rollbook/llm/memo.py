@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
 # Unicode's White_Space characters, as a regular expression class.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -16,6 +17,14 @@ SPACED_UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 BARE_UNITS = re.compile(f"[^{SPACES}]+")
 
 
+class _Numbers(dict):
+    """Numbers units in the order they are first asked for."""
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = number = len(self)
+        return number
+
+
 class UnitMemo:
     """Values of text units, computed in bulk and kept up to a memory bound.
 
@@ -23,19 +32,25 @@ class UnitMemo:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], max_bytes: int = 160_000_000):
-        self._encode, self._max, self._known, self._used = encode, max_bytes, {}, 0
+        self._encode, self._max = encode, max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers, self._values, self._used = _Numbers(), [], 0
 
     def values(self, texts: Sequence[list[str]]) -> list[list]:
         """For each text, given as its units, the list of their values."""
-        wanted = set().union(*texts)
-        fresh = list(wanted.difference(self._known))
+        # Units without a value are left over from an encoding that failed.
+        if self._used > self._max or len(self._numbers) != len(self._values):
+            self._forget()
+        number = self._numbers.__getitem__
+        numbered = [list(map(number, units)) for units in texts]
+        fresh = list(islice(reversed(self._numbers), len(self._numbers) - len(self._values)))[::-1]
         if fresh:
-            if self._used > self._max:
-                self._known, self._used, fresh = {}, 0, list(wanted)
-            self._known.update(zip(fresh, self._encode(fresh), strict=True))
-            self._used += sum(map(len, fresh)) * 2 + 200 * len(fresh)
-        get = self._known.__getitem__
-        return [list(map(get, units)) for units in texts]
+            self._values.extend(self._encode(fresh))
+            self._used += sum(map(len, fresh)) * 2 + 240 * len(fresh)
+        value = self._values.__getitem__
+        return [list(map(value, numbers)) for numbers in numbered]
 
 
 def in_groups(texts: Iterable[str], max_chars: int = 500_000) -> Iterable[list[str]]:

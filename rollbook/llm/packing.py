@@ -36,7 +36,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 DIMENSIONS = 4
-UNUSUAL = re.compile("[\x1c-\x1f\u0250-\U0010ffff]|<\\|")
+UNUSUAL = re.compile("[\x1c-\x1f\u0250-\U0010ffff]")
 BITS = 8  # of each dimension; the key has DIMENSIONS * BITS
 
 
@@ -51,7 +51,8 @@ def _words(text: str) -> list[str]:
     Not every text may be lowered first: combining characters compose differently then, and
     special strings are told by their case. A few control characters split texts in Python only.
     """
-    return BARE_UNITS.findall(text) if UNUSUAL.search(text) else text.lower().split()
+    unusual = "<|" in text or UNUSUAL.search(text)
+    return BARE_UNITS.findall(text) if unusual else text.lower().split()
 
 
 @lru_cache(maxsize=1)

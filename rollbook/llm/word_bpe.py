@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 
 from rollbook.llm.merge_rounds import MergeTable
 
-LATIN_END = "ɐ"  # letters below are single code points that normalisation keeps
-ENDINGS = ".,"
+# Symbols after a word are encoded apart from it. Apostrophes can start an ending
+# of the word itself, and special strings are written with <, | and >.
+_SYMBOLS = re.escape("!\"#$%&()*+,-./:;=?@[\\]^_`{}~")
+# Letters below U+0250 are single code points that normalisation keeps.
+_LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
+PLAIN_WORD = re.compile(f"( ?[{_LETTERS}]+)([{_SYMBOLS}]{{0,3}})")
 
 
 def _byte_letters() -> list[str]:
@@ -27,7 +32,10 @@ def _byte_letters() -> list[str]:
 
 
 class WordBpe:
-    """Encodes lists of units: words with at most one space before them."""
+    """Encodes lists of units: words, with at most one space before them.
+
+    Tokenizers that drop white space take their words without it.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
@@ -45,7 +53,7 @@ class WordBpe:
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.table = MergeTable(((vocabulary[a], vocabulary[b], rank) for rank, (a, b) in enumerate(merges)),
                                 [vocabulary[a + b] for a, b in merges], max(vocabulary.values()) + 1)
-        self.endings = {e: self._by_library([e])[0] for e in ENDINGS}
+        self.endings = {"": b""}  # at most three symbols each, so there are few
 
     def _by_library(self, units: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for at in range(0, len(units), 2000)
@@ -55,14 +63,13 @@ class WordBpe:
         """The ids of each unit as little-endian 32-bit integers."""
         words, others, plan = [], [], []
         for unit in units:
-            ending = unit[-1] if unit[-1] in ENDINGS else ""
-            word = unit[:-1] if ending else unit
-            if self.lower:
-                word = word.lower()
-            letters = word[1:] if word[:1] == " " else word
-            if letters.isalpha() and max(letters) < LATIN_END:
+            plain = PLAIN_WORD.fullmatch(unit.lower() if self.lower else unit)
+            if plain:
+                word, ending = plain.groups()
+                if ending not in self.endings:
+                    self.endings[ending] = self._by_library([ending])[0]
                 words.append(word.encode())
-                plan.append(self.endings[ending] if ending else b"")
+                plan.append(self.endings[ending])
             else:
                 others.append(unit)
                 plan.append(None)
