@@ -137,6 +137,22 @@ def _leaves(nodes: list[tuple[int, int, int, int]], max_bits: int):
     return leaves
 
 
+def _joined(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the smallest member of each member's group, after linking ``a`` to ``b``.
+
+    Only the pointers of smallest members are lowered: a group moves as a whole.
+    """
+    while True:
+        one, other = group[a], group[b]
+        apart = one != other
+        if not apart.any():
+            return group
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        np.minimum.at(group, np.maximum(one, other), np.minimum(one, other))
+        while (group != group[group]).any():
+            group = group[group]
+
+
 def linked(points: np.ndarray, max_bits: int) -> np.ndarray:
     """For each distinct point the smallest one linked to it, directly or by others here."""
     points = np.unique(points)
@@ -156,16 +172,7 @@ def linked(points: np.ndarray, max_bits: int) -> np.ndarray:
                 columns = part[other:other + LEAF]
                 near = np.bitwise_count(points[rows][:, None] ^ points[columns]) <= max_bits
                 a, b = np.nonzero(near)
-                a, b = rows[a], columns[b]
-                a, b = a[a != b], b[a != b]
-                while len(a) and (group[a] != group[b]).any():
-                    least = np.minimum(group[a], group[b])
-                    for side in (a, b):
-                        np.minimum.at(group, group[side], least)
-                        np.minimum.at(group, side, least)
-                    group = group[group]
-    while (group != group[group]).any():
-        group = group[group]
+                group = _joined(group, rows[a], columns[b])
     return np.stack([points, points[group]])
 
 

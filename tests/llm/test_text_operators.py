@@ -119,6 +119,13 @@ def test_linked_fingerprints_match_brute_force(monkeypatch):
     assert len(pairs) == len(set(smallest.tolist())) == len(set(want))
 
 
+def test_links_across_a_split_keep_earlier_ones(monkeypatch):
+    monkeypatch.setattr(simhash, "LEAF", 4)
+    monkeypatch.setattr(simhash, "_split", lambda *_: (0x0F, 7))
+    chain = np.array([0x3C, 0xC3, 0xF0, 0xF3, 0xFC], dtype=np.uint64)
+    assert set(simhash.linked(chain, 2)[1].tolist()) == {0x3C}
+
+
 def test_one_document_of_each_group_stays(spark):
     long = prose(400, 5, [f"w{i}" for i in range(500)])
     texts = [long, long.upper(), long + " end", None, "", prose(300, 6, [f"v{i}" for i in range(500)])]
