@@ -158,7 +158,7 @@ def linked(points: np.ndarray, max_bits: int) -> np.ndarray:
     points = np.unique(points)
     group = np.arange(len(points))
     rng = np.random.default_rng(SEED)
-    todo = [group]
+    todo = [np.arange(len(points))]
     while todo:
         part = todo.pop()
         split = _split(points[part], max_bits, rng) if len(part) > LEAF else None

@@ -126,6 +126,16 @@ def test_links_across_a_split_keep_earlier_ones(monkeypatch):
     assert set(simhash.linked(chain, 2)[1].tolist()) == {0x3C}
 
 
+def test_groups_that_no_split_divides_are_whole(monkeypatch):
+    monkeypatch.setattr(simhash, "LEAF", 32)
+    monkeypatch.setattr(simhash, "_split", lambda *_: None)
+    for seed in range(5):
+        points = np.random.default_rng(seed).integers(0, 2**14, 300).astype(np.uint64)
+        found, smallest = simhash.linked(points, 2)
+        pairs = set(zip(smallest.tolist(), _brute_groups(found, 2), strict=True))
+        assert len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs})
+
+
 def test_one_document_of_each_group_stays(spark):
     long = prose(400, 5, [f"w{i}" for i in range(500)])
     texts = [long, long.upper(), long + " end", None, "", prose(300, 6, [f"v{i}" for i in range(500)])]
