@@ -9,7 +9,10 @@ narrow plan without a shuffle. A line number occurs once per file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields, parse_array
@@ -115,19 +118,35 @@ def json_parse_errors(lines: DataFrame) -> DataFrame:
     return json_errors(classify_lines(lines))
 
 
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Variants parsed meanwhile keep the last value of a repeated key; else they refuse the line."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def infer_json_schema(lines: DataFrame) -> DataFrame:
     """The nested schema of the person records, inferred from the data.
 
     One row per field path (``worksFor.name``) with the merged type of its
     values, how many records carry it, and how many of those are JSON null.
-    Records are the objects of object lines and of array lines. Each level of
-    nesting is one distributed pass: objects are exploded into their fields
-    and ``schema_of_variant_agg`` merges the types of each path, so no record
-    and no path list passes through the driver.
+    Records are the objects of object lines and of array lines; of a key that
+    an object repeats, the last value counts. Each level of nesting is one
+    distributed pass: objects are exploded into their fields and
+    ``schema_of_variant_agg`` merges the types of each path, so no record and
+    no path list passes through the driver.
     """
     scratch_root(lines.sparkSession)
     classified = classify_lines(lines).where(F.col("kind").isin("object", "array"))
-    values = classified.select(F.try_parse_json("body").alias("v"), "kind")
+    values = classified.select(F.from_json("body", "variant", JSON_OPTIONS).alias("v"), "kind")
     records = (values.select(F.explode(F.when(F.col("kind") == "array",
                                               F.variant_get("v", "$", "array<variant>"))
                                        .otherwise(F.array("v"))).alias("v"))
@@ -139,8 +158,9 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
                       F.variant_get("v", "$", "map<string,variant>")).alias("key", "value"))
                   .select(F.when(F.col("parent") == "", F.col("key"))
                           .otherwise(F.concat_ws(".", "parent", "key")).alias("path"),
-                          F.col("value").alias("v"))
-                  .checkpoint())
+                          F.col("value").alias("v")))
+        with _repeated_keys_allowed(lines.sparkSession):
+            fields = fields.checkpoint()  # the lines are parsed here
         levels.append(fields)
         frontier = (fields.where(F.schema_of_variant("v").startswith("OBJECT"))
                     .select(F.col("path").alias("parent"), "v"))

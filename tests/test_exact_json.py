@@ -44,6 +44,16 @@ def test_schema_inference_reaches_every_level(spark):
     assert json_drop.infer_json_schema(_lines(spark, body)).count() == 20
 
 
+def test_schema_inference_counts_lines_with_repeated_keys_or_long_numbers(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting, None)
+    lines = _lines(spark, '[1, {"a": 1, "a": null}, {"a": 2, "b": {"c": 1, "c": "x"}}, "{}"]',
+                   '{"a": 3, "a": 4}', '{"d": ' + "9" * 1200 + "}")
+    found = {r["path"]: (r["records"], r["null_values"]) for r in json_drop.infer_json_schema(lines).collect()}
+    assert found == {"a": (3, 1), "b": (1, 0), "b.c": (1, 0), "d": (1, 0)}
+    assert spark.conf.get(setting, None) == before
+
+
 def test_unreadable_file_lines_stop_the_read(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"name": "A"}\n{"name": \n')
     with pytest.raises(Exception):
