@@ -14,6 +14,10 @@ leaf. The upper tree is fitted on a bounded sample and deals the leaves out to
 tasks. Each task splits its leaf further in the same way and compares the rest
 pair by pair. A poor sample makes leaves uneven but loses no link.
 
+Many fingerprints within a few bits of each other cannot be split that way. A
+leaf too crowded for one task is linked by shared values halfway between two
+fingerprints instead, so its work grows with its size and not with the square.
+
 Defined results: texts without words (or null) have fingerprint zero and are
 linked like any other; repeated rows are linked; a group's id is its smallest
 document id, null only if no document of it has one.
@@ -21,9 +25,11 @@ document id, null only if no document of it has one.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import component_roots
@@ -34,6 +40,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SAMPLE = 20_000  # fingerprints the upper tree is fitted on
 LEAF = 2_048     # fingerprints compared pair by pair
+CROWD = 65_536   # fingerprints that one task may get in a leaf without a split
 SEED = 42
 
 
@@ -97,7 +104,7 @@ def _sides(points: np.ndarray, vantage: int, radius: int, max_bits: int) -> tupl
 
 
 def fit_tree(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[int, int, int, int]]:
-    """Nodes as (vantage, radius, inner node, outer node); a leaf has inner node -1."""
+    """Nodes as (vantage, radius, inner node, outer node); a leaf has inner node -1, a crowded one -2."""
     rng, nodes = np.random.default_rng(SEED), []
     weight = total / max(len(sample), 1)
 
@@ -108,6 +115,8 @@ def fit_tree(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[int, i
         if split:
             inside, outside = _sides(points, *split, max_bits)
             nodes[at] = (*split, grow(points[inside]), grow(points[outside]))
+        elif len(points) * weight > CROWD:
+            nodes[at] = (0, 0, -2, -1)
         return at
 
     grow(sample)
@@ -176,6 +185,23 @@ def linked(points: np.ndarray, max_bits: int) -> np.ndarray:
     return np.stack([points, points[group]])
 
 
+def halfway_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` as in ``fingerprint_links``, found without comparing pairs.
+
+    Two fingerprints within ``max_bits`` share a value that is at most half of
+    it, rounded down, from one and half of it, rounded up, from the other. All
+    that meet at a value are linked to one on the nearer side. How many can meet
+    depends on ``max_bits`` alone.
+    """
+    flips = [sum(1 << bit for bit in bits)
+             for n in range((max_bits + 1) // 2 + 1) for bits in combinations(range(64), n)]
+    flips = np.array(flips, dtype=np.uint64).view(np.int64).tolist()
+    halfway = Window.partitionBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
+    nearer = F.when(F.bit_count("flip") <= max_bits // 2, F.col("fingerprint"))
+    return (fingerprints.select("fingerprint", F.explode(F.array(*map(F.lit, flips))).alias("flip"))
+            .select(F.col("fingerprint").alias("a"), F.min(nearer).over(halfway).alias("b")).where("a <> b"))
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``fingerprint`` values within ``max_bits``."""
     sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()
@@ -186,8 +212,13 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         found = linked(leaf["fingerprint"].to_numpy().view(np.uint64), max_bits)
         return pd.DataFrame(found[:, found[0] != found[1]].view(np.int64).T, columns=["a", "b"])
 
-    return (fingerprints.select("fingerprint", F.explode(_leaves(nodes, max_bits)("fingerprint")).alias("leaf"))
-            .groupBy("leaf").applyInPandas(links, "a long, b long"))
+    placed = fingerprints.select("fingerprint", F.explode(_leaves(nodes, max_bits)("fingerprint")).alias("leaf"))
+    crowds = [at for at, node in enumerate(nodes) if node[2] == -2]
+    if not crowds:
+        return placed.groupBy("leaf").applyInPandas(links, "a long, b long")
+    crowded = F.col("leaf").isin(crowds)
+    return (placed.where(~crowded).groupBy("leaf").applyInPandas(links, "a long, b long")
+            .union(halfway_links(placed.where(crowded), max_bits)))
 
 
 def near_duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

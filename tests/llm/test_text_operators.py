@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm import piece_merges, quality_rules, simhash, token_counts, toxicity
+from rollbook.llm.components import component_roots
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up texts, some deliberately broken.
@@ -136,6 +137,25 @@ def test_groups_that_no_split_divides_are_whole(monkeypatch):
         assert len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs})
 
 
+@pytest.mark.parametrize("max_bits", [1, 2, 3])
+def test_no_task_gets_a_crowded_leaf_whole(spark, monkeypatch, max_bits):
+    search = simhash.linked
+
+    def bounded(points, max_bits):
+        assert len(points) <= 100
+        return search(points, max_bits)
+
+    monkeypatch.setattr(simhash, "LEAF", 32)
+    monkeypatch.setattr(simhash, "CROWD", 100, raising=False)
+    monkeypatch.setattr(simhash, "_split", lambda *_: None)
+    monkeypatch.setattr(simhash, "linked", bounded)
+    points = np.unique(np.random.default_rng(1).integers(0, 2**14, 300))
+    links = simhash.fingerprint_links(spark.createDataFrame([(int(p),) for p in points], "fingerprint long"), max_bits)
+    root = {r.a: r.b for r in component_roots(links).collect()}
+    pairs = set(zip([root.get(int(p), int(p)) for p in points], _brute_groups(points, max_bits), strict=True))
+    assert len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs})
+
+
 def test_one_document_of_each_group_stays(spark):
     long = prose(400, 5, [f"w{i}" for i in range(500)])
     texts = [long, long.upper(), long + " end", None, "", prose(300, 6, [f"v{i}" for i in range(500)])]
