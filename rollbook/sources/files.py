@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.functions.embedded import JSON_OPTIONS, PERSON, listing_fields
+from rollbook.functions.embedded import JSON_OPTIONS, PERSON
+from rollbook.sources.json_drop import classify_lines, json_listings
 
 RAW_CSV = T.StructType([T.StructField(c, T.StringType())
                         for c in ("name", "title", "office", "address", "phone")])
@@ -18,19 +19,19 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | Non
 
     JSON Lines files split across tasks; ``multi_line=True`` reads files that
     each hold one JSON array (one task per file). ``schema=None`` infers the
-    nested schema instead of declaring it. Text that is not JSON stops the read;
+    nested schema, and another schema than the default is read as declared; both
+    take Spark's reading of numbers. Text that is not JSON stops the read;
     to set such lines aside instead, use ``rollbook.sources.json_drop`` on them.
     """
-    reader = spark.read.options(**{**JSON_OPTIONS, "mode": "FAILFAST"}).option("multiLine", multi_line)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.json(path)
-    return df.select(*listing_fields(_person(df)))
-
-
-def _person(df: DataFrame):
-    return F.struct(*[F.col(c) if c in df.columns else F.lit(None).alias(c)
-                      for c in ("name", "jobTitle", "worksFor", "address", "telephone")])
+    if schema is PERSON:
+        bodies = spark.read.text(path, wholetext=multi_line).select(F.col("value").alias("body"))
+    else:
+        reader = spark.read.options(**{**JSON_OPTIONS, "mode": "FAILFAST"}).option("multiLine", multi_line)
+        bodies = (reader.schema(schema) if schema else reader).json(path).select(F.to_json(F.struct("*")).alias("body"))
+    lines = classify_lines(bodies.select(F.lit(0).alias("snapshot_id"), F.lit(0).alias("line_no"), "body"))
+    unreadable = F.raise_error(F.concat(F.lit("not a JSON record or array: "), F.left("body", F.lit(200))))
+    kind = F.when(F.col("kind").isin("invalid", "scalar"), unreadable).otherwise(F.col("kind"))
+    return json_listings(lines.withColumn("kind", kind)).drop("snapshot_id", "line_no", "item_pos")
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:

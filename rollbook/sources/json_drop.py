@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields, parse_array
+from rollbook.functions.embedded import JSON_OPTIONS, PERSON, TEXT_ARRAY, listing_fields, parse_array, parse_record, typed
 from rollbook.session import scratch_root
 
 # from_json reads the first JSON value of its input and ignores the rest, so a
@@ -77,15 +77,13 @@ def line_kind(body: Column) -> Column:
             .otherwise("scalar"))
 
 
-def _items(body: Column, kind: Column) -> Column:
-    """array<struct<pos int, person PERSON>> of the line's person records."""
-    single = F.array(F.struct(F.lit(0).alias("pos"),
-                              F.from_json(body, PERSON, JSON_OPTIONS).alias("person")))
-    listed = F.transform(parse_array(body, PERSON),
+def _items(text: Column, kind: Column) -> Column:
+    """array<struct<pos int, person PERSON>> of the ``typed`` line's person records."""
+    single = F.array(F.struct(F.lit(0).alias("pos"), parse_record(text, PERSON).alias("person")))
+    listed = F.transform(parse_array(text, PERSON),
                          lambda p, i: F.struct(i.alias("pos"), p.alias("person")))
-    found = (F.when(kind == "object", single)
-             .when(kind == "array", F.filter(listed, lambda x: x["person"].isNotNull())))
-    return found
+    return (F.when(kind == "object", single)
+            .when(kind == "array", F.filter(listed, lambda x: x["person"].isNotNull())))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -96,8 +94,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def json_listings(classified: DataFrame) -> DataFrame:
     """Raw listing rows of the object and array lines of ``classify_lines``."""
     return (classified.where(F.col("kind").isin("object", "array"))
+            .select("snapshot_id", "line_no", "kind", typed(F.col("body")).alias("_text"))
             .select("snapshot_id", "line_no",
-                    F.explode(_items(F.col("body"), F.col("kind"))).alias("_i"))
+                    F.explode(_items(F.col("_text"), F.col("kind"))).alias("_i"))
             .select("snapshot_id", "line_no", F.col("_i.pos").cast("int").alias("item_pos"),
                     *listing_fields(F.col("_i.person"))))
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.functions.embedded import (JSON_OPTIONS, OFFICE, PERSON, TEXT_ARRAY,
-                                          array_start, listing_fields, parse_array,
-                                          payload)
+from rollbook.functions.embedded import (OFFICE, PERSON, array_elements, array_start, as_text,
+                                          listing_fields, parse_array, payload, typed)
 
 STATUSES = ("ok", "fetch_error", "no_marker", "no_array", "malformed")
 
@@ -37,16 +36,15 @@ def parse_pages(pages: DataFrame, value_name: str = "employees",
     staged = (pages
               .withColumn("_failed", failed)
               .withColumn("_start", F.when(~F.col("_failed"), start))
-              .withColumn("_items", F.when(
-                  F.col("_start") > 0,
-                  parse_array(payload(F.col("html"), F.col("_start")), element))))
+              .withColumn("_text", typed(payload(F.col("html"), F.col("_start"))))
+              .withColumn("_items", parse_array(F.col("_text"), element)))
     status = (F.when(F.col("_failed"), "fetch_error")
               .when(F.col("_start").isNull(), "no_marker")
               .when(F.col("_start") == 0, "no_array")
               .when(F.col("_items").isNull(), "malformed")
               .otherwise("ok"))
     return (staged.withColumn("status", status)
-            .drop("html", "_failed", "_start"))
+            .drop("html", "_failed", "_start", "_text"))
 
 
 def extraction_status(pages: DataFrame, value_name: str = "employees") -> DataFrame:
@@ -85,24 +83,16 @@ def extract_offices(pages: DataFrame) -> DataFrame:
                     F.posexplode_outer("_items").alias("office_pos", "_o"))
             .where(F.col("office_pos").isNotNull())
             .select("page_id", "snapshot_id", F.col("office_pos").cast("int"),
-                    F.col("_o")["name"].alias("name")))
+                    as_text(F.col("_o")["sname"]).alias("name")))
 
 
 def embedded_value_elements(pages: DataFrame, value_name: str = "employees") -> DataFrame:
     """Any named embedded array, one row per element as JSON text.
 
-    Elements are read as variants, so strings keep their quotes and objects
-    come back as compact JSON. An array that the variant reader refuses
-    (an object with a repeated key) is read as JSON texts instead.
+    Numbers keep their digits, and an object that repeats a key comes back as
+    it is.
     """
-    failed = fetch_failed(pages)
-    start = F.when(~failed, array_start(F.col("html"), value_name))
-    text = payload(F.col("html"), start)
-    as_variant = F.from_json(text, T.ArrayType(T.VariantType()), JSON_OPTIONS)
-    staged = pages.select("page_id", as_variant.alias("_v"), text.alias("_t"))
-    elements = (F.when(F.col("_v").isNotNull(),
-                       F.transform("_v", lambda e: F.coalesce(F.to_json(e), F.lit("null"))))
-                .otherwise(F.from_json(F.col("_t"), TEXT_ARRAY, JSON_OPTIONS)))
-    return (staged.select("page_id", F.posexplode(elements).alias("element_pos", "element"))
-            .select("page_id", F.col("element_pos").cast("int"),
-                    F.coalesce("element", F.lit("null")).alias("element")))
+    start = F.when(~fetch_failed(pages), array_start(F.col("html"), value_name))
+    staged = pages.select("page_id", typed(payload(F.col("html"), start)).alias("_text"))
+    return (staged.select("page_id", F.posexplode(array_elements(F.col("_text"))).alias("element_pos", "element"))
+            .select("page_id", F.col("element_pos").cast("int"), "element"))

@@ -1,6 +1,8 @@
 """JSON input that a lenient or limited reader would lose, invent or change.
 All records and pages here are made up for the tests."""
 
+import json
+
 import pytest
 
 from rollbook.plans.load import SnapshotRefused, refresh
@@ -32,6 +34,34 @@ def test_only_objects_are_records_and_numbers_keep_their_digits(spark):
         (None, None), ("A", "2025550101")]
 
 
+NUMBERS_AND_TEXTS = r'''[{"name": "a", "name": 1234567890123.5}, "{\"name\": \"x\"}", {"jobTitle": 2.5e10, "telephone": "1.5E3"},
+    {"name": {"k": ["5", 6.10]}, "worksFor": "none", "telephone": 12345678901234567890123456789012345678901234567890}]'''
+
+
+def test_the_json_type_decides_and_digits_stay(spark):
+    want = [("1234567890123.5", None, None, None, None), (None, "25000000000", None, None, "1.5E3"),
+            ('{"k":["5",6.10]}', None, None, None, "12345678901234567890123456789012345678901234567890")]
+    listed = lambda rows: [tuple(r[c] for c in ("name", "title", "office", "address", "phone")) for r in rows]
+    body = NUMBERS_AND_TEXTS.replace("\n", "")
+    assert listed(json_drop.ingest_json_lines(_lines(spark, body)).orderBy("item_pos").collect()) == want
+    found = pages.ingest_pages(_pages(spark, NUMBERS_AND_TEXTS)).orderBy("record_pos").collect()
+    assert listed(found) == [want[0], (None,) * 5, *want[1:]]
+
+
+def test_elements_are_the_json_they_were(spark):
+    arrays = [NUMBERS_AND_TEXTS, '["x", {"a": 1, "a": 2}, null, true, -0.50, "\\u00e9\\n\\"5"]', "[]"]
+    got = pages.embedded_value_elements(_pages(spark, *arrays)).orderBy("page_id", "element_pos").collect()
+    exact = {"parse_float": str, "parse_int": str, "object_pairs_hook": list}
+    assert [(r["page_id"], json.loads(r["element"], **exact)) for r in got] == [
+        (i, e) for i, a in enumerate(arrays) for e in json.loads(a, **exact)]
+
+
+def test_invalid_numbers_stay_invalid(spark):
+    bad = ["[01]", "[1 2]", "[{5: 1}]", "[-]", "[1.]", "[.5]", "[+1]", "[1a]", '["a"5]']
+    assert {r["status"] for r in pages.extraction_status(_pages(spark, *bad)).collect()} == {"malformed"}
+    assert json_drop.json_parse_errors(_lines(spark, *bad)).count() == len(bad)
+
+
 def test_every_record_of_a_mixed_line_comes_back(spark):
     lines = _lines(spark, '[1, {"name": "A", "x": 1, "x": 2}, {"name": "B"}, "c"]', '{"name": NaN}')
     rows = json_drop.ingest_json_lines(lines).orderBy("item_pos").collect()
