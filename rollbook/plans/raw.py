@@ -8,91 +8,133 @@ the listing was seen when the route records one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.plans.publish import new_version
 from rollbook.plans.snapshots import current_snapshot
-from rollbook.session import new_run_dir, scratch_root
+from rollbook.session import scratch_root
 from rollbook.sources.csv_drop import ingest_csv_lines
 from rollbook.sources.json_drop import ingest_json_lines
 from rollbook.sources.pages import ingest_pages
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import read_table, table_path
 
 RAW_COLUMNS = ("snapshot_id", "name", "title", "office", "address", "phone", "listed_at")
+RAW_SCHEMA = ("snapshot_id bigint, name string, title string, office string, address string, "
+              "phone string, listed_at timestamp")
+SOURCES = {"records": "staff_records", "pages": "directory_pages", "json": "record_json", "csv": "csv_lines"}
 
 
-def _listings(spark: SparkSession, base_dir: str, source: str,
-              snapshot_id: int | None) -> DataFrame:
-    def table(name: str) -> DataFrame:
-        df = read_table(spark, base_dir, name)
-        # A literal filter reaches the Parquet scan, so only the snapshot's
-        # row groups are read.
-        return df if snapshot_id is None else df.where(F.col("snapshot_id") == F.lit(snapshot_id))
-
+def _listings(landed: DataFrame, source: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw listings of rows of a landing table; ``carry`` names columns of theirs to keep."""
     if source == "records":
-        out = table("staff_records").withColumn("listed_at", F.col("observed_at"))
+        out = landed.withColumn("listed_at", F.col("observed_at"))
     elif source == "pages":
-        out = (ingest_pages(table("directory_pages"), carry=("fetched_at",))
-               .withColumnRenamed("fetched_at", "listed_at"))
+        out = ingest_pages(landed, carry=("fetched_at", *carry)).withColumnRenamed("fetched_at", "listed_at")
     elif source == "json":
-        out = ingest_json_lines(table("record_json")).withColumn(
-            "listed_at", F.lit(None).cast("timestamp"))
-    elif source == "csv":
-        out = ingest_csv_lines(table("csv_lines")).withColumn(
-            "listed_at", F.lit(None).cast("timestamp"))
+        out = ingest_json_lines(landed, carry).withColumn("listed_at", F.lit(None).cast("timestamp"))
     else:
-        raise ValueError(f"unknown snapshot source {source!r}")
-    return out.select(*RAW_COLUMNS)
+        out = ingest_csv_lines(landed).withColumn("listed_at", F.lit(None).cast("timestamp"))
+    return out.select(*RAW_COLUMNS, *carry)
 
 
 def snapshot_listings(spark: SparkSession, base_dir: str, snapshot_id: int,
                       source: str) -> DataFrame:
     """Raw listings of one snapshot from the landing table its source names."""
-    return _listings(spark, base_dir, source, snapshot_id)
+    if source not in SOURCES:
+        raise ValueError(f"unknown snapshot source {source!r}")
+    # A literal filter reaches the Parquet scan, so only the snapshot's row groups are read.
+    return _listings(read_table(spark, base_dir, SOURCES[source]).where(F.col("snapshot_id") == F.lit(snapshot_id)),
+                     source)
 
 
-def all_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw listings of every snapshot of every route."""
-    parts = [_listings(spark, base_dir, s, None) for s in ("records", "pages", "json", "csv")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _unit_listings(spark: SparkSession, base_dir: str, source: str, units: list[str] | None) -> DataFrame:
+    """Raw listings with the ``unit`` they come from, of some units or (None) of all."""
+    name = "snapshot_id" if source == "csv" else "_metadata.file_path"
+    landed = read_table(spark, base_dir, SOURCES[source])
+    if units is not None:
+        # Spark only opens the files that the filter names.
+        landed = landed.where(F.col(name).isin([int(u) for u in units] if source == "csv" else units))
+    if source == "csv":
+        return _listings(landed, source).withColumn("unit", F.col("snapshot_id").cast("string"))
+    return _listings(landed.withColumn("unit", F.col(name)), source, ("unit",))
 
 
-def _landed_files(spark: SparkSession, base_dir: str) -> str:
-    """A fingerprint of the landing tables' files: it changes when any file does."""
+def _landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``source``, ``unit`` (the file) and ``signature`` of every landing file. No content is read."""
     found = None
-    for name in ("staff_records", "directory_pages", "record_json", "csv_lines"):
-        files = read_table(spark, base_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        found = files if found is None else found.union(files)
-    total = F.sum(F.xxhash64(*found.columns).cast("decimal(38,0)"))
-    return found.agg(F.sha2(F.concat_ws(":", F.count("*"), total), 256)).first()[0]
+    for source, table in SOURCES.items():
+        files = spark.read.format("binaryFile").load(table_path(base_dir, table)).select(
+            F.lit(source).alias("source"), F.col("_metadata.file_path").alias("unit"),
+            F.concat_ws(":", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time")).alias("signature"))
+        found = files if found is None else found.unionByName(files)
+    return found
 
 
-def stored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``all_listings``, parsed and written once for each state of the landing tables.
+def _csv_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A CSV drop's lines may lie in several landing files, and a record may go on in
+    the next one, so the unit is the drop; its signature is that of its files."""
+    parts = read_table(spark, base_dir, SOURCES["csv"]).select(
+        F.col("snapshot_id").cast("string").alias("unit"), F.concat_ws(
+            ":", "_metadata.file_path", "_metadata.file_size",
+            F.unix_micros("_metadata.file_modification_time")).alias("file")).distinct()
+    return parts.groupBy("unit").agg(F.sha2(F.array_join(F.sort_array(F.collect_set("file")), "\n"), 256)
+                                     .alias("signature")).withColumn("source", F.lit("csv"))
 
-    All models and reports read the same copy under the shared scratch folder
-    until a landing file is added or changed. Stored rows also run each
-    extraction exactly once (left lazy, the models' filters would repeat it)
-    and cut the lineage, so a lost executor re-reads rows instead of parsing.
-    """
-    index = f"{scratch_root(spark)}/rollbook/listings-index/{_landed_files(spark, base_dir)}"
+
+INDEX_SCHEMA = "source string, unit string, signature string, parse string"
+
+
+def _latest_index(spark: SparkSession, root: str) -> tuple[str | None, DataFrame]:
+    """The files that the newest index covers, as one hash, and its rows."""
     try:
-        path = spark.read.parquet(index).first()["path"]
-        return spark.read.parquet(path).select(*RAW_COLUMNS)
+        indexes = spark.read.schema(f"{INDEX_SCHEMA}, files string, version string").parquet(f"{root}/index")
+        newest = indexes.agg(F.max(F.struct("version", "files")).alias("n")).first()["n"]
     except AnalysisException:
-        pass  # not stored yet, or cleaned away
-    path = new_run_dir(spark, "listings")
-    # Not partitioned by snapshot: the models read every snapshot, and one
-    # file per task keeps the file count independent of the snapshot count.
-    all_listings(spark, base_dir).write.parquet(path)
-    # Named only now, so an interrupted write is never read.
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(index)
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+        newest = None  # nothing stored yet, or cleaned away
+    if newest is None:
+        return None, spark.createDataFrame([], INDEX_SCHEMA)
+    rows = indexes.where(F.col("version") == newest["version"])
+    return newest["files"], rows.select("source", "unit", "signature", "parse")
+
+
+def stored_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw listings of every snapshot of every route, each landing file parsed once.
+
+    Parsed rows are kept under the shared scratch folder, and an index says which
+    parse holds each file's rows. A new or changed file is parsed and added; rows
+    of files that are gone, or of their old versions, are left out. All models and
+    reports read the same rows, so extractions never run twice and a lost executor
+    re-reads rows instead of parsing.
+    """
+    root = f"{scratch_root(spark)}/rollbook/listings/{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    files = _landed_files(spark, base_dir)
+    # An order-free sum of hashes: the file list stays on the executors.
+    landed = files.agg(F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)")))).first()[0]
+    known, index = _latest_index(spark, root)
+    if known != landed:
+        units = files.where("source <> 'csv'").unionByName(_csv_units(spark, base_dir))
+        indexed = units.join(index, ["source", "unit", "signature"], "left")
+        version = new_version()
+        for source in SOURCES:
+            every = indexed.where(F.col("source") == source)
+            changed = [row["unit"] for row in every.where("parse is null").select("unit").collect()]
+            if changed:
+                # Not partitioned by snapshot: the models read every snapshot, and one
+                # file per task keeps the file count independent of the snapshot count.
+                (_unit_listings(spark, base_dir, source, None if len(changed) == every.count() else changed)
+                 .write.parquet(f"{root}/rows/parse={version}-{source}"))
+        # Named only now, so an interrupted parse is never read.
+        (indexed.withColumn("parse", F.coalesce("parse", F.concat(F.lit(f"{version}-"), "source")))
+         .withColumn("files", F.lit(landed)).coalesce(1).write.parquet(f"{root}/index/version={version}"))
+        index = _latest_index(spark, root)[1]
+    if index.isEmpty():
+        return spark.createDataFrame([], RAW_SCHEMA)
+    rows = spark.read.schema(f"{RAW_SCHEMA}, unit string, parse string").parquet(f"{root}/rows")
+    return rows.join(index.select("unit", "parse"), ["unit", "parse"]).select(*RAW_COLUMNS)
 
 
 def current_listings(spark: SparkSession, base_dir: str):
@@ -104,8 +146,5 @@ def current_listings(spark: SparkSession, base_dir: str):
     manifests = read_table(spark, base_dir, "snapshot_manifests")
     current = current_snapshot(manifests).first()
     if current is None:
-        empty = spark.createDataFrame(
-            [], "snapshot_id bigint, name string, title string, office string, "
-                "address string, phone string, listed_at timestamp")
-        return None, empty
+        return None, spark.createDataFrame([], RAW_SCHEMA)
     return current, snapshot_listings(spark, base_dir, current["snapshot_id"], current["source"])

@@ -91,19 +91,20 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", line_kind(F.col("body")))
 
 
-def json_listings(classified: DataFrame) -> DataFrame:
-    """Raw listing rows of the object and array lines of ``classify_lines``."""
+def json_listings(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Raw listing rows of the object and array lines of ``classify_lines``.
+    ``carry`` names line columns to keep on every row."""
     return (classified.where(F.col("kind").isin("object", "array"))
-            .select("snapshot_id", "line_no", "kind", typed(F.col("body")).alias("_text"))
-            .select("snapshot_id", "line_no",
+            .select("snapshot_id", "line_no", "kind", *carry, typed(F.col("body")).alias("_text"))
+            .select("snapshot_id", "line_no", *carry,
                     F.explode(_items(F.col("_text"), F.col("kind"))).alias("_i"))
             .select("snapshot_id", "line_no", F.col("_i.pos").cast("int").alias("item_pos"),
-                    *listing_fields(F.col("_i.person"))))
+                    *listing_fields(F.col("_i.person")), *carry))
 
 
-def ingest_json_lines(lines: DataFrame) -> DataFrame:
+def ingest_json_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every person record of the JSON drop lines as a raw listing row."""
-    return json_listings(classify_lines(lines))
+    return json_listings(classify_lines(lines), carry)
 
 
 def json_errors(classified: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def test_refresh_current_models_publishes_every_model(spark, table_dir, expected
     runs = brute.run_times(manifests)
     current = max(runs, key=lambda s: (runs[s], s))
     written = {r["model"]: r for r in jobs.refresh_current_models(spark, table_dir).collect()}
-    assert set(written) == {"dim_employees", "employees_deduped", "mart_headcount_by_office",
+    assert set(written) == {"stg_employees", "dim_employees", "employees_deduped", "mart_headcount_by_office",
                             "mart_headcount_by_title", "mart_dashboard_kpis"}
     dim = [r[1:7] for r in expected["dim"] if r[0] == current]
     assert written["dim_employees"]["rows"] == len(dim)
@@ -132,6 +132,9 @@ def test_refresh_current_models_publishes_every_model(spark, table_dir, expected
     offices = [r[1:] for r in expected["office"] if r[0] == current]
     assert same(spark.table("mart.mart_headcount_by_office").collect(), offices)
     assert spark.table("mart.mart_dashboard_kpis").count() == 1
+    staged = spark.table("staging.stg_employees")
+    assert same(staged.collect(), [r[1:7] for r in expected["stg"] if r[0] == current])
+    assert written["stg_employees"]["rows"] == staged.count()
 
 
 def test_quality_report_finds_violations(spark):
