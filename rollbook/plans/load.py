@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.plans import models
-from rollbook.plans.publish import (new_version, point_view, warehouse,
-                                     snapshot_manifest, write_version)
+from rollbook.plans.publish import commit, new_version, snapshot_manifest, warehouse, write_version
 
 REQUIRED_RAW = ("name", "title", "office", "phone")
 
@@ -64,8 +63,7 @@ def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str
     Each model is computed from the written copy of the one before. A snapshot
     without a single valid employee (no rows, or a required column that is
     null throughout) raises ``SnapshotRefused`` and
-    the published models stay. Views move only after every table is written,
-    staging first, then the dimension; each view switches on its own.
+    the published models stay. All views switch together, after every table is written.
     """
     spark = raw.sparkSession
     version = version or new_version()
@@ -77,17 +75,19 @@ def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str
     dim = spark.read.schema(dim.schema).parquet(dim_path)
     if dim.isEmpty():
         raise SnapshotRefused("the snapshot has no valid employee")
-    paths = {"dim_employees": dim_path, "employees_deduped": dim_path}
+    paths = {"stg_employees": stg_path, "dim_employees": dim_path}
+    shown = {"staging.stg_employees": models.STG_COLUMNS, "mart.dim_employees": dim.columns}
     for name, mart in (("mart_headcount_by_office", models.headcount_by_office(dim)),
                        ("mart_headcount_by_title", models.headcount_by_title(dim)),
                        ("mart_dashboard_kpis", models.dashboard_kpis(dim))):
         paths[name] = write_version(mart, "mart", name, version)
-    point_view(spark, "staging", "stg_employees", stg_path, models.STG_COLUMNS)
-    for name, path in paths.items():
-        point_view(spark, "mart", name, path)
+        shown[f"mart.{name}"] = mart.columns
+    commit(spark, version, shown)
+    # The dimension's former name shows the same rows.
+    spark.sql("CREATE OR REPLACE VIEW mart.employees_deduped AS SELECT * FROM mart.dim_employees")
+    paths["employees_deduped"] = dim_path
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     tables["stg_employees"] = stg.select(*models.STG_COLUMNS)
-    paths["stg_employees"] = stg_path
     return Refresh(tables, paths, version)
 
 

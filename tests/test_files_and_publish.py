@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.plans.load import publish_snapshots
-from rollbook.plans.publish import new_version, publish_tables, write_version
+from rollbook.plans import publish
+from rollbook.plans.publish import expire_versions, lease, new_version, publish_tables, write_version
 from rollbook.sources.files import read_csv_records, read_json_records
 from rollbook.sources.tables import read_table
 
@@ -93,6 +94,52 @@ def test_failed_publish_keeps_the_old_version(spark):
     assert [tuple(r) for r in spark.table("mart.publish_probe").collect()] == [(3, "c")]
 
 
+def _ids(spark, *tables):
+    return [[r["id"] for r in spark.table(f"mart.{table}").collect()] for table in tables]
+
+
+def test_tables_of_a_publish_switch_together(spark, monkeypatch):
+    names = ("switch_a", "switch_b", "switch_c")
+    publish_tables({n: ("mart", spark.range(1, 2)) for n in names})
+    assert _ids(spark, *names) == [[1]] * 3
+
+    def broken(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(publish, "commit", broken)
+        with pytest.raises(OSError):
+            publish_tables({n: ("mart", spark.range(2, 3)) for n in names})
+    assert _ids(spark, *names) == [[1]] * 3  # written, but not committed
+    with monkeypatch.context() as patch:
+        patch.setattr(publish, "ensure_layer", broken)
+        with pytest.raises(OSError):
+            publish_tables({n: ("mart", spark.range(3, 4)) for n in names})
+    assert _ids(spark, *names) == [[3]] * 3  # committed, before any view was touched
+    publish_tables({"switch_b": ("mart", spark.range(4, 5))})
+    assert _ids(spark, *names) == [[3], [4], [3]]
+
+
+def test_expiry_spares_versions_in_use(spark):
+    made = [publish_tables({"expiry_a": ("mart", spark.range(i, i + 1)), "expiry_b": ("mart", spark.range(i, i + 1))},
+                           f"2025010{i}T000000-made-up") for i in (1, 2)]
+    held = lease(spark, ["mart.expiry_a"])["mart.expiry_a"]
+    made += [publish_tables({"expiry_a": ("mart", spark.range(i, i + 1)), "expiry_b": ("mart", spark.range(i, i + 1))},
+                            f"2025010{i}T000000-made-up") for i in (3, 4)]
+    unfinished = write_version(spark.range(5), "mart", "expiry_a", "20250105T000000-made-up")
+
+    def expired(**options):
+        return {r["path"]: r["reason"] for r in expire_versions(spark, **options).collect() if "/expiry_" in r["path"]}
+
+    first = expired(in_use=["20250103T000000-made-up"])
+    assert [[first[paths[n]] for n in ("expiry_a", "expiry_b")] for paths in made] == [
+        [None, None], ["leased", None], ["in use", "in use"], ["current", "current"]]
+    assert first[unfinished] == "not committed"
+    assert {path: os.path.exists(path) for path in first} == {path: reason is not None for path, reason in first.items()}
+    assert [r["id"] for r in held.collect()] == [2] and _ids(spark, "expiry_a", "expiry_b") == [[4], [4]]
+    assert expired()[made[2]["expiry_a"]] is None and made[0]["expiry_a"] not in expired()
+
+
 def test_publish_gate_refuses_empty_and_all_null_snapshots(spark):
     # Made-up raw rows for the test: snapshot 1 is good, snapshot 2 has no
     # phone on any row, snapshot 3 was announced but produced no rows.
