@@ -51,23 +51,25 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                "maxCharsPerColumn": "-1"}
 
 
-def _line_text(lines: DataFrame) -> Column:
-    """The line without a final CR, and without a leading BOM on line 1."""
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+def _line_text(lines: DataFrame, keep_cr: Column) -> Column:
+    """The line without a final CR (unless kept), and without a leading BOM on line 1."""
+    text = F.when(keep_cr, F.col("line")).otherwise(F.regexp_replace(F.col("line"), r"\r\z", ""))
     return F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
 
 
-def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK,
+                    quoted_cr: bool = False) -> DataFrame:
     """Every record of every file with its first line, reason and fields.
 
     Columns: ``snapshot_id``, ``line_no`` (the record's first line), ``line``
     (that line's text as stored), ``reason`` (null for a good record, else
     'unclosed_quote', 'bad_quote' or 'field_count') and the five fields,
     null unless the record is good. Empty lines and header lines between
-    records are skipped; an empty field is null.
+    records are skipped; an empty field is null. ``quoted_cr`` keeps the CR of a
+    line break inside a quoted field.
     """
     text = F.col("_t")
-    staged = lines.select("snapshot_id", "line_no", "line").withColumn("_t", _line_text(lines))
+    staged = lines.select("snapshot_id", "line_no", "line").withColumn("_t", _line_text(lines, F.lit(False)))
     scanned = scan_records(
         staged, "snapshot_id", "line_no",
         exit_closed=text.rlike(_OPEN_FROM_START),
@@ -85,7 +87,7 @@ def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
              "rec_start", "end_open", "last_start")
      .write.parquet(scanned_dir))
     stored = spark.read.parquet(scanned_dir)
-    kept = stored.withColumn("_t", _line_text(stored))
+    kept = stored.withColumn("_t", _line_text(stored, F.col("exit_open") & quoted_cr))
 
     closed = F.concat(F.when(F.col("entry_open"), '"').otherwise(""), F.col("_t"),
                       F.when(F.col("exit_open"), '"').otherwise(""))

@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbook.functions.embedded import JSON_OPTIONS, PERSON
+from rollbook.sources.csv_drop import COLUMNS, parse_csv_lines
 from rollbook.sources.json_drop import classify_lines, json_listings
-
-RAW_CSV = T.StructType([T.StructField(c, T.StringType())
-                        for c in ("name", "title", "office", "address", "phone")])
+from rollbook.sources.text_files import array_parts, numbered_lines
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = PERSON,
                       multi_line: bool = False) -> DataFrame:
     """Person records from JSON files as raw listing rows.
 
-    JSON Lines files split across tasks; ``multi_line=True`` reads files that
-    each hold one JSON array (one task per file). ``schema=None`` infers the
+    Files split across tasks, whether they are JSON Lines or, with
+    ``multi_line=True``, each hold one JSON array. ``schema=None`` infers the
     nested schema, and another schema than the default is read as declared; both
     take Spark's reading of numbers. Text that is not JSON stops the read;
     to set such lines aside instead, use ``rollbook.sources.json_drop`` on them.
     """
     if schema is PERSON:
-        bodies = spark.read.text(path, wholetext=multi_line).select(F.col("value").alias("body"))
+        bodies = array_parts(spark, path) if multi_line else spark.read.text(path).withColumnRenamed("value", "body")
     else:
         reader = spark.read.options(**{**JSON_OPTIONS, "mode": "FAILFAST"}).option("multiLine", multi_line)
         bodies = (reader.schema(schema) if schema else reader).json(path).select(F.to_json(F.struct("*")).alias("body"))
@@ -37,11 +36,13 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | Non
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Raw listing rows from CSV files with the five-column header.
 
-    Spark's CSV reader with quoted line breaks (``multiLine``). A malformed
-    record stops the read. For the drop files' own rules and a quarantine, use
-    ``rollbook.sources.csv_drop`` on the files' lines instead.
+    Quoted fields may hold line breaks. A file is still read by many tasks: its
+    lines are numbered across the splits, and ``rollbook.sources.csv_drop`` works
+    out which of them start a record. A malformed record stops the read; for a
+    quarantine instead, use that module on the numbered lines.
     """
-    return (spark.read.schema(RAW_CSV)
-            .options(header=True, multiLine=True, quote='"', escape='"', mode="FAILFAST",
-                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-            .csv(path))
+    lines = numbered_lines(spark, path).withColumnRenamed("file", "snapshot_id")
+    malformed = F.raise_error(F.concat_ws(" ", F.lit("malformed CSV record:"), "reason", F.lit("in line"), "line_no",
+                                          F.lit("of"), "snapshot_id")).cast("boolean")
+    return (parse_csv_lines(lines, quoted_cr=True)
+            .where(F.when(F.col("reason").isNotNull(), malformed).otherwise(True)).select(*COLUMNS))

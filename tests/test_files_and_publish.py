@@ -1,6 +1,7 @@
 """Whole-file JSON and CSV sources as round trips through a fresh folder, and
 the versioned publish: readers keep the old version when a write fails."""
 
+import json
 import os
 import tempfile
 
@@ -94,6 +95,57 @@ def test_failed_publish_keeps_the_old_version(spark):
     assert [tuple(r) for r in spark.table("mart.publish_probe").collect()] == [(3, "c")]
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark):
+    # A made-up file: every third record spans lines, and some lines look like records of their own.
+    people = [(f"P{i}", "T" if i % 3 else f'a\n"x",b,c,d,{i}\n\n', "O, 1", None if i % 2 else " ä ", str(i)) for i in range(4000)]
+    folder = fresh_dir()
+    with open(f"{folder}/big.csv", "w", newline="\r\n") as f:
+        f.write("name,title,office,address,phone\n")
+        for person in people:
+            f.write(",".join('"' + (v or "").replace('"', '""') + '"' for v in person) + "\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000b")
+    try:
+        got = read_csv_records(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+        people = [(n, t.replace("\n", "\r\n"), *rest) for n, t, *rest in people]
+        assert rows(got) == sorted(people, key=lambda r: [(v is None, v or "") for v in r])
+    finally:
+        spark.conf.set(setting, before)
+    with open(f"{folder}/bad.csv", "w") as f:
+        f.write('name,title,office,address,phone\nA,B,C,D,1\n"lost,B,C,D,2\n')
+    with pytest.raises(Exception, match="unclosed_quote in line 3"):
+        read_csv_records(spark, folder).collect()
+
+
+@pytest.mark.parametrize("indent", [None, 1])
+def test_one_json_array_is_read_by_many_tasks(spark, indent):
+    # A made-up array on one line or many, with brackets and quotes in strings and elements that are no objects.
+    people = [{"name": ['}]"', "{[", "\\", '\\"}'][i % 4] + str(i), "worksFor": {"name": "}"} if i % 3 else None, "telephone": i,
+               "more": [{"x": {}}, "]"]} for i in range(1500)]
+    mixed = [x for p in people for x in ([5, "}", p] if p["telephone"] % 7 == 0 else [p])]
+    folder = fresh_dir()
+    for name, array in {"a": mixed, "b": people[:3] + ["}"], "c": [], "d": ["{"]}.items():
+        with open(f"{folder}/{name}.json", "w") as f:
+            json.dump(array, f, indent=indent)
+    want = sorted((p["name"], p["worksFor"] and "}", str(p["telephone"])) for p in people + people[:3])
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5000b")
+    try:
+        assert sorted(tuple(r) for r in read_json_records(spark, folder, multi_line=True).select(
+            "name", "office", "phone").collect()) == want
+        for bad in ('[{"name": "A"},]', '[{"name": "A"} {"name": "B"}]', '[{"name": "A"}', '[{"name": "A"}]]', '[{"name": "A}]'):
+            odd = fresh_dir()
+            with open(f"{odd}/bad.json", "w") as f:
+                f.write(bad)
+            with pytest.raises(Exception, match="not a JSON record"):
+                read_json_records(spark, odd, multi_line=True).collect()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _ids(spark, *tables):
     return [[r["id"] for r in spark.table(f"mart.{table}").collect()] for table in tables]
 
