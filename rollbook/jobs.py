@@ -303,6 +303,16 @@ def employee_sample(spark: SparkSession, base_dir: str, n: int = 200) -> DataFra
     return models.employee_sample(_current_models(spark, base_dir)["dim_employees"], n)
 
 
+def offices_by_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current snapshot's office mart, largest office first."""
+    return models.by_headcount(_current_models(spark, base_dir)["mart_headcount_by_office"], "office")
+
+
+def titles_by_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current snapshot's job title mart, commonest title first."""
+    return models.by_headcount(_current_models(spark, base_dir)["mart_headcount_by_title"], "job_title")
+
+
 def kpi_header(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current snapshot's KPI row as display text."""
     return models.kpi_header(_current_models(spark, base_dir)["mart_dashboard_kpis"])
@@ -312,24 +322,17 @@ def refresh_current_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish every model of the current snapshot, then list what was written.
 
     One row per published model: its name, version, path and row count,
-    counted from the written copy. All tables are written before any view
-    moves. A snapshot that would empty the marts publishes nothing, and the
+    counted while it was written. All views switch together. A snapshot that would empty the marts publishes nothing, and the
     result has no rows.
     """
     current, raw = current_listings(spark, base_dir)
     run_ts = current["run_ts"] if current is not None else None
     try:
         done = refresh(raw, F.lit(run_ts).cast("timestamp"))
+        rows = [(name, done.version, path, done.measured[name]["rows"]) for name, path in sorted(done.paths.items())]
     except SnapshotRefused:
-        return spark.createDataFrame([], "model string, version string, path string, rows bigint")
-    parts = [done.tables[name].agg(F.count("*").alias("rows")).select(
-                 F.lit(name).alias("model"), F.lit(done.version).alias("version"),
-                 F.lit(path).alias("path"), "rows")
-             for name, path in sorted(done.paths.items())]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        rows = []
+    return spark.createDataFrame(rows, "model string, version string, path string, rows bigint")
 
 
 def refresh_on_arrival(spark: SparkSession, base_dir: str) -> DataFrame:

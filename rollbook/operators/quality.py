@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def null_violations(df: DataFrame, col: str) -> DataFrame:
+    """The rows without a value in ``col``."""
+    return df.where(F.col(col).isNull())
+
+
 def unique_violations(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Values of ``col`` found more than once (within each ``by`` group), with
     ``occurrences``. Nulls are not values, so repeated nulls are not reported."""
@@ -68,3 +73,15 @@ def quality_report(tables: Mapping[str, DataFrame],
     for p in parts[1:]:
         report = report.unionByName(p)
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+def null_report(spark: SparkSession, measured: Mapping[str, Mapping[str, int]],
+                checks: Mapping[str, tuple] = STANDARD_CHECKS) -> DataFrame:
+    """The not-null assertions of ``quality_report`` from what a publish counted while it wrote.
+
+    ``measured`` has the counts of ``rollbook.plans.publish.write_measured`` by relation.
+    """
+    rows = [(relation, "not_null", column, measured[relation][f"null {column}"], measured[relation][f"null {column}"] == 0)
+            for relation, (columns, _, _) in checks.items() for column in columns]
+    return spark.createDataFrame(
+        rows, "relation string, check_name string, key_columns string, failures bigint, passed boolean")

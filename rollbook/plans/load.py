@@ -14,13 +14,14 @@ rows they announce.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.plans import models
-from rollbook.plans.publish import commit, new_version, snapshot_manifest, warehouse, write_version
+from rollbook.plans.publish import commit, new_version, snapshot_manifest, warehouse, write_measured, write_version
 
 REQUIRED_RAW = ("name", "title", "office", "phone")
 
@@ -31,10 +32,12 @@ class SnapshotRefused(ValueError):
 
 @dataclass
 class Refresh:
-    """The stored models of one refresh, by name, and where they were written."""
+    """The stored models of one refresh, by name: where they were written, and the
+    rows and nulls counted on the way."""
     tables: dict[str, DataFrame]
     paths: dict[str, str]
     version: str
+    measured: dict[str, dict[str, int]]
 
 
 def build_models(raw: DataFrame, run_ts: Column | str | dt.datetime,
@@ -68,27 +71,30 @@ def refresh(raw: DataFrame, run_ts: Column | str | dt.datetime, phone_mode: str
     spark = raw.sparkSession
     version = version or new_version()
     stg = models.stage_employees(raw, run_ts, phone_mode, carry=("listed_at",))
-    stg_path = write_version(stg, "staging", "stg_employees", version)
-    stg = spark.read.schema(stg.schema).parquet(stg_path)
-    dim = models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),))
-    dim_path = write_version(dim, "mart", "dim_employees", version)
-    dim = spark.read.schema(dim.schema).parquet(dim_path)
-    if dim.isEmpty():
+    measured, paths, shown = {}, {}, {}
+
+    def written(df: DataFrame, layer: str, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        paths[name], measured[name] = write_measured(df, layer, name, version)
+        shown[f"{layer}.{name}"] = columns or df.columns
+        return spark.read.schema(df.schema).parquet(paths[name])
+
+    stg = written(stg, "staging", "stg_employees", models.STG_COLUMNS)
+    dim = written(models.dim_employees(stg, newest_first=(F.col("listed_at").desc_nulls_last(),)),
+                  "mart", "dim_employees")
+    if not measured["dim_employees"]["rows"]:
         raise SnapshotRefused("the snapshot has no valid employee")
-    paths = {"stg_employees": stg_path, "dim_employees": dim_path}
-    shown = {"staging.stg_employees": models.STG_COLUMNS, "mart.dim_employees": dim.columns}
-    for name, mart in (("mart_headcount_by_office", models.headcount_by_office(dim)),
-                       ("mart_headcount_by_title", models.headcount_by_title(dim)),
-                       ("mart_dashboard_kpis", models.dashboard_kpis(dim))):
-        paths[name] = write_version(mart, "mart", name, version)
-        shown[f"mart.{name}"] = mart.columns
+    written(models.headcount_by_office(dim), "mart", "mart_headcount_by_office")
+    written(models.headcount_by_title(dim), "mart", "mart_headcount_by_title")
+    groups = {"office": measured["mart_headcount_by_office"]["rows"],
+              "job_title": measured["mart_headcount_by_title"]["rows"]}
+    written(models.dashboard_kpis(dim, groups=groups), "mart", "mart_dashboard_kpis")
     commit(spark, version, shown)
     # The dimension's former name shows the same rows.
     spark.sql("CREATE OR REPLACE VIEW mart.employees_deduped AS SELECT * FROM mart.dim_employees")
-    paths["employees_deduped"] = dim_path
+    paths["employees_deduped"], measured["employees_deduped"] = paths["dim_employees"], measured["dim_employees"]
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     tables["stg_employees"] = stg.select(*models.STG_COLUMNS)
-    return Refresh(tables, paths, version)
+    return Refresh(tables, paths, version, measured)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,14 +101,23 @@ def headcount_by_title(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                  F.max("transformed_at").alias("last_refreshed_at")))
 
 
-def dashboard_kpis(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def dashboard_kpis(dim: DataFrame, by: Sequence[str] = (), groups: Mapping[str, int] | None = None) -> DataFrame:
     """Exactly one row (per ``by`` group): totals, distinct counts, mean phone
     length, refresh time. Without ``by``, empty input gives four zeros and two
-    nulls. Distinct counts are exact and ignore nulls."""
+    nulls. Distinct counts are exact and ignore nulls.
+
+    Every distinct count makes Spark copy all rows once more. A caller that has
+    counted the offices and job titles, as the rows of the headcount marts, gives
+    them in ``groups`` by column name."""
+    def distinct(column: str) -> Column:
+        if groups and column in groups:
+            return F.coalesce(F.max(F.lit(groups[column]).cast("long")), F.lit(0).cast("long"))
+        return F.count_distinct(column)
+
     return dim.groupBy(*by).agg(
         F.count("*").alias("total_employees"),
-        F.count_distinct("office").alias("distinct_offices"),
-        F.count_distinct("job_title").alias("distinct_job_titles"),
+        distinct("office").alias("distinct_offices"),
+        distinct("job_title").alias("distinct_job_titles"),
         F.count_distinct("address").alias("distinct_addresses"),
         F.round(F.avg(F.length("phone_digits")), 1).cast("double").alias("avg_phone_digits_length"),
         F.max("transformed_at").alias("data_refreshed_at"))

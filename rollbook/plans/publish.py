@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.session import scratch_root
@@ -74,6 +74,17 @@ def write_version(df: DataFrame, layer: str, name: str, version: str,
     return path
 
 
+def write_measured(df: DataFrame, layer: str, name: str, version: str) -> tuple[str, dict[str, int]]:
+    """``write_version``, and what was written: ``rows`` and the nulls of every column.
+
+    The rows are counted as they pass, so no check has to read the table again.
+    """
+    seen = Observation()
+    nulls = [F.count_if(F.col(column).isNull()).alias(f"null {column}") for column in df.columns]
+    path = write_version(df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls), layer, name, version)
+    return path, seen.get
+
+
 def _commits(spark: SparkSession) -> str:
     return f"{warehouse(spark)}/commits"
 

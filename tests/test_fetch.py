@@ -1,8 +1,31 @@
 """The page fetcher over URLs from one file."""
 
+import io
 import time
-
-from rollbook.sources.fetch import fetch_pages
+import urllib.error
+import urllib.request
+from email.message import Message
+
+from rollbook.sources.fetch import fetch_pages, http_get
+
+
+def test_http_get_returns_status_and_text(monkeypatch):
+    # Made-up answers in place of the network.
+    def opened(request, timeout):
+        sent.append((request.full_url, dict(request.header_items()), timeout))
+        headers = Message()
+        headers["Content-Type"] = "text/html; charset=latin-1"
+        if request.full_url.endswith("missing"):
+            raise urllib.error.HTTPError(request.full_url, 404, "Not Found", headers, io.BytesIO(b"gone"))
+        answer = io.BytesIO("caf\u00e9".encode("latin-1"))
+        answer.status, answer.headers = 200, headers
+        return answer
+
+    sent = []
+    monkeypatch.setattr(urllib.request, "urlopen", opened)
+    assert http_get("http://example.invalid/a", 5.0, {"headers": "X-Made-Up: yes\nbroken"}) == (200, "caf\u00e9")
+    assert http_get("http://example.invalid/missing", 5.0) == (404, "gone")
+    assert sent[0] == ("http://example.invalid/a", {"X-made-up": "yes", "Broken": ""}, 5.0) and sent[1][2] == 5.0
 
 
 def test_urls_of_one_file_are_fetched_by_many_tasks(spark):

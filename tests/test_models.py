@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import jobs
-from rollbook.operators.quality import quality_report
+from rollbook.operators.quality import null_report, null_violations, quality_report
 from rollbook.plans import models
+from rollbook.plans.publish import new_version, write_measured
 from tests import brute
 
 TABLES = ("staff_records", "directory_pages", "record_json", "csv_lines", "snapshot_manifests")
@@ -135,6 +136,27 @@ def test_refresh_current_models_publishes_every_model(spark, table_dir, expected
     staged = spark.table("staging.stg_employees")
     assert same(staged.collect(), [r[1:7] for r in expected["stg"] if r[0] == current])
     assert written["stg_employees"]["rows"] == staged.count()
+    kpis = [tuple(map(norm, r[1:])) for r in expected["kpis"] if r[0] == current]
+    assert [tuple(map(norm, r)) for r in spark.table("mart.mart_dashboard_kpis").collect()] == kpis
+
+
+def test_marts_are_served_largest_first(spark, table_dir, expected):
+    manifests = pq.read_table(os.path.join(table_dir, "snapshot_manifests.parquet")).to_pylist()
+    runs = brute.run_times(manifests)
+    current = max(runs, key=lambda s: (runs[s], s))
+    for job, mart in ((jobs.offices_by_headcount, "office"), (jobs.titles_by_headcount, "title")):
+        want = sorted((r[1:] for r in expected[mart] if r[0] == current), key=lambda r: (-r[1], r[0]))
+        assert [tuple(r)[:3] for r in job(spark, table_dir).collect()] == [tuple(r)[:3] for r in want]
+
+
+def test_nulls_are_counted_while_writing(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame([("A", None), (None, None), ("B", "x")], "office string, job_title string")
+    path, measured = write_measured(df, "mart", "null_probe", new_version())
+    assert measured == {"rows": 3, "null office": 1, "null job_title": 2}
+    assert null_violations(spark.read.parquet(path), "office").count() == 1
+    report = null_report(spark, {"m": measured}, {"m": (("office", "job_title"), (), ())}).collect()
+    assert [tuple(r) for r in report] == [("m", "not_null", "office", 1, False), ("m", "not_null", "job_title", 2, False)]
 
 
 def test_quality_report_finds_violations(spark):
