@@ -11,11 +11,13 @@ by at most that much in their distance to a vantage point, so a link can only
 cross a split close to its boundary. Fingerprints that close to the boundary on
 the inner side are copied to the outer side; then every link lies whole in some
 leaf. The upper tree is fitted on a bounded sample and deals the leaves out to
-tasks. Each task splits its leaf further in the same way and compares the rest
-pair by pair. A poor sample makes leaves uneven but loses no link.
+tasks. Leaves that are still too large for one task are split again, each by a
+sample of its own, level by level until all fit. Each task splits its leaf further in
+the same way and compares the rest pair by pair. A poor sample makes leaves uneven
+but loses no link.
 
 Many fingerprints within a few bits of each other cannot be split that way. A
-leaf too crowded for one task is linked by shared values halfway between two
+large leaf that no vantage point divides is linked by shared values halfway between two
 fingerprints instead, so its work grows with its size and not with the square.
 
 Defined results: texts without words (or null) have fingerprint zero and are
@@ -40,7 +42,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SAMPLE = 20_000  # fingerprints the upper tree is fitted on
 LEAF = 2_048     # fingerprints compared pair by pair
-CROWD = 65_536   # fingerprints that one task may get in a leaf without a split
+CROWD = 65_536   # fingerprints that one task may get
+CROWD_SAMPLE = 1_000  # fingerprints that a further split of a leaf is fitted on
 SEED = 42
 
 
@@ -104,7 +107,7 @@ def _sides(points: np.ndarray, vantage: int, radius: int, max_bits: int) -> tupl
 
 
 def fit_tree(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[int, int, int, int]]:
-    """Nodes as (vantage, radius, inner node, outer node); a leaf has inner node -1, a crowded one -2."""
+    """Nodes as (vantage, radius, inner node, outer node); a leaf has inner node -1."""
     rng, nodes = np.random.default_rng(SEED), []
     weight = total / max(len(sample), 1)
 
@@ -115,8 +118,6 @@ def fit_tree(sample: np.ndarray, total: int, max_bits: int) -> list[tuple[int, i
         if split:
             inside, outside = _sides(points, *split, max_bits)
             nodes[at] = (*split, grow(points[inside]), grow(points[outside]))
-        elif len(points) * weight > CROWD:
-            nodes[at] = (0, 0, -2, -1)
         return at
 
     grow(sample)
@@ -202,6 +203,35 @@ def halfway_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("fingerprint").alias("a"), F.min(nearer).over(halfway).alias("b")).where("a <> b"))
 
 
+def spread(leaves: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame | None]:
+    """``fingerprint`` and ``leaf`` in leaves that each fit one task, and in those that can't be split."""
+    def split(leaf: pd.DataFrame) -> pd.DataFrame:
+        found = _split(leaf["fingerprint"].to_numpy().view(np.uint64), max_bits, np.random.default_rng(SEED))
+        vantage, radius = found or (0, None)
+        return pd.DataFrame({"leaf": leaf["leaf"][:1], "vantage": np.array([vantage], np.uint64).view(np.int64),
+                             "radius": pd.array([radius], "Int32")})
+
+    fitting, dense = None, None
+    by_hash = Window.partitionBy("leaf").orderBy(F.xxhash64("fingerprint"))
+    while True:
+        crowds = stored(leaves.groupBy("leaf").count().where(F.col("count") > CROWD).select("leaf"), "crowded-leaves")
+        fits = leaves.join(crowds, "leaf", "left_anti").select("fingerprint", "leaf")
+        fitting = fits if fitting is None else fitting.union(fits)
+        if crowds.isEmpty():
+            return fitting, dense
+        crowded = leaves.join(crowds, "leaf", "left_semi")
+        sample = crowded.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= CROWD_SAMPLE)
+        splits = stored(sample.select("fingerprint", "leaf").groupBy("leaf").applyInPandas(
+            split, "leaf long, vantage long, radius int"), "leaf-splits")
+        cut = crowded.join(splits, "leaf")
+        whole = cut.where("radius is null").select("fingerprint", "leaf")
+        dense = whole if dense is None else dense.union(whole)
+        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
+        sides = F.array_compact(F.array(F.when(distance <= F.col("radius"), F.xxhash64("leaf", F.lit("inner"))),
+                                        F.when(distance > F.col("radius") - max_bits, F.xxhash64("leaf", F.lit("outer")))))
+        leaves = stored(cut.where("radius is not null").select("fingerprint", F.explode(sides).alias("leaf")), "leaves")
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all ``fingerprint`` values within ``max_bits``."""
     sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()
@@ -212,13 +242,11 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         found = linked(leaf["fingerprint"].to_numpy().view(np.uint64), max_bits)
         return pd.DataFrame(found[:, found[0] != found[1]].view(np.int64).T, columns=["a", "b"])
 
-    placed = fingerprints.select("fingerprint", F.explode(_leaves(nodes, max_bits)("fingerprint")).alias("leaf"))
-    crowds = [at for at, node in enumerate(nodes) if node[2] == -2]
-    if not crowds:
-        return placed.groupBy("leaf").applyInPandas(links, "a long, b long")
-    crowded = F.col("leaf").isin(crowds)
-    return (placed.where(~crowded).groupBy("leaf").applyInPandas(links, "a long, b long")
-            .union(halfway_links(placed.where(crowded), max_bits)))
+    leaves = stored(fingerprints.select("fingerprint", F.explode(
+        _leaves(nodes, max_bits)("fingerprint").cast("array<long>")).alias("leaf")), "leaves")
+    fitting, dense = spread(leaves, max_bits)
+    found = fitting.groupBy("leaf").applyInPandas(links, "a long, b long")
+    return found if dense is None else found.union(halfway_links(dense, max_bits))
 
 
 def near_duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -156,6 +156,30 @@ def test_no_task_gets_a_crowded_leaf_whole(spark, monkeypatch, max_bits):
     assert len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs})
 
 
+def test_large_leaves_are_split_until_they_fit(spark, monkeypatch):
+    search = simhash.linked
+
+    def bounded(points, max_bits):
+        assert len(points) <= 300
+        return search(points, max_bits)
+
+    monkeypatch.setattr(simhash, "SAMPLE", 40)  # far too few for the upper tree
+    monkeypatch.setattr(simhash, "CROWD_SAMPLE", 100)
+    monkeypatch.setattr(simhash, "LEAF", 32)
+    monkeypatch.setattr(simhash, "CROWD", 300)
+    monkeypatch.setattr(simhash, "linked", bounded)
+    rng = np.random.default_rng(7)
+    seeds = rng.integers(0, 2**64, 1200, dtype=np.uint64)
+    near = seeds[:400] ^ (np.uint64(1) << rng.integers(0, 64, 400, dtype=np.uint64))
+    points = np.unique(np.r_[seeds, near, near[:200] ^ (np.uint64(1) << rng.integers(0, 64, 200, dtype=np.uint64))])
+    table = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
+    fitting, dense = simhash.spread(table.withColumn("leaf", F.lit(0).cast("long")), 2)
+    assert dense.isEmpty() and fitting.select("fingerprint").distinct().count() == len(points)
+    root = {r.a: r.b for r in component_roots(simhash.fingerprint_links(table, 2)).collect()}
+    pairs = set(zip([root.get(int(p), int(p)) for p in points.view(np.int64)], _brute_groups(points, 2), strict=True))
+    assert len(pairs) == len({p[0] for p in pairs}) == len({p[1] for p in pairs})
+
+
 def test_one_document_of_each_group_stays(spark):
     long = prose(400, 5, [f"w{i}" for i in range(500)])
     texts = [long, long.upper(), long + " end", None, "", prose(300, 6, [f"v{i}" for i in range(500)])]
