@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before kept, and the
 folder with the other tables; its result is written and read again before the
 next stage. Documents that fail the quality rules or score as toxic go, one
-document of every near-duplicate group stays, and the rest is packed.
+document of every near-duplicate group stays, and the rest is packed into
+sequences of token ids.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), with_ids=True)
 
 
 STAGES = [

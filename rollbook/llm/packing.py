@@ -138,19 +138,20 @@ def _stream_starts(lengths: DataFrame) -> DataFrame:
             .select("row", (F.col("offset") + F.col("inside")).alias("position")))
 
 
-def _cut(length: int):
+def _cut(length: int, with_ids: bool):
     """The pieces of a document that starts at ``position`` of the stream."""
     @F.pandas_udf("array<struct<start: long, length: long, ids_crc32: long, "
-                  "sequence_id: long, offset: long>>")
+                  f"sequence_id: long, offset: long{', ids: binary' if with_ids else ''}>>")
     def cut(ids: pd.Series, position: pd.Series) -> pd.Series:
         def pieces(data: bytes, at: int) -> list[dict]:
             found, start, total = [], 0, len(data) // 4
             while start < total:
                 offset = (at + start) % length
                 size = min(length - offset, total - start)
-                found.append({"start": start, "length": size,
-                              "ids_crc32": crc32(memoryview(data)[4 * start:4 * (start + size)]),
-                              "sequence_id": (at + start) // length, "offset": offset})
+                held = memoryview(data)[4 * start:4 * (start + size)]
+                piece = {"start": start, "length": size, "ids_crc32": crc32(held),
+                         "sequence_id": (at + start) // length, "offset": offset}
+                found.append(piece | {"ids": bytes(held)} if with_ids else piece)
                 start += size
             return found
 
@@ -159,8 +160,13 @@ def _cut(length: int):
     return cut
 
 
-def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece: which ids of which document lie where in which sequence."""
+def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS,
+           with_ids: bool = False) -> DataFrame:
+    """One row per piece: which ids of which document lie where in which sequence.
+
+    ``with_ids`` adds the ids themselves, as little-endian 32-bit integers in one
+    binary value: a sequence is its pieces' ``ids``, joined by ``offset``.
+    """
     tokens = stored(
         docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                     _tokenized(tokenizer_path)(F.coalesce("text", F.lit(""))).alias("t"))
@@ -168,9 +174,9 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS)
     starts = _stream_starts(tokens.select("row", "curve", "doc_tokens"))
     # Both sides grow with the corpus, so neither is broadcast.
     return (tokens.join(starts.hint("merge"), "row")
-            .select("doc_id", "doc_tokens", F.explode(_cut(length)("ids", "position")).alias("p"))
+            .select("doc_id", "doc_tokens", F.explode(_cut(length, with_ids)("ids", "position")).alias("p"))
             .select("doc_id", "p.start", "p.length", "p.ids_crc32", "doc_tokens",
-                    "p.sequence_id", "p.offset"))
+                    "p.sequence_id", "p.offset", *["p.ids"] * with_ids))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

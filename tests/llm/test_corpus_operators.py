@@ -57,13 +57,15 @@ def test_pieces_hold_every_id_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     library = Tokenizer.from_file(path)
     docs, texts = documents(spark)
-    pieces = packing.packed(docs, path, length=256).collect()
+    assert "ids" not in packing.packed(docs, path).columns
+    pieces = packing.packed(docs, path, length=256, with_ids=True).collect()
     ids = {i: np.array(library.encode(t or "", add_special_tokens=False).ids + [1], dtype="<u4")
            for i, t in texts.items()}
     ends = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == ends.get(p.doc_id, 0) and p.doc_tokens == len(ids[p.doc_id])
         ends[p.doc_id] = p.start + p.length
+        assert p.ids == ids[p.doc_id][p.start:ends[p.doc_id]].tobytes()
         assert p.ids_crc32 == crc32(ids[p.doc_id][p.start:ends[p.doc_id]].tobytes())
     assert ends == {i: len(v) for i, v in ids.items()}
     sequences = {}
