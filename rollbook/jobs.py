@@ -1,8 +1,7 @@
 """Runnable jobs over a folder of landing tables.
 
 Each job takes a session and the folder holding the landing tables
-(``staff_records``, ``directory_pages``, ``record_json``, ``csv_lines``,
-``snapshot_manifests``, ``offices``, one Parquet dataset each), runs one
+(those of ``rollbook.sources.tables``, one Parquet dataset each), runs one
 plan over the whole of its tables and returns the result as a DataFrame.
 Jobs that publish (the three ingest routes, the streams) write under the
 shared scratch folder of the session and return what they wrote, read back

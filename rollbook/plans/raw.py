@@ -20,12 +20,12 @@ from rollbook.session import scratch_root
 from rollbook.sources.csv_drop import ingest_csv_lines
 from rollbook.sources.json_drop import ingest_json_lines
 from rollbook.sources.pages import ingest_pages
-from rollbook.sources.tables import read_table, table_path
+from rollbook.sources.tables import LISTINGS_TABLE, read_table, table_path
 
 RAW_COLUMNS = ("snapshot_id", "name", "title", "office", "address", "phone", "listed_at")
 RAW_SCHEMA = ("snapshot_id bigint, name string, title string, office string, address string, "
               "phone string, listed_at timestamp")
-SOURCES = {"records": "staff_records", "pages": "directory_pages", "json": "record_json", "csv": "csv_lines"}
+SOURCES = {"records": LISTINGS_TABLE, "pages": "directory_pages", "json": "record_json", "csv": "csv_lines"}
 
 
 def _listings(landed: DataFrame, source: str, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-STAFF_RECORDS = T.StructType([
+# The landing table whose rows are listings already.
+LISTINGS_TABLE = "staff_records"
+
+RAW_LISTINGS = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -61,7 +64,7 @@ OFFICES = T.StructType([
 ])
 
 SCHEMAS = {
-    "staff_records": STAFF_RECORDS,
+    LISTINGS_TABLE: RAW_LISTINGS,
     "directory_pages": DIRECTORY_PAGES,
     "record_json": RECORD_JSON,
     "csv_lines": CSV_LINES,

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 
+from rollbook.sources.tables import LISTINGS_TABLE
+
 DECODER = json.JSONDecoder()
 FIELDS = ("name", "title", "office", "address", "phone")
 
@@ -254,7 +256,7 @@ def run_times(manifests):
 def all_listings(tables):
     """(snapshot_id, name, title, office, address, phone, listed_at) of every route."""
     out = [(r["snapshot_id"], r["name"], r["title"], r["office"], r["address"], r["phone"],
-            r["observed_at"]) for r in tables["staff_records"]]
+            r["observed_at"]) for r in tables[LISTINGS_TABLE]]
     fetched = {p["page_id"]: p["fetched_at"] for p in tables["directory_pages"]}
     out += [(s, *fields, fetched[page]) for s, page, _, *fields in
             page_listings(tables["directory_pages"])]

@@ -12,7 +12,7 @@ from rollbook.plans.load import publish_snapshots
 from rollbook.plans import publish
 from rollbook.plans.publish import expire_versions, lease, new_version, publish_tables, write_version
 from rollbook.sources.files import read_csv_records, read_json_records
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import LISTINGS_TABLE, read_table
 
 FIELDS = ["name", "title", "office", "address", "phone"]
 
@@ -35,7 +35,7 @@ def as_person(df):
 
 
 def test_json_lines_round_trip(spark, table_dir):
-    records = read_table(spark, table_dir, "staff_records").select(*FIELDS)
+    records = read_table(spark, table_dir, LISTINGS_TABLE).select(*FIELDS)
     out = f"{fresh_dir()}/json"
     as_person(records).write.json(out)
     assert rows(read_json_records(spark, out)) == rows(records)
@@ -59,7 +59,7 @@ def test_json_array_files(spark):
 
 
 def test_csv_round_trip(spark, table_dir):
-    records = read_table(spark, table_dir, "staff_records").select(*FIELDS)
+    records = read_table(spark, table_dir, LISTINGS_TABLE).select(*FIELDS)
     out = f"{fresh_dir()}/csv"
     records.write.options(header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
                           ignoreTrailingWhiteSpace=False).csv(out)

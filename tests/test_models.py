@@ -12,9 +12,10 @@ from rollbook import jobs
 from rollbook.operators.quality import null_report, null_violations, quality_report
 from rollbook.plans import models
 from rollbook.plans.publish import new_version, write_measured
+from rollbook.sources.tables import LISTINGS_TABLE
 from tests import brute
 
-TABLES = ("staff_records", "directory_pages", "record_json", "csv_lines", "snapshot_manifests")
+TABLES = (LISTINGS_TABLE, "directory_pages", "record_json", "csv_lines", "snapshot_manifests")
 
 
 def norm(v):

@@ -6,6 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from rollbook.plans.raw import stored_listings
+from rollbook.sources.tables import LISTINGS_TABLE
 
 
 def _rows(df):
@@ -14,7 +15,7 @@ def _rows(df):
 
 def test_each_landing_file_is_parsed_once(spark, data_root, tmp_path):
     tables = tmp_path / "landing tables"
-    for name in ("staff_records", "directory_pages", "record_json", "csv_lines"):
+    for name in (LISTINGS_TABLE, "directory_pages", "record_json", "csv_lines"):
         folder = tables / f"{name}.parquet"
         os.makedirs(folder)
         # Only the contents: the data folder may be read-only.
@@ -25,7 +26,7 @@ def test_each_landing_file_is_parsed_once(spark, data_root, tmp_path):
     assert set(stored_listings(spark, str(tables)).inputFiles()) == parsed
 
     # Made-up landing files: a record, a JSON line, and the rest of a CSV record that the first file left open.
-    new = {"staff_records": spark.createDataFrame([(1, -1, "New")], "record_id long, snapshot_id long, name string"),
+    new = {LISTINGS_TABLE: spark.createDataFrame([(1, -1, "New")], "record_id long, snapshot_id long, name string"),
            "record_json": spark.createDataFrame([(-2, 1, '{"name": "Json"}')],
                                                 "snapshot_id long, line_no long, body string")}
     lines = ['name,title,office,address,phone', '"Csv', 'Person",a,b,c,1']
@@ -43,7 +44,7 @@ def test_each_landing_file_is_parsed_once(spark, data_root, tmp_path):
     csv.where("line_no = 3").coalesce(1).write.mode("append").parquet(str(tables / "csv_lines.parquet"))
     assert stored_listings(spark, str(tables)).where(F.col("name") == "Csv\nPerson").count() == 1
 
-    for name in ("staff_records", "record_json", "csv_lines"):
+    for name in (LISTINGS_TABLE, "record_json", "csv_lines"):
         for file in os.listdir(tables / f"{name}.parquet"):
             if file.endswith(".parquet") and file != "first.parquet":
                 os.remove(tables / f"{name}.parquet" / file)
