@@ -290,7 +290,7 @@ def repaired(turns: DataFrame) -> DataFrame:
     blocks = rows.groupBy("conv_id", number).agg(F.sort_array(F.collect_list(F.struct(
         "place", "role", "text", F.when(initial.isin("s", "u", "a"), initial).otherwise("o").alias("initial"),
         (trimmed == "").alias("blank"), (~F.right(trimmed, F.lit(1)).isin(".", "!", "?")).alias("cut")))).alias("rows"))
-    symbol = lambda fresh: lambda row: (
+    symbol = lambda fresh: lambda row: (
         F.when(row["blank"], "b").when(~F.array_contains(fresh, row["place"]), "d")
         .when(row["cut"], F.upper(row["initial"])).otherwise(row["initial"]))
     blocks = stored(
@@ -304,7 +304,7 @@ def repaired(turns: DataFrame) -> DataFrame:
     spans = rows.groupBy("conv_id").agg(F.coalesce(
         F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"),
         F.lit(0).cast("long").alias("number"))
-    old = lambda edit: F.get("rows", edit["row"])
+    old = lambda edit: F.get("rows", edit["row"])
     return (_joined(_joined(blocks, plans, "conv_id", "number"), spans, "conv_id", "number")
             .select("conv_id", "number", F.transform("edits", lambda edit: F.struct(
                 F.coalesce(edit["role"], old(edit)["role"]).alias("role"),
@@ -326,7 +326,7 @@ def repair_report(blocks: DataFrame, conversations: DataFrame) -> DataFrame:
         _digests, f"conv_id {id_type}, repaired_sha256 string")
     whole = blocks.where("number = 0")
     every = conversations.select("conv_id").distinct()
-    zero = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    zero = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
     return (_joined(_joined(every, whole, "conv_id"), digests, "conv_id")
             .select("conv_id", *map(zero, ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
                     F.coalesce("audit", F.lit("")).alias("audit"),

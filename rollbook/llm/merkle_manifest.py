@@ -68,7 +68,7 @@ def _exchanged(partitions: DataFrame, unit: int) -> DataFrame:
     """
     number, count = F.col("number"), F.col("partitions")
     mine, offset = _floor(number, unit), number % unit
-    under = lambda node: F.least(F.lit(unit), count - node * unit)
+    under = lambda node: F.least(F.lit(unit), count - node * unit)
     first = mine - mine % FANOUT
     run = F.sequence(first, F.least(first + FANOUT - 1, _floor(count - 1, unit)))
     partners = F.flatten(F.transform(run, lambda node: F.when(offset < under(node), F.transform(

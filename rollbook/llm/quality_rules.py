@@ -52,7 +52,7 @@ def _repeated_words(words: Column) -> Column:
         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))))
 
     def covered(by_hash: Column) -> Column:
-        same = lambda a, b: F.coalesce(F.get(by_hash, a)["h"] == b["h"], F.lit(False))
+        same = lambda a, b: F.coalesce(F.get(by_hash, a)["h"] == b["h"], F.lit(False))
         twice = F.filter(by_hash, lambda w, i: same(i - 1, w) | same(i + 1, w))
         return F.size(F.array_distinct(F.flatten(F.transform(
             twice, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2)))))
@@ -69,7 +69,7 @@ def measures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, WHITE_SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_WHITE_SPACE))
-    as_long = lambda c, name: c.cast("long").alias(name)
+    as_long = lambda c, name: c.cast("long").alias(name)
     return bind(F.struct(words.alias("words"), lines.alias("lines")), lambda t: F.struct(
         as_long(F.size(t["words"]), "n_words"),
         as_long(F.length(F.array_join(t["words"], "")), "word_chars"),

@@ -74,7 +74,7 @@ class TermMemo(dict):
 def term_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In how many texts, and in how many toxic ones, each term occurs; in partial sums."""
     memo, both, toxic = TermMemo(), Counter(), Counter()
-    flush = lambda: pd.DataFrame({
+    flush = lambda: pd.DataFrame({
         "term": pd.Series(list(both), dtype=object), "both": list(both.values()), "toxic": [toxic[t] for t in both]})
     for part in parts:
         for text, label in zip(part["text"], part["toxic"], strict=True):
@@ -178,7 +178,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if not n_toxic:
         return ToxicityModel({}, [])
     both, toxic = F.col("both"), F.col("toxic")
-    cell = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    cell = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     g = 2 * (cell(toxic, both * n_toxic / n) + cell(both - toxic, both * (n - n_toxic) / n)
              + cell(n_toxic - toxic, (n - both) * n_toxic / n)
              + cell(n - n_toxic - both + toxic, (n - both) * (n - n_toxic) / n))

@@ -55,7 +55,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
     first = F.col("first")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html"), F.lit(BLANK))
-    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
+    urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     block = F.when(first.isNull(), F.concat(http, "html")).otherwise(http)
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
                         "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -93,7 +93,7 @@ def _payload(value: Column, head: Column) -> Column:
 def _candidates(chunks: DataFrame) -> DataFrame:
     """Every possible record: its offset, the next record's offset and its header."""
     head = F.substring_index("value", BLANK, 1)
-    field = lambda name: F.regexp_extract(
+    field = lambda name: F.regexp_extract(
         F.concat(F.lit("\r\n"), F.col("head")), rf"\r\n{name}: ([^\r]*)", 1)
     read = (
         chunks.withColumn("head", F.when(F.octet_length("value") > 0, head))
@@ -111,7 +111,7 @@ def _candidates(chunks: DataFrame) -> DataFrame:
                 F.octet_length("payload").cast("long").alias("payload_bytes"),
                 payload_digest(F.col("payload")).alias("payload_digest")))
     sized = F.col("size") + len(MAGIC)
-    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     splits = (read.groupBy("file", "split").agg(F.sum(sized).alias("total"))
               .select("file", "split", F.coalesce(F.sum("total").over(
                   before("file").orderBy("split")), F.lit(0)).alias("start")))
@@ -161,7 +161,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``page_id``, payload length and digest, type and referred page of every record."""
     chunks = _chunks(spark, path)
     records = stored(real_records(_candidates(chunks)), "records")
-    page = lambda name: F.expr(f"try_cast(regexp_extract({name}, '<urn:page:(.*)>', 1) as long)")
+    page = lambda name: F.expr(f"try_cast(regexp_extract({name}, '<urn:page:(.*)>', 1) as long)")
     is_revisit = F.col("record_type") == "revisit"
     whole = records.where(F.col("whole"))
     split_up = records.where(~F.col("whole"))

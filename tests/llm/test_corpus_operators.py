@@ -39,7 +39,7 @@ def test_rebalancing_moves_few_slots(spark):
     path = new_run_dir(spark, "map")
     sharding.save_map(spark, placed, path, 1)
     sharding.save_map(spark, grown, path, 2)
-    as_map = lambda df: {r.virtual_slot: r.shard for r in df.collect()}
+    as_map = lambda df: {r.virtual_slot: r.shard for r in df.collect()}
     assert as_map(sharding.load_map(spark, path)) == grown
     assert as_map(sharding.load_map(spark, path, 1)) == placed
 
@@ -83,7 +83,7 @@ def test_chat_examples_read_back(spark):
     rows = [(c, i, r, t) for c, turns in talks.items() for i, (r, t) in enumerate(turns)]
     examples = chat_examples.chat_examples(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert examples.count() == 2 + 2 + 1
-    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
+    sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
     for r in chat_examples.example_digests(examples).collect():
         turns = talks[r.conv_id]
         loss = "".join(t or "" for role, t in turns if role == "assistant")
@@ -117,7 +117,7 @@ def test_archives_reject_records_inside_payloads(spark):
                                   "page_id long, url string, html string").coalesce(1)
     path = new_run_dir(spark, "warc")
     warc.write_archives(table, path)
-    digest = lambda h: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
+    digest = lambda h: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
     first = {h or "": i for i, h in reversed(pages)}
     want = sorted((i, len((h or "").encode()), digest(h or ""), "response" if first[h or ""] == i else "revisit",
                    None if first[h or ""] == i else first[h or ""]) for i, h in pages)
