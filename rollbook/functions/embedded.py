@@ -120,7 +120,7 @@ def array_elements(text: Column) -> Column:
 
 def plain_number(number: Column) -> Column:
     """A JSON number written out: no exponent, no zeros that say nothing."""
-    part = lambda i: F.regexp_extract(number, r"^(-?)([0-9]+)\.?([0-9]*)[eE]?\+?(-?[0-9]*)$", i)
+    part = lambda i: F.regexp_extract(number, r"^(-?)([0-9]+)\.?([0-9]*)[eE]?\+?(-?[0-9]*)$", i)
     exponent = F.coalesce(part(4).try_cast("int"), F.lit(0))
     point = F.length(part(2)) + exponent
     digits = F.concat(part(2), part(3))

@@ -61,7 +61,7 @@ def array_parts(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = stored_pieces(spark, path, "}")
     plain = F.regexp_replace("text", r"(?s)\\.", "")
-    count = lambda text, marks: F.length(text) - F.length(F.translate(text, marks, ""))
+    count = lambda text, marks: F.length(text) - F.length(F.translate(text, marks, ""))
 
     def opened(text: Column) -> Column:
         outside = F.regexp_replace(text, r'"[^"]*+(?:"|\z)', "")

@@ -41,7 +41,7 @@ NUMBERS_AND_TEXTS = r'''[{"name": "a", "name": 1234567890123.5}, "{\"name\": \"x
 def test_the_json_type_decides_and_digits_stay(spark):
     want = [("1234567890123.5", None, None, None, None), (None, "25000000000", None, None, "1.5E3"),
             ('{"k":["5",6.10]}', None, None, None, "12345678901234567890123456789012345678901234567890")]
-    listed = lambda rows: [tuple(r[c] for c in ("name", "title", "office", "address", "phone")) for r in rows]
+    listed = lambda rows: [tuple(r[c] for c in ("name", "title", "office", "address", "phone")) for r in rows]
     body = NUMBERS_AND_TEXTS.replace("\n", "")
     assert listed(json_drop.ingest_json_lines(_lines(spark, body)).orderBy("item_pos").collect()) == want
     found = pages.ingest_pages(_pages(spark, NUMBERS_AND_TEXTS)).orderBy("record_pos").collect()
