@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled documents.
 
-A bounded sample of labelled documents is the set of examples. Terms are words
-and word beginnings, which catch inflected forms. Only terms that are clearly
-commoner in toxic examples (at least ``MIN_LIFT`` times their share, confirmed by
-a G-test over the sample) enter the TF-IDF vectors, so a few telling words are not
-drowned by a long neutral text.
+A bounded sample of labelled documents is the set of examples. Terms are all words
+of their texts and the words' beginnings, which catch inflected forms. A term's
+TF-IDF weight also counts how far its share differs between toxic and clean
+examples, in either direction (delta TF-IDF), so a few telling words are not
+drowned by a long neutral text. No term is left out.
 
 A text is compared with the examples by exact TF-IDF cosine. The examples' terms
 are an inverted index whose postings are cut into blocks of examples, each with
@@ -12,11 +12,14 @@ its largest weight. These give an upper bound for every block, blocks are
 scored from the highest bound down, and the search ends when no remaining block
 can hold a nearer example. The nearest examples vote with their similarity as
 weight, against the toxic share of the whole sample as a prior. They are also
-returned as evidence.
+returned as evidence. A text that is itself an example finds itself among them, so
+judge the scores by documents whose labels were held back.
 
 Only the text decides a score. Defined results: texts that share no term with
-any example, empty and null ones included, score like the examples without
-terms; repeated ids are scored row by row; conflicting labels count as toxic;
+any example, empty and null ones included, score the toxic share of the sample;
+of equally near examples those with smaller ids vote; repeated ids are scored row
+by row, and as an example count once, with their first text in string order;
+conflicting labels count as toxic; if all labels agree, so does every score, and
 without labels every score is 0.
 """
 
@@ -28,141 +31,164 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.store import read_corpus, stored
 
-EXAMPLES = 20_000    # labelled documents used at most
-TERMS = 4_096        # terms used at most, the most telling ones
-MIN_G = 15.0         # of the G-test; chance alone exceeds it once in 9,000 terms
-MIN_LIFT = 2.0       # how much commoner a term must be in toxic examples
+EXAMPLES = 2_500     # labelled documents used at most
+BEGINNING = 4        # letters of a word's beginning
+SMOOTHING = 10.0     # examples of average toxicity added to every term's counts
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.5   # of the toxic share of the sample, in similarities
 BLOCK = 64           # examples per block of the index
-BEGINNINGS = (4, 5, 6, 7, 8)
 
 EDGE = re.compile(r"^\W+|\W+$")
 
 
-def word_terms(word: str) -> list[str]:
-    """A word without surrounding punctuation, and its beginnings (marked by a star)."""
+def word_terms(word: str) -> tuple[int, int]:
+    """Numbers of a word without surrounding punctuation and of its beginning; 0 for none."""
     word = EDGE.sub("", word.lower())
-    return [word] * bool(word) + [word[:n] + "*" for n in BEGINNINGS if len(word) > n]
+    number = lambda term: xxhash.xxh64_intdigest(term.encode("utf-8", "replace")) >> 1
+    return number(word) if word else 0, number(word[:BEGINNING] + "*") if len(word) > BEGINNING else 0
 
 
 class TermMemo(dict):
     """The terms of words, filled as words are looked up, up to a bound on their number.
 
-    With ``known`` only its terms count, and its values stand for them.
+    With ``places``, terms are given by their place there, and by -1 if they have none.
     """
 
-    def __init__(self, known: dict | None = None, most: int = 500_000):
+    def __init__(self, places: dict[int, int] | None = None, most: int = 500_000):
         super().__init__()
-        self._known, self._most = known, most
+        self._places, self._most = places, most
 
-    def __missing__(self, word: str) -> list:
+    def __missing__(self, word: str) -> tuple[int, int]:
         found = word_terms(word)
-        if self._known is not None:
-            found = [self._known[t] for t in found if t in self._known]
+        if self._places is not None:
+            found = tuple(self._places.get(term, -1) for term in found)
         if len(self) >= self._most:
             self.clear()
         self[word] = found
         return found
 
-
-def term_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts, and in how many toxic ones, each term occurs; in partial sums."""
-    memo, both, toxic = TermMemo(), Counter(), Counter()
-    flush = lambda: pd.DataFrame({
-        "term": pd.Series(list(both), dtype=object), "both": list(both.values()), "toxic": [toxic[t] for t in both]})
-    for part in parts:
-        for text, label in zip(part["text"], part["toxic"], strict=True):
-            terms = {t for word in set(text.split()) for t in memo[word]}
-            both.update(terms)
-            if label:
-                toxic.update(terms)
-            if len(both) > 500_000:
-                yield flush()
-                both.clear()
-                toxic.clear()
-    yield flush()
+    def counted(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a text, ascending, and how often each occurs."""
+        words = Counter(text.split())
+        pairs = np.array([self[word] for word in words], dtype=np.int64).reshape(-1, 2)
+        terms, at = np.unique(pairs, return_inverse=True)
+        counts = np.bincount(at.ravel(), np.repeat(np.fromiter(words.values(), np.int64, len(words)), 2))
+        known = terms > 0 if self._places is None else terms >= 0
+        return terms[known], counts[known].astype(np.int64)
+
+
+def _ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin`` on, as many as its size, one range after the other."""
+    ends = np.cumsum(sizes)
+    found = np.repeat(begin - ends + sizes, sizes)
+    found += np.arange(len(found))
+    return found
 
 
 class BlockIndex:
-    """An inverted index over example vectors with each block's largest weight per term."""
-
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        # Examples with the same leading terms share blocks, which keeps bounds tight.
-        self.order = np.array(sorted(range(len(vectors)), key=lambda i: sorted(
-            vectors[i], key=lambda t: (-vectors[i][t], t))), dtype=np.int64)
-        place = [(term, at, weight) for at, i in enumerate(self.order.tolist()) for term, weight in vectors[i].items()]
-        place.sort()
-        terms, self.example, self.weight = (np.array([p[k] for p in place], dtype=d) for k, d in
-                                            ((0, np.int64), (1, np.int64), (2, np.float64)))
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.most = np.zeros((n_terms, self.blocks), dtype=np.float64)
-        np.maximum.at(self.most, (terms, self.example // BLOCK), self.weight)
-        # Where the postings of each term and block begin.
-        self.starts = np.searchsorted(terms * self.blocks + self.example // BLOCK,
-                                      np.arange(n_terms * self.blocks + 1))
+    """An inverted index over example vectors with each block's largest weight per term.
+
+    ``example``, ``term`` and ``weight`` list all entries of the vectors.
+    """
+
+    def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, n_examples: int, n_terms: int):
+        # Examples that share their commonest and then their heaviest term share blocks,
+        # which keeps bounds tight: the first tells languages apart.
+        common = np.bincount(term, minlength=n_terms)
+        leading = []
+        for value in (common[term], weight):
+            first = np.full(n_examples, -1, dtype=np.int64)
+            rising = np.lexsort((term, value))
+            first[example[rising]] = term[rising]  # the last one written is the largest
+            leading.append(first)
+        self.order = np.lexsort((leading[1], leading[0]))
+        place = np.empty(n_examples, dtype=np.int64)
+        place[self.order] = np.arange(n_examples)
+        self.blocks = max(-(-n_examples // BLOCK), 1)
+        by_term = np.lexsort((place[example], term))
+        self.example, self.weight = place[example][by_term], weight[by_term]
+        # A cell holds the postings of one term in one block.
+        keys, starts = np.unique(term[by_term] * self.blocks + self.example // BLOCK, return_index=True)
+        self.starts = np.append(starts, len(by_term))
+        self.most = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
+        self.block = keys % self.blocks
+        self.cells = np.searchsorted(keys // self.blocks, np.arange(n_terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the ``k`` nearest examples that share a term."""
-        bounds = weights @ self.most[terms]
-        order = np.argsort(-bounds, kind="stable")
+        """Numbers and cosines of the ``k`` nearest examples that share a term; ties to smaller numbers."""
+        sizes = self.cells[terms + 1] - self.cells[terms]
+        cells = _ranges(self.cells[terms], sizes)
+        weights, block = np.repeat(weights, sizes), self.block[cells]
+        bounds = np.bincount(block, weights * self.most[cells], minlength=self.blocks)
+        turn = np.empty(self.blocks, dtype=np.int64)
+        turn[np.argsort(-bounds, kind="stable")] = np.arange(self.blocks)
+        bounds, turn = np.sort(bounds)[::-1] * (1 + 1e-9), turn[block]  # rounding must not hide a tie
         examples, cosines, worst = np.zeros(0, dtype=np.int64), np.zeros(0), 0.0
         at, step = 0, 8
-        while at < len(order) and bounds[order[at]] > worst:
-            blocks = order[at:at + step]
+        while at < self.blocks and bounds[at] > 0 and bounds[at] >= worst:
+            now = np.flatnonzero((turn >= at) & (turn < at + step))
             at, step = at + step, 2 * step
-            # All postings of the terms in these blocks, as one list of positions.
-            cells = (terms[:, None] * self.blocks + blocks).ravel()
-            begin = self.starts[cells]
-            sizes = self.starts[cells + 1] - begin
-            ends = np.cumsum(sizes)
-            postings = np.arange(ends[-1]) + np.repeat(begin - ends + sizes, sizes)
-            sums = np.bincount(self.example[postings],
-                               self.weight[postings] * np.repeat(np.repeat(weights, len(blocks)), sizes))
-            hit = np.flatnonzero(sums > worst)
-            examples, cosines = np.concatenate([examples, hit]), np.concatenate([cosines, sums[hit]])
-            if len(cosines) >= k:
-                best = np.argsort(-cosines, kind="stable")[:k]
-                examples, cosines = examples[best], cosines[best]
+            begin = self.starts[cells[now]]
+            sizes = self.starts[cells[now] + 1] - begin
+            postings = _ranges(begin, sizes)
+            shares = np.repeat(weights[now], sizes)
+            shares *= self.weight[postings]
+            sums = np.bincount(self.example[postings], shares)
+            hit = np.flatnonzero((sums > 0) & (sums >= worst))
+            examples = np.concatenate([examples, self.order[hit]])
+            cosines = np.concatenate([cosines, sums[hit]])
+            best = np.lexsort((examples, -cosines))[:k]
+            examples, cosines = examples[best], cosines[best]
+            if len(best) == k:
                 worst = cosines[-1]
-        return self.order[examples], cosines
+        return examples, cosines
 
 
 class ToxicityModel:
-    """Examples, their index and the vote. Small: its size is bounded by the sample."""
-
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[str, float]]]):
-        self.terms = {term: i for i, term in enumerate(idf)}
-        self.idf = np.array(list(idf.values()))
-        filled = [(i, label, counts) for i, label, counts in examples if counts]
-        self.ids = [i for i, _, _ in filled]
-        self.labels = np.array([label for _, label, _ in filled], dtype=np.float64)
-        blank = [label for _, label, counts in examples if not counts]
-        share = sum(label for _, label, _ in examples) / max(len(examples), 1)
-        self.prior = share
-        self.blank_score = (sum(blank) + share) / (len(blank) + 1)
-        self.index = BlockIndex([dict(zip(*(x.tolist() for x in self.vector(
-            {self.terms[t]: n for t, n in counts.items()})), strict=True)) for _, _, counts in filled],
-            len(self.terms)) if filled else None
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.fromiter(counts, dtype=np.int64, count=len(counts))
-        weights = np.fromiter(counts.values(), dtype=np.float64, count=len(counts)) * self.idf[terms]
-        return terms, weights / np.sqrt((weights ** 2).sum())
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[dict]]:
-        if not counts or self.index is None:
-            return self.blank_score, []
-        near, cosines = self.index.nearest(*self.vector(counts), NEIGHBOURS)
-        votes = PRIOR_WEIGHT * self.prior + float(cosines @ self.labels[near])
+    """Examples, their index and the vote. Its size is bounded by the sample.
+
+    ``examples`` are ids (ascending), labels, and the terms and counts of each text.
+    """
+
+    def __init__(self, ids: list[int], labels: list[int], terms: list[np.ndarray], counts: list[np.ndarray]):
+        self.ids, self.labels = ids, np.array(labels, dtype=np.float64)
+        n, n_toxic = len(ids), self.labels.sum()
+        self.share, self.index, self.terms = float(n_toxic / n) if n else 0.0, None, np.zeros(0, dtype=np.int64)
+        if not 0 < n_toxic < n:
+            return
+        example = np.repeat(np.arange(n), [len(t) for t in terms])
+        self.terms, term = np.unique(np.concatenate(terms).astype(np.int64), return_inverse=True)
+        both = np.bincount(term, minlength=len(self.terms))
+        toxic = np.bincount(term, self.labels[example], minlength=len(self.terms))
+        lean = (np.log(toxic / self.share + SMOOTHING)
+                - np.log((both - toxic) / (1 - self.share) + SMOOTHING))
+        self.idf = (np.log((1 + n) / (1 + both)) + 1) * np.abs(lean)
+        vectors = [self.vector(*part) for part in zip(
+            np.split(term, np.cumsum([len(t) for t in terms])[:-1]), counts, strict=True)]
+        self.index = BlockIndex(example, term, np.concatenate(vectors), n, len(self.terms))
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights of a text's terms, as a vector of length 1."""
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return weights / (np.sqrt((weights ** 2).sum()) or 1.0)
+
+    def memo(self) -> TermMemo:
+        return TermMemo({term: at for at, term in enumerate(self.terms.tolist())})
+
+    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
+        if not len(terms) or self.index is None:
+            return self.share, []
+        near, cosines = self.index.nearest(terms, self.vector(terms, counts), NEIGHBOURS)
+        votes = PRIOR_WEIGHT * self.share + float(cosines @ self.labels[near])
         evidence = [{"doc_id": self.ids[e], "similarity": float(c), "toxic": int(self.labels[e])}
                     for e, c in zip(near[:3].tolist(), cosines[:3].tolist(), strict=True)]
-        return votes / (PRIOR_WEIGHT + float(cosines.sum())), evidence
+        return min(votes / (PRIOR_WEIGHT + float(cosines.sum())), 1.0), evidence
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -172,41 +198,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES))
     texts = stored(  # the sample's size is bounded, so it may be broadcast
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(sample), "doc_id"), "examples")
-    terms = texts.select("text", "toxic").mapInPandas(term_counts, "term string, both long, toxic long")
-    n, n_toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not n_toxic:
-        return ToxicityModel({}, [])
-    both, toxic = F.col("both"), F.col("toxic")
-    cell = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    g = 2 * (cell(toxic, both * n_toxic / n) + cell(both - toxic, both * (n - n_toxic) / n)
-             + cell(n_toxic - toxic, (n - both) * n_toxic / n)
-             + cell(n - n_toxic - both + toxic, (n - both) * (n - n_toxic) / n))
-    chosen = (terms.groupBy("term").agg(F.sum("both").alias("both"), F.sum("toxic").alias("toxic"))
-              .where((both >= 3) & (toxic * n > MIN_LIFT * both * n_toxic)).withColumn("g", g).where(F.col("g") >= MIN_G)
-              .orderBy(F.desc("g"), "term").limit(TERMS).collect())
-    idf = {r["term"]: float(np.log((1 + n) / (1 + r["both"])) + 1) for r in chosen}
-
-    @F.pandas_udf("array<struct<term: string, n: int>>")
-    def counts(part: pd.Series) -> pd.Series:
-        memo = TermMemo({t: t for t in idf})
-        return pd.Series([_as_rows(_counted(t, memo)) for t in part])
-
-    examples = texts.select("doc_id", "toxic", counts("text").alias("counts")).orderBy("doc_id").collect()
-    return ToxicityModel(idf, [(r["doc_id"], r["toxic"], {c["term"]: c["n"] for c in r["counts"]})
-                               for r in examples])
-
-
-def _counted(text: str, memo: TermMemo) -> dict:
-    found = {}
-    for terms in filter(None, map(memo.__getitem__, text.split())):
-        for term in terms:
-            found[term] = found.get(term, 0) + 1
-    return found
+        .join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples")
 
+    @F.pandas_udf("terms array<long>, counts array<long>")
+    def counted_terms(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        memo = TermMemo()
+        for texts in parts:
+            yield pd.DataFrame([memo.counted(text) for text in texts], columns=["terms", "counts"])
 
-def _as_rows(counts: dict) -> list[dict]:
-    return [{"term": t, "n": n} for t, n in counts.items()]
+    found = (texts.select("doc_id", "toxic", counted_terms("text").alias("t"))
+             .select("doc_id", "toxic", "t.terms", "t.counts").toPandas().sort_values("doc_id"))
+    return ToxicityModel(*(found[c].tolist() for c in ("doc_id", "toxic", "terms", "counts")))
 
 
 def toxicity_column(model: ToxicityModel):
@@ -216,9 +218,9 @@ def toxicity_column(model: ToxicityModel):
     @F.pandas_udf("score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        memo = TermMemo(model.terms)
+        memo = model.memo()
         for texts in parts:
-            yield pd.DataFrame([model.score(_counted(t, memo)) for t in texts], columns=["score", "evidence"])
+            yield pd.DataFrame([model.score(*memo.counted(t)) for t in texts], columns=["score", "evidence"])
 
     return score
 

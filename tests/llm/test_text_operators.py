@@ -192,19 +192,45 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_block_search_is_exact():
-    rng = np.random.default_rng(2)
-    vectors = []
-    for _ in range(500):
-        terms = rng.choice(40, rng.integers(1, 6), replace=False).tolist()
-        weights = rng.random(len(terms))
-        vectors.append(dict(zip(terms, (weights / np.sqrt((weights**2).sum())).tolist())))
-    index = toxicity.BlockIndex(vectors, 40)
-    for query in vectors[:60]:
-        near, cosines = index.nearest(np.array(list(query)), np.array(list(query.values())), 10)
-        want = sorted((sum(w * v.get(t, 0.0) for t, w in query.items()) for v in vectors), reverse=True)[:10]
-        assert cosines == pytest.approx([w for w in want if w > 0])
-        assert len(set(near.tolist())) == len(near)
+def brute_force_score(model, labelled, text):
+    """The score of ``text``, from the cosine with every example."""
+    memo = model.memo()
+
+    def vector(text):
+        terms, counts = memo.counted(text)
+        return dict(zip(terms.tolist(), model.vector(terms, counts).tolist(), strict=True))
+
+    query = vector(text)
+    near = sorted((-sum(w * other.get(t, 0.0) for t, w in query.items()), doc_id, label)
+                  for doc_id, other, label in ((i, vector(t), label) for i, t, label in labelled))
+    near = [(-c, label) for c, _, label in near[:toxicity.NEIGHBOURS] if c < 0]
+    prior = toxicity.PRIOR_WEIGHT * model.share
+    return (prior + sum(c * label for c, label in near)) / (toxicity.PRIOR_WEIGHT + sum(c for c, _ in near))
+
+
+def test_toxicity_scores_match_brute_force():
+    rng = random.Random(3)
+    words = [f"{a}{b}{c}" for a in "bdfklm" for b in ("a", "ero", "inti") for c in ("n", "rs", "stig")]
+    labelled = []
+    for i in range(300):
+        label = int(rng.random() < 0.2)
+        # "grumblefork" is a made-up insult.
+        text = " ".join(rng.choices(words, weights=range(1, len(words) + 1), k=rng.randrange(1, 60)))
+        labelled.append((i * 3, text + " grumblefork" * label, label))
+    memo = toxicity.TermMemo()
+    terms, counts = zip(*(memo.counted(text) for _, text, _ in labelled), strict=True)
+    model = toxicity.ToxicityModel([i for i, _, _ in labelled], [x for _, _, x in labelled], terms, counts)
+    assert model.index.blocks > 1
+    for text in [*(t for _, t, _ in labelled[:60]), "", "unseen", "grumblefork", "bans " * 500]:
+        score, evidence = model.score(*model.memo().counted(text))
+        assert score == pytest.approx(brute_force_score(model, labelled, text)), text[:40]
+        assert [e["similarity"] for e in evidence] == sorted((e["similarity"] for e in evidence), reverse=True)
+
+
+def test_equally_near_examples_vote_by_id():
+    index = toxicity.BlockIndex(np.arange(500), np.zeros(500, dtype=np.int64), np.ones(500), 500, 1)
+    near, cosines = index.nearest(np.array([0]), np.array([1.0]), 15)
+    assert near.tolist() == list(range(15)) and set(cosines.tolist()) == {1.0}
 
 
 def test_toxic_words_are_learned_from_labels(spark):
@@ -215,3 +241,6 @@ def test_toxic_words_are_learned_from_labels(spark):
     kept = {r.doc_id for r in toxicity.without_toxic_documents(docs, labels).collect()}
     assert kept == {i for i in range(402) if i % 5 or i >= 400}
     assert toxicity.without_toxic_documents(docs, labels.limit(0)).count() == len(texts)
+    assert toxicity.without_toxic_documents(docs.limit(0), labels).count() == 0
+    repeated = docs.union(docs)
+    assert toxicity.without_toxic_documents(repeated, labels).count() == 2 * len(kept)
