@@ -194,10 +194,10 @@ def test_one_document_of_each_group_stays(spark):
 
 def brute_force_score(model, labelled, text):
     """The score of ``text``, from the cosine with every example."""
-    memo = model.memo()
+    known = model.known_terms()
 
     def vector(text):
-        terms, counts = memo.counted(text)
+        terms, counts = known.counted(text)
         return dict(zip(terms.tolist(), model.vector(terms, counts).tolist(), strict=True))
 
     query = vector(text)
@@ -217,19 +217,19 @@ def test_toxicity_scores_match_brute_force():
         # "grumblefork" is a made-up insult.
         text = " ".join(rng.choices(words, weights=range(1, len(words) + 1), k=rng.randrange(1, 60)))
         labelled.append((i * 3, text + " grumblefork" * label, label))
-    memo = toxicity.TermMemo()
-    terms, counts = zip(*(memo.counted(text) for _, text, _ in labelled), strict=True)
-    model = toxicity.ToxicityModel([i for i, _, _ in labelled], [x for _, _, x in labelled], terms, counts)
+    counts = [toxicity.term_counts(text) for _, text, _ in labelled]
+    model = toxicity.ToxicityModel([i for i, _, _ in labelled], [x for _, _, x in labelled],
+                                   [list(c) for c in counts], [list(c.values()) for c in counts])
     assert model.index.blocks > 1
     for text in [*(t for _, t, _ in labelled[:60]), "", "unseen", "grumblefork", "bans " * 500]:
-        score, evidence = model.score(*model.memo().counted(text))
+        [(score, evidence)] = model.scores([model.known_terms().counted(text)])
         assert score == pytest.approx(brute_force_score(model, labelled, text)), text[:40]
         assert [e["similarity"] for e in evidence] == sorted((e["similarity"] for e in evidence), reverse=True)
 
 
 def test_equally_near_examples_vote_by_id():
     index = toxicity.BlockIndex(np.arange(500), np.zeros(500, dtype=np.int64), np.ones(500), 500, 1)
-    near, cosines = index.nearest(np.array([0]), np.array([1.0]), 15)
+    near, cosines = next(index.nearest([(np.array([0]), np.array([1.0]))], 15))
     assert near.tolist() == list(range(15)) and set(cosines.tolist()) == {1.0}
 
 
