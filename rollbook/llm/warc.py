@@ -31,6 +31,8 @@ MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
 RECORDS_PER_FILE = 50_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# How the WARC standard names a revisit whose payload is known by its digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -62,7 +64,8 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = RECORDS_
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(first.isNull(), "response").otherwise("revisit"),
         F.lit("\r\nWARC-Record-ID: "), urn(F.col("page_id")),
-        F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: "), urn(first)), F.lit("")),
+        F.when(first.isNull(), "").otherwise(
+            F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: "), urn(first))),
         F.lit("\r\nWARC-Date: "), now,
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
