@@ -18,8 +18,8 @@ Vectors are used as integers, ``floor(scale * x)`` of each component, so scores
 are exact as long as they stay below 2**53.
 
 Defined results: vectors that are null, or hold null or non-finite components,
-take no part; shorter vectors count as padded with zeros; repeated ids are rows
-of their own; ties go to the smaller id.
+and vectors without an id take no part; shorter vectors count as padded with
+zeros; repeated ids are rows of their own; ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -167,7 +167,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = TOP, scale
     spark = vectors.sparkSession
     rows = stored(
         vectors.select("vec_id", is_query.alias("is_query"), quantised(F.col("embedding"), scale).alias("vector"))
-        .where("vector is not null").withColumn("row", F.monotonically_increasing_id()), "vectors")
+        .where("vec_id is not null and vector is not null").withColumn("row", F.monotonically_increasing_id()), "vectors")
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     total, width, longest, n_queries = rows.agg(
         F.count("*"), F.max(F.size("vector")), F.max(squares), F.count_if("is_query")).first()

@@ -98,7 +98,7 @@ def test_top_inner_products_match_brute_force(spark, monkeypatch):
     vectors += [vectors[0]] * 40 + [[0.5, 0.5], [float("nan")] * 6, [None] + [0.0] * 5, None, []]
     rows = list(enumerate(vectors))
     found = metric_search.top_inner_products(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
+        spark.createDataFrame([*rows, (None, [9.0] * 6)], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
     whole = {i: np.array([np.floor(256 * x) for x in v] + [0] * (6 - len(v))) for i, v in rows
              if v is not None and all(x is not None and np.isfinite(x) for x in v)}
     want = []
@@ -121,6 +121,8 @@ def test_archives_reject_records_inside_payloads(spark):
     first = {h or "": i for i, h in reversed(pages)}
     want = sorted((i, len((h or "").encode()), digest(h or ""), "response" if first[h or ""] == i else "revisit",
                    None if first[h or ""] == i else first[h or ""]) for i, h in pages)
+    profiles = spark.read.text(path).where(F.col("value").startswith(f"WARC-Profile: {warc.SAME_PAYLOAD}")).count()
+    assert profiles == sum(row[3] == "revisit" for row in want)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         for split in ("128m", "300b"):  # whole files, then splits smaller than a record
