@@ -15,8 +15,12 @@ PHONE_MODES = ("digits", "first_only")
 
 
 def trim_spaces(col: Column) -> Column:
-    """Strip the SPACES characters from both ends; inner text is kept."""
-    return F.btrim(col, F.lit(SPACES))
+    """Strip the SPACES characters from both ends; inner text is kept.
+
+    Of these, ASCII text can only hold U+0020, which Spark strips much faster
+    than a set of characters.
+    """
+    return F.when(F.octet_length(col) == F.length(col), F.trim(col)).otherwise(F.btrim(col, F.lit(SPACES)))
 
 
 def clean_text(col: Column) -> Column:

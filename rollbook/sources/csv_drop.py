@@ -122,8 +122,11 @@ def parse_csv_lines(lines: DataFrame, block_size: int = DEFAULT_BLOCK,
     # A good record is split by Spark's own CSV record reader, one pass per
     # record; the checks above already rejected everything it would read
     # leniently.
+    # The reason passes through an explode of one element: a later filter on it
+    # stays behind that, so Spark judges every record once and not twice.
     fields = F.from_csv(F.when(F.col("reason").isNull(), F.col("_rec")), RECORD_SCHEMA, CSV_OPTIONS)
-    return (parsed.withColumn("_f", fields)
+    return (parsed.select("snapshot_id", "line_no", "line", "_rec", F.explode_outer(F.array("reason")).alias("reason"))
+            .withColumn("_f", fields)
             .select("snapshot_id", "line_no", "line", "reason",
                     *[F.nullif(F.col("_f")[c], F.lit("")).alias(c) for c in COLUMNS]))
 

@@ -67,8 +67,7 @@ def line_kind(body: Column) -> Column:
     """'blank', 'invalid', 'scalar', 'object' or 'array' for one line."""
     wrapped = F.concat(F.lit("["), body, F.lit("\n," + _END_MARK_JSON + "]"))
     check = F.from_json(wrapped, TEXT_ARRAY, JSON_OPTIONS)
-    whole = (F.coalesce(F.size(check), F.lit(0)) == 2) & \
-        (F.try_element_at(check, F.lit(2)) == F.lit(END_MARK))
+    whole = F.slice(check, 2, 2) == F.array(F.lit(END_MARK))  # names the parse once, so it runs once
     first = F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
     return (F.when(body.isNull() | body.rlike(r"(?U)^\s*\z"), "blank")
             .when(~F.coalesce(whole, F.lit(False)), "invalid")
@@ -93,11 +92,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def json_listings(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw listing rows of the object and array lines of ``classify_lines``.
-    ``carry`` names line columns to keep on every row."""
-    return (classified.where(F.col("kind").isin("object", "array"))
-            .select("snapshot_id", "line_no", "kind", *carry, typed(F.col("body")).alias("_text"))
+    ``carry`` names line columns to keep on every row.
+
+    Other lines have no items. They are dropped after the explode, because Spark
+    would run a filter on the kind, or on the number of items, before it and
+    parse every line once more for that."""
+    text = F.when(F.col("kind").isin("object", "array"), typed(F.col("body")))
+    return (classified
+            .select("snapshot_id", "line_no", "kind", *carry, text.alias("_text"))
             .select("snapshot_id", "line_no", *carry,
-                    F.explode(_items(F.col("_text"), F.col("kind"))).alias("_i"))
+                    F.explode_outer(_items(F.col("_text"), F.col("kind"))).alias("_i"))
+            .where(F.col("_i").isNotNull())
             .select("snapshot_id", "line_no", F.col("_i.pos").cast("int").alias("item_pos"),
                     *listing_fields(F.col("_i.person")), *carry))
 
